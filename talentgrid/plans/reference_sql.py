@@ -427,3 +427,311 @@ FROM latest"""
 INGEST_PROFILES_SQL = """SELECT DISTINCT * REPLACE (""" + ", ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _DOUBLES) + """)
 FROM profiles"""
+
+
+# ---------------------------------------------------------------- assessments
+
+_SCORED = "latest WHERE skill_score IS NOT NULL"
+
+PREDICTION_CONFIDENCE_SQL = f"""WITH {LATEST_PROFILES_CTE}
+SELECT profile_id, conf AS confidence, CASE WHEN conf > 50 THEN 'Medium' ELSE 'Low' END AS trust
+FROM (SELECT profile_id,
+  {_r("85.0::DOUBLE + 0.1::DOUBLE * coalesce(experience_consistency, 0.0::DOUBLE)")} AS conf
+  FROM latest)"""
+
+HIDDEN_TALENT_FLAG_SQL = f"""WITH {LATEST_PROFILES_CTE}
+SELECT profile_id, flagged AS is_hidden_talent,
+  CASE WHEN flagged AND coalesce(digital_access = 'Limited', false)
+         THEN 'High capability detected despite limited digital access'
+       WHEN flagged THEN 'High capability detected despite rural location constraints' END
+    AS reason
+FROM (SELECT profile_id, digital_access, skill_score > 70 AND
+  (coalesce(area_type = 'Rural', false) OR coalesce(digital_access = 'Limited', false))
+  AS flagged FROM {_SCORED})"""
+
+MIGRATION_RISK_SQL = f"""WITH {LATEST_PROFILES_CTE}
+SELECT profile_id,
+  CASE WHEN skill_score > 75 AND opportunity_level = 'Low' THEN 'High'
+       WHEN skill_score > 65 AND opportunity_level = 'Moderate' THEN 'Medium'
+       ELSE 'Low' END AS risk,
+  CASE WHEN skill_score > 75 AND opportunity_level = 'Low'
+         THEN 'High-skill profile in low-opportunity region indicates migration risk'
+       WHEN skill_score > 65 AND opportunity_level = 'Moderate'
+         THEN 'Moderate migration potential due to skill-opportunity gap' END AS reason
+FROM {_SCORED}"""
+
+_LEVEL = "CASE WHEN {s} > 80 THEN 'Expert' WHEN {s} > 60 THEN 'Advanced' ELSE 'Intermediate' END"
+_CAPACITY = "CASE WHEN {s} > 75 THEN 'High' WHEN {s} > 45 THEN 'Moderate' ELSE 'Low' END"
+_RISK_LEVEL = "CASE WHEN {s} > 70 THEN 'Low' WHEN {s} > 40 THEN 'Moderate' ELSE 'High' END"
+_GROWTH = "CASE WHEN {l} > 60 THEN 'High' WHEN {l} > 30 THEN 'Moderate' ELSE 'Low' END"
+
+WORKFORCE_ASSESSMENT_SQL = f"""WITH {LATEST_PROFILES_CTE}
+SELECT profile_id, {_LEVEL.format(s="skill_score")} AS level,
+  {_CAPACITY.format(s="skill_score")} AS work_capacity,
+  {_RISK_LEVEL.format(s="skill_score")} AS risk_level,
+  {_GROWTH.format(l="l")} AS growth_potential,
+  CASE WHEN l > 80 THEN 'Exponential' ELSE 'Linear' END AS growth_curve,
+  l AS learning_momentum
+FROM (SELECT *, coalesce(learning_behavior, 0.0::DOUBLE) AS l FROM {_SCORED})"""
+
+_FEATURE_LIST = "[" + ", ".join(f"'{c}'" for c in _BASE) + "]"
+_VALUE_LIST = "[" + ", ".join(f"coalesce({c}::DOUBLE, 0.0::DOUBLE)" for c in _BASE) + "]"
+
+EXPLAIN_FACTORS_SQL = f"""WITH {LATEST_PROFILES_CTE},
+items AS (
+  SELECT profile_id, unnest({_FEATURE_LIST}) AS feature, unnest({_VALUE_LIST}) AS x,
+    unnest(range(10)) AS idx
+  FROM latest
+),
+scored AS (
+  SELECT profile_id, feature, idx, CAST(trunc(x) AS BIGINT) AS value,
+    {_r("0.1::DOUBLE * (x - 50.0::DOUBLE)")} AS impact
+  FROM items
+),
+ranked AS (
+  SELECT profile_id, 'positive' AS side,
+    row_number() OVER (PARTITION BY profile_id ORDER BY impact DESC, idx) AS rank,
+    feature, value, impact FROM scored WHERE impact > 0
+  UNION ALL
+  SELECT profile_id, 'negative', row_number() OVER (PARTITION BY profile_id ORDER BY impact, idx),
+    feature, value, impact FROM scored WHERE impact < 0
+),
+kept AS (
+  SELECT * FROM ranked WHERE rank <= 2
+  UNION ALL
+  SELECT profile_id, 'positive', 1, 'baseline', 50, 0.0::DOUBLE FROM latest
+  WHERE profile_id NOT IN (SELECT profile_id FROM ranked WHERE side = 'positive')
+)
+SELECT profile_id, side, CAST(rank AS INTEGER) AS rank, feature, value, impact,
+  CASE WHEN feature = 'baseline' THEN 'Consistent baseline performance'
+       ELSE list_aggregate(list_transform(string_split(feature, '_'),
+              lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ')
+            || ' (' || CASE WHEN impact >= 0 THEN '+' ELSE '' END
+            || format('{{:.1f}}', impact) || ')' END AS label
+FROM kept"""
+
+BASELINE_SCORE_SQL = """WITH req AS (
+  SELECT * FROM assessment_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+)
+SELECT request_id, (""" + " + ".join(
+    f"coalesce(signals.{c}, 50.0::DOUBLE)" for c in _BASE) + """) / 10.0::DOUBLE AS score,
+  50.0::DOUBLE AS confidence
+FROM req"""
+
+_DOCS = " + ".join(f"coalesce(documents.{d}, false)::INT" for d in
+                   ["work_photos", "training_certificate", "upi_screenshot", "business_license"])
+_WS_RE = r"'^[\t\n\x0B\f\r\x1C-\x1F \x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\p{Z}]+$'"
+
+
+def _filled(c: str) -> str:
+    return f"coalesce(length(regexp_replace({c}, {_WS_RE}, '', 'g')) > 0, false)"
+
+
+PROOF_OF_WORK_CTE = f"""ev AS (
+  SELECT * FROM evidence QUALIFY row_number() OVER (PARTITION BY evidence_id) = 1
+),
+pow AS (
+  SELECT evidence_id, profile_id, submitted_at, CAST(docs AS INTEGER) AS documents,
+    CAST(least(docs * 20
+      + CASE WHEN {_filled("business_info.monthly_customers")} THEN 5 ELSE 0 END
+      + CASE WHEN {_filled("business_info.income_range")} THEN 5 ELSE 0 END
+      + CASE WHEN {_filled("business_info.business_name")} THEN 3 ELSE 0 END
+      + CASE WHEN business_info.platform_presence IS NULL
+               OR business_info.platform_presence IN ('', 'none') THEN 0
+             WHEN business_info.platform_presence = 'whatsapp' THEN 3
+             WHEN business_info.platform_presence IN ('google_business', 'marketplace') THEN 5
+             WHEN business_info.platform_presence = 'multiple' THEN 7 ELSE 2 END, 100)
+      AS INTEGER) AS score,
+    CASE WHEN docs >= 2 THEN 'High' WHEN docs = 1 THEN 'Medium' ELSE 'Low' END AS level,
+    docs > 0 AS source_verified,
+    coalesce(business_info.monthly_customers <> '', false)
+      OR coalesce(business_info.income_range <> '', false)
+      OR coalesce(business_info.business_name <> '', false)
+      OR coalesce(business_info.platform_presence <> '', false) AS business_info_provided
+  FROM (SELECT *, {_DOCS} AS docs FROM ev)
+)"""
+
+PROOF_OF_WORK_SCORE_SQL = f"""WITH {PROOF_OF_WORK_CTE}
+SELECT evidence_id, profile_id, documents, score, level, source_verified, business_info_provided
+FROM pow"""
+
+LATEST_PROOF_CTE = """latest_pow AS (
+  SELECT profile_id, evidence_id, submitted_at, score, level,
+    count(*) OVER (PARTITION BY profile_id) AS submissions
+  FROM pow WHERE profile_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY profile_id
+                             ORDER BY submitted_at DESC, evidence_id DESC) = 1
+)"""
+
+LATEST_PROOF_OF_WORK_SQL = f"""WITH {PROOF_OF_WORK_CTE},
+{LATEST_PROOF_CTE}
+SELECT * FROM latest_pow"""
+
+VERIFIED_HIDDEN_TALENT_SQL = f"""WITH {LATEST_PROFILES_CTE},
+{PROOF_OF_WORK_CTE},
+{LATEST_PROOF_CTE},
+flags AS ({HIDDEN_TALENT_FLAG_SQL.split(LATEST_PROFILES_CTE, 1)[1].strip()})
+SELECT f.profile_id, f.reason, p.score AS proof_score, p.level AS proof_level,
+  coalesce(p.level IN ('High', 'Medium'), false) AS verified
+FROM flags f LEFT JOIN latest_pow p ON f.profile_id = p.profile_id
+WHERE f.is_hidden_talent"""
+
+_OPTIONS = ("(VALUES " + ", ".join(
+    f"('{s}', {i + 1}, {v}.0::DOUBLE)" for s, vals in {
+        "learning_behavior": [20, 40, 60, 80, 95],
+        "creation_output": [10, 30, 55, 75, 90],
+        "innovation_problem_solving": [15, 35, 55, 75, 92],
+        "digital_presence": [10, 25, 45, 65, 85],
+        "economic_activity": [15, 35, 50, 65, 85],
+        "collaboration_community": [15, 35, 55, 75, 90],
+        "experience_consistency": [20, 40, 55, 75, 92],
+        "offline_capability": [20, 40, 55, 75, 92]}.items()
+    for i, v in enumerate(vals)) + ") AS o(signal, option, value)")
+
+QUESTIONNAIRE_CTE = f"""answers AS (
+  SELECT r.profile_id, r.signal, o.value FROM responses r JOIN {_OPTIONS}
+    ON r.signal = o.signal AND r.option = o.option
+  QUALIFY row_number() OVER (PARTITION BY r.profile_id, r.signal
+                             ORDER BY r.answered_at DESC) = 1
+),
+qs AS (
+  SELECT profile_id, {", ".join(f"max(value) FILTER (WHERE signal = '{s}') AS {s}"
+                                for s in _SIGNALS)},
+    CAST(count(*) AS INTEGER) AS answered
+  FROM answers GROUP BY profile_id
+)"""
+
+QUESTIONNAIRE_SCORES_SQL = f"WITH {QUESTIONNAIRE_CTE}\nSELECT * FROM qs"
+
+QUESTIONNAIRE_ASSESSMENT_SQL = f"""WITH {QUESTIONNAIRE_CTE},
+sc AS (
+  SELECT profile_id, ({" + ".join(f"coalesce({s}, 50.0::DOUBLE)" for s in _SIGNALS)}
+    + 50.0::DOUBLE + 50.0::DOUBLE) / 10.0::DOUBLE AS score,
+    coalesce(learning_behavior, 0.0::DOUBLE) AS l
+  FROM qs
+)
+SELECT profile_id, score, {_LEVEL.format(s="score")} AS level,
+  {_CAPACITY.format(s="score")} AS work_capacity, {_RISK_LEVEL.format(s="score")} AS risk_level,
+  {_GROWTH.format(l="l")} AS growth_potential
+FROM sc"""
+
+# ------------------------------------------------------------------ indicators
+
+_MEASURES = ["Literacy_Rate", "Internet_Penetration", "Workforce_Participation",
+             "Urban_Population_Percent", "Per_Capita_Income", "Skill_Training_Count",
+             "Unemployment_Rate"]
+_IND_FEATURES = _MEASURES[:6]
+_REQ = ["literacy_rate", "internet_penetration", "workforce_participation", "urban_population",
+        "per_capita_income", "skill_training_count"]
+_REQ_DEFAULTS = [70.0, 40.0, 55.0, 35.0, 100000.0, 30000.0]
+_NUM_RE = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, {_WS_RE}, '', 'g')"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, {_NUM_RE}) THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+TRIMMED_INDICATORS_CTE = f"""trimmed AS (
+  SELECT {_trim("State")} AS State, {_trim("District")} AS District, Year,
+    {", ".join(f"{_trim(c)} AS {c}" for c in _MEASURES)}
+  FROM indicators
+),
+typed AS (
+  SELECT State, District, Year, {", ".join(f"{_num(c)} AS {c}" for c in _MEASURES)}
+  FROM trimmed
+),
+kept AS (
+  SELECT * FROM typed WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _MEASURES)}
+)"""
+
+TRIM_STRINGS_SQL = f"WITH {TRIMMED_INDICATORS_CTE}\nSELECT * FROM trimmed"
+COERCE_NUMERIC_SQL = f"WITH {TRIMMED_INDICATORS_CTE}\nSELECT * FROM typed"
+DROP_INCOMPLETE_SQL = f"WITH {TRIMMED_INDICATORS_CTE}\nSELECT * FROM kept"
+CLEAN_INDICATORS_SQL = DROP_INCOMPLETE_SQL
+
+SCALED_REQUESTS_CTE = f"""{TRIMMED_INDICATORS_CTE},
+mm AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _IND_FEATURES)}
+       FROM kept),
+req AS (
+  SELECT request_id, {", ".join(f"coalesce({c}, {d}::DOUBLE) AS {c}"
+                                for c, d in zip(_REQ, _REQ_DEFAULTS))}
+  FROM indicator_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+sreq AS (
+  SELECT request_id, {", ".join(f"{c} AS raw_{c}" for c in _REQ)},
+    {", ".join(f"CASE WHEN hi_{f} = lo_{f} THEN 0.0::DOUBLE ELSE ({c} - lo_{f}) / (hi_{f} - lo_{f})"
+               f" END AS {c}" for c, f in zip(_REQ, _IND_FEATURES))}
+  FROM req CROSS JOIN mm
+)"""
+
+MINMAX_SCALE_SQL = f"WITH {SCALED_REQUESTS_CTE}\nSELECT request_id, {', '.join(_REQ)} FROM sreq"
+
+PREPARE_INDICATORS_SQL = f"""WITH {TRIMMED_INDICATORS_CTE},
+mm AS (SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _IND_FEATURES)}
+       FROM kept),
+codes AS (
+  SELECT State, CAST(row_number() OVER (ORDER BY State) - 1 AS INTEGER) AS state_code
+  FROM (SELECT DISTINCT State FROM kept WHERE State IS NOT NULL)
+)
+SELECT k.State, k.District, k.Year, c.state_code,
+  {", ".join(f"CASE WHEN hi_{c} = lo_{c} THEN 0.0::DOUBLE ELSE (k.{c} - lo_{c}) / (hi_{c} - lo_{c})"
+             f" END AS {c}" for c in _IND_FEATURES)},
+  k.Unemployment_Rate
+FROM kept k CROSS JOIN mm LEFT JOIN codes c ON k.State = c.State"""
+
+HEURISTIC_CTE = f"""hreq AS (
+  SELECT * FROM indicator_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+heur AS (
+  SELECT request_id, least(greatest({_r("15.0::DOUBLE - 0.05::DOUBLE * coalesce(literacy_rate, 70.0::DOUBLE)"
+    " - 0.04::DOUBLE * coalesce(internet_penetration, 40.0::DOUBLE) + 0.01::DOUBLE", 2)},
+    2.0::DOUBLE), 30.0::DOUBLE) AS predicted_unemployment
+  FROM hreq
+)"""
+
+HEURISTIC_UNEMPLOYMENT_SQL = f"WITH {HEURISTIC_CTE}\nSELECT * FROM heur"
+
+SKILL_RISK_SCORE_SQL = f"""WITH {HEURISTIC_CTE}
+SELECT request_id, predicted_unemployment, s AS skill_risk_score,
+  CASE WHEN s < 30 THEN 'Low' WHEN s < 65 THEN 'Moderate' ELSE 'High' END AS risk_level
+FROM (SELECT *, {_r("least(100.0::DOUBLE, predicted_unemployment / 25.0::DOUBLE * 100.0::DOUBLE)")}
+  AS s FROM heur)"""
+
+INDICATOR_CONTRIBUTIONS_SQL = f"""WITH {SCALED_REQUESTS_CTE},
+items AS (
+  SELECT request_id, unnest([{", ".join(f"'{f}'" for f in _IND_FEATURES)}]) AS feature,
+    unnest(range(6)) AS idx,
+    unnest([{", ".join(f"raw_{c}" for c in _REQ)}]) AS raw,
+    unnest([{", ".join(_REQ)}]) AS scaled
+  FROM sreq
+),
+imp AS (
+  SELECT request_id, feature, idx, {_r("raw", 2)} AS value,
+    {_r("(1.0::DOUBLE / 6.0::DOUBLE) * scaled * 100.0::DOUBLE", 2)} AS impact
+  FROM items
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY impact DESC, idx) AS pos
+  FROM imp
+),
+pos AS (
+  SELECT request_id, 'positive' AS side,
+    row_number() OVER (PARTITION BY request_id ORDER BY pos) AS rank, feature, value, impact
+  FROM ordered WHERE impact > 0
+),
+neg AS (
+  SELECT request_id, 'negative' AS side, pos, feature, value, impact,
+    row_number() OVER (PARTITION BY request_id ORDER BY pos DESC) AS from_end
+  FROM ordered WHERE impact < 0
+)
+SELECT request_id, side, CAST(rank AS INTEGER) AS rank, feature, value, impact
+FROM pos WHERE rank <= 3
+UNION ALL
+SELECT request_id, side,
+  CAST(row_number() OVER (PARTITION BY request_id ORDER BY pos) AS INTEGER), feature, value, impact
+FROM neg WHERE from_end <= 3"""
