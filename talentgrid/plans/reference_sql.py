@@ -735,3 +735,34 @@ UNION ALL
 SELECT request_id, side,
   CAST(row_number() OVER (PARTITION BY request_id ORDER BY pos) AS INTEGER), feature, value, impact
 FROM neg WHERE from_end <= 3"""
+
+
+# ---------------------------------------------------------------- models, io
+
+REGRESSION_METRICS_SQL = f"""WITH {LATEST_PROFILES_CTE},
+pairs AS (
+  SELECT skill_score AS y, least(greatest(w, 0.0::DOUBLE), 100.0::DOUBLE) AS p
+  FROM (SELECT skill_score, 0.2::DOUBLE * (creation_output + learning_behavior
+      + innovation_problem_solving + experience_consistency)
+      + 0.1::DOUBLE * (digital_presence + offline_capability) AS w FROM latest)
+  WHERE w IS NOT NULL AND skill_score IS NOT NULL
+),
+s AS (
+  SELECT count(*) AS n, sum((y - p) * (y - p)) AS sse, sum(abs(y - p)) AS sae,
+    var_pop(y) AS v FROM pairs
+)
+SELECT {_r("1.0::DOUBLE - sse / (v * n)", 4)} AS r2, {_r("sae / n", 2)} AS mae,
+  {_r("sqrt(sse / n)", 2)} AS rmse, {_r("100.0::DOUBLE * (1.0::DOUBLE - sse / (v * n))")}
+  AS accuracy_pct, n AS samples_tested
+FROM s"""
+
+VALIDATE_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{c}', true)" for c in _BASE + ["skill_score", "state", "domain", "area_type",
+                                        "digital_access", "opportunity_level"] + [
+        "internet_penetration", "urban_population_percent", "per_capita_income",
+        "workforce_participation", "literacy_rate", "unemployment_rate"]) + \
+    ') AS t("column", present)'
+
+STREAM_PROFILE_UPSERTS_SQL = CURRENT_PROFILES_SQL
+STREAM_STATE_RISK_SQL = STATE_RISK_SQL
+STREAM_EVIDENCE_SCORES_SQL = PROOF_OF_WORK_SCORE_SQL
