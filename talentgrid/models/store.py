@@ -84,3 +84,10 @@ def load_forest(spark: SparkSession, path: str) -> IsolationForestModel | None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -19,8 +19,9 @@ from talentgrid.operators import evidence as ev
 from talentgrid.operators import regional
 from talentgrid.operators.cleaning import CLEAN_COLUMNS, clean_profiles
 from talentgrid.plans.assessment import score_requests_by_rules
+from talentgrid.models.store import is_dir
 from talentgrid.session import scratch_path
-from talentgrid.sources.tables import nan_as_null
+from talentgrid.sources.tables import nan_as_null, table_path
 from talentgrid.streaming.upsert import read_current, stream_upserts
 
 FILES_PER_TRIGGER = 1000
@@ -32,12 +33,20 @@ def stream_root(spark: SparkSession, name: str, base_dir: str) -> str:
     return scratch_path(spark, "streams", name, tag)
 
 
-def read_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """The table ``<table>.parquet`` under ``base_dir`` as a file stream."""
-    return (spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .parquet(base_dir))
+def read_stream(spark: SparkSession, base_dir: str, table: str,
+                files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``<table>.parquet`` under ``base_dir`` as a file stream.
+
+    A table stored as a folder of part files is streamed folder-wide, so
+    files added later are picked up by the next run; a single-file table is
+    streamed from its parent folder through a file-name filter.
+    """
+    path = table_path(base_dir, table)
+    reader = (spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
+              .option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER))
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
 
 def _run(query) -> None:

@@ -42,7 +42,7 @@ def read_current(spark: SparkSession, target: str, schema: StructType) -> DataFr
     data = os.path.join(target, "data")
     if not exists(spark, data):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(data)
+    return spark.read.schema(schema).parquet(data).select(*schema.fieldNames())
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructType,
