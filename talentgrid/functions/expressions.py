@@ -108,3 +108,14 @@ def decimal_text_to_double(c: str | Column) -> Column:
     c = col(c)
     ok = c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(ok, c.try_cast("double"))
+
+
+def literal_table(spark, rows, schema):
+    """A small fixed table built from literals inside the JVM (a local
+    relation), so no Python worker is needed to read it."""
+    from pyspark.sql.types import StructType
+    fields = schema.fields if isinstance(schema, StructType) else None
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)])
+               for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType) for f in fields])

@@ -18,9 +18,11 @@ from pyspark.ml.regression import (GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from talentgrid import schemas
-from talentgrid.functions.expressions import r1, r2, round_half_even, unit_hash
+from talentgrid.functions.expressions import (literal_table, r1, r2, round_half_even,
+                                              unit_hash)
 
 MODEL_ORDER = ["linear", "random_forest", "gradient_boosting"]
 
@@ -104,7 +106,7 @@ def fit_all(train: DataFrame, test: DataFrame, rounds: int = 100, trees: int = 1
     collected = ranked.collect()
     out.chosen = next(r["model"] for r in collected if r["rank"] == 1)
     spark = train.sparkSession
-    out.metrics = spark.createDataFrame(collected, ranked.schema).drop("_order")
+    out.metrics = literal_table(spark, [tuple(r) for r in collected], ranked.schema).drop("_order")
     return out
 
 
@@ -123,7 +125,9 @@ def importance_table(spark, model, names: Sequence[str] = schemas.MODEL_FEATURES
     value (by magnitude for a linear model), ties in feature order."""
     linear = not hasattr(model, "featureImportances")
     rows = [(n, v, i) for i, (n, v) in enumerate(importances(model, names))]
-    df = spark.createDataFrame(rows, "feature string, raw double, idx int")
+    df = literal_table(spark, rows, StructType([StructField("feature", StringType()),
+                                                StructField("raw", DoubleType()),
+                                                StructField("idx", IntegerType())]))
     key = F.abs("raw") if linear else F.col("raw")
     w = Window.orderBy(F.desc(key), F.asc("idx"))
     imp = round_half_even("raw", 4)

@@ -161,9 +161,16 @@ def indicator_contributions(df: DataFrame, raw_values: Mapping[str, str],
     negs = F.filter(ordered, lambda s: s["impact"] < 0)
     neg = F.slice(negs, F.greatest(F.size(negs) - F.lit(per_side - 1), F.lit(1)),
                   per_side)
-    rows = df.select(key, F.lit("positive").alias("side"), F.posexplode(pos).alias("rank", "e")) \
-        .unionByName(df.select(key, F.lit("negative").alias("side"),
-                               F.posexplode(neg).alias("rank", "e")))
-    return rows.select(key, "side", (F.col("rank") + 1).cast("int").alias("rank"),
+
+    def tagged(arr_col, side_name):
+        return F.transform(arr_col, lambda s, i: F.struct(F.lit(side_name).alias("side"),
+                                                          (i + 1).alias("rank"),
+                                                          s["feature"].alias("feature"),
+                                                          s["value"].alias("value"),
+                                                          s["impact"].alias("impact")))
+
+    rows = df.select(key, F.explode(F.concat(tagged(pos, "positive"),
+                                             tagged(neg, "negative"))).alias("e"))
+    return rows.select(key, F.col("e.side").alias("side"), F.col("e.rank").cast("int").alias("rank"),
                        F.col("e.feature").alias("feature"), F.col("e.value").alias("value"),
                        F.col("e.impact").alias("impact"))

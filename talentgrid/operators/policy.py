@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
-from talentgrid.functions.expressions import in_exact, pct, r1
+from talentgrid.functions.expressions import in_exact, literal_table, pct, r1
 from talentgrid.operators.regional import (LOW_DIGITAL_ACCESS, RISK_WEIGHTS,
                                            hidden_talent_predicate)
 
@@ -104,7 +104,7 @@ def policy_recommendations(metrics: DataFrame) -> DataFrame:
 
 
 def scenarios_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(POLICY_SCENARIOS, SCENARIO_SCHEMA)
+    return literal_table(spark, POLICY_SCENARIOS, SCENARIO_SCHEMA)
 
 
 def policy_scenarios(risk: DataFrame, scenarios: DataFrame) -> DataFrame:

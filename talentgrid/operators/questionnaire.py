@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from talentgrid import schemas
+from talentgrid.functions.expressions import literal_table
 from talentgrid.operators import scoring
 
 # Signal value of answer options 1..5, per question.
@@ -28,7 +29,7 @@ LOOKUP_SCHEMA = StructType([StructField("signal", StringType()),
 def option_table(spark: SparkSession) -> DataFrame:
     """The (signal, option, value) lookup as a 40-row table."""
     rows = [(s, i + 1, float(v)) for s, vals in OPTION_VALUES.items() for i, v in enumerate(vals)]
-    return spark.createDataFrame(rows, LOOKUP_SCHEMA)
+    return literal_table(spark, rows, LOOKUP_SCHEMA)
 
 
 def questionnaire_scores(responses: DataFrame, options: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ import os
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from talentgrid import schemas
+from talentgrid.functions.expressions import literal_table
 from talentgrid.models import regression as reg
 from talentgrid.models import store
 from talentgrid.models.isolation_forest import IsolationForest, flag
@@ -57,7 +59,7 @@ def training_frame(clean: DataFrame) -> DataFrame:
 
 def _training(spark: SparkSession, base_dir: str) -> DataFrame:
     return _memo(spark, base_dir, "training",
-                 lambda: training_frame(clean_view(spark, base_dir)).persist())
+                 lambda: _sized_for_trees(training_frame(clean_view(spark, base_dir))).persist())
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares coefficients: intercept, then the 17 features."""
     model = _fits(spark, base_dir).models["linear"]
     rows = [("intercept", float(model.intercept))] + reg.importances(model)
-    return spark.createDataFrame(rows, "term string, weight double")
+    return literal_table(spark, rows, StructType([StructField("term", StringType()),
+                                                  StructField("weight", DoubleType())]))
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,11 +130,12 @@ def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
         "profile_id", "score", "is_anomaly")
 
 
-def request_feature_frame(requests: DataFrame) -> DataFrame:
+def request_feature_frame(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Requests as the 17 training columns: base features from ``signals``
-    (missing as 0), derived features computed as in training."""
+    (missing as 0), derived features computed as in training. Columns in
+    ``keep`` pass through."""
     base = requests.select(
-        "request_id", "profile_id",
+        "request_id", "profile_id", *keep,
         *[F.coalesce(F.col(f"signals.{c}"), F.lit(0.0)).alias(c) for c in schemas.BASE_FEATURES],
         *[F.lit(None).cast("double").alias(c) for c in schemas.SOCIO_ECONOMIC])
     with_derived = feat.with_model_features(base)
@@ -183,10 +187,11 @@ def load_skill_model(spark: SparkSession, folder: str):
     return meta, model, forest
 
 
-def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
-                   ) -> DataFrame:
-    """Score requests with the saved model (training and saving one first
-    if none is saved): clamped prediction and the anomaly flag."""
+def scored_requests(spark: SparkSession, base_dir: str, folder: str | None = None,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Requests scored with the saved model (trained and saved first if none
+    is saved): ``score`` clamped to 0-100, ``is_anomaly`` from the saved
+    forest, and the request columns in ``keep``."""
     folder = folder or model_dir(spark)
     loaded = load_skill_model(spark, folder)
     if loaded is None:
@@ -194,14 +199,20 @@ def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
         loaded = load_skill_model(spark, folder)
     _, model, forest = loaded
     req = request_feature_frame(once_per_key(read_table(spark, base_dir,
-                                                        "assessment_requests"), "request_id"))
+                                                        "assessment_requests"), "request_id"),
+                                keep)
     scored = model.transform(req.withColumn("vec", array_to_vector("features")))
     scored = flag(forest, spark, scored.withColumnRenamed("prediction", "raw_score"))
-    return scored.select("request_id", "profile_id",
+    return scored.select("request_id", "profile_id", *keep,
                          F.least(F.greatest(F.col("raw_score"), F.lit(0.0)), F.lit(100.0))
                          .alias("score"), "is_anomaly")
 
 
+def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
+                   ) -> DataFrame:
+    """Score requests in bulk with the saved skill model."""
+    return scored_requests(spark, base_dir, folder)
+
 # ------------------------------------------------------- domain classifier
 
 ROWS_PER_TREE_PARTITION = 1_000_000
@@ -384,7 +395,8 @@ def train_unemployment_model(spark: SparkSession, base_dir: str, folder: str | N
         "trained_at": dt.datetime.now(dt.timezone.utc).isoformat()})
     rows = [(n, float(v)) for n, v in reg.importances(model, schemas.INDICATOR_FEATURES)]
     from pyspark.sql import Window
-    df = spark.createDataFrame(rows, "feature string, raw double")
+    df = literal_table(spark, rows, StructType([StructField("feature", StringType()),
+                                                StructField("raw", DoubleType())]))
     imp = F.rint(F.col("raw") * F.lit(10000.0)) / F.lit(10000.0) + F.lit(0.0)
     w = Window.orderBy(F.desc(imp), F.asc("feature"))
     return df.select("feature", imp.alias("importance"),
@@ -415,3 +427,61 @@ def predict_unemployment(spark: SparkSession, base_dir: str, folder: str | None
     pred = F.greatest(F.lit(0.0), F.rint(F.col("prediction") * F.lit(100.0)) / F.lit(100.0))
     return scored.select("request_id", (pred + F.lit(0.0)).alias("predicted_unemployment"),
                          "is_anomaly")
+
+
+# ------------------------------------------------------ combined assessment
+
+def assess_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
+                    ) -> DataFrame:
+    """One nested assessment record per scoring request.
+
+    Score (the saved model's clamped prediction) and anomaly flag, then the
+    rule blocks: core, workforce assessment, intelligence, growth, ordered
+    recommendations, opportunities, trust and explanations (feature impacts
+    weighted by the model's importances of the ten base features). One
+    projection over the scored requests; the only shuffle is the request
+    de-duplication.
+    """
+    from talentgrid.operators import scoring
+
+    folder = folder or model_dir(spark)
+    scored = scored_requests(spark, base_dir, folder, keep=("signals", "context"))
+    meta, model, _ = load_skill_model(spark, folder)
+    weights = dict(reg.importances(model))
+    base_weights = {f: weights.get(f, 0.0) for f in schemas.BASE_FEATURES}
+    flat = scored.select("request_id", "score", "is_anomaly", "context",
+                         *[F.col(f"signals.{c}").alias(c) for c in schemas.BASE_FEATURES],
+                         F.col("context.domain").alias("domain"))
+    s = F.col("score")
+    ctx = F.col("context")
+    conf = scoring.prediction_confidence(F.col("experience_consistency"), F.col("is_anomaly"))
+    hidden = scoring.hidden_talent_flag(s, ctx["area_type"], ctx["digital_access"])
+    mig = scoring.migration_risk(s, ctx["opportunity_level"])
+    bands = scoring.workforce_assessment(s, F.col("learning_behavior"))
+    opps = scoring.opportunity_matches(s, F.col("domain"))
+    reason = scoring.domain_reasoning(F.col("domain"))
+    return flat.select(
+        "request_id",
+        F.struct(r_score(s).alias("score"), bands["level"].alias("level"),
+                 reason["domain_used"].alias("domain"),
+                 conf["confidence"].alias("confidence")).alias("core"),
+        F.struct(bands["work_capacity"].alias("work_capacity"),
+                 bands["growth_potential"].alias("growth_potential"),
+                 bands["risk_level"].alias("risk_level")).alias("workforce_assessment"),
+        F.struct(F.col("is_anomaly").alias("is_anomaly"),
+                 hidden["is_hidden_talent"].alias("hidden_talent_flag"),
+                 mig["risk"].alias("migration_risk"),
+                 F.lit(meta["kind"]).alias("model_used")).alias("intelligence"),
+        F.struct(bands["growth_curve"].alias("growth_potential"),
+                 bands["learning_momentum"].alias("learning_momentum")).alias("growth"),
+        scoring.recommendation_array(s).alias("recommendations"),
+        F.struct(*[v.alias(k) for k, v in opps.items()]).alias("opportunities"),
+        F.struct(conf["trust"].alias("confidence_level")).alias("trust"),
+        F.struct(scoring.explain_factor_array(base_weights).alias("factors"),
+                 reason["reasoning"].alias("domain_reasoning"),
+                 hidden["reason"].alias("hidden_talent_reason"),
+                 mig["reason"].alias("migration_reason")).alias("explanations"))
+
+
+def r_score(c):
+    return F.rint(c * F.lit(10.0)) / F.lit(10.0) + F.lit(0.0)

@@ -8,6 +8,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType,
                                StructField, StructType)
 
 from talentgrid import schemas
+from talentgrid.functions.expressions import literal_table
 from talentgrid.sources.tables import missing_columns, require_columns
 
 VALIDATION_SCHEMA = StructType([StructField("column", StringType()),
@@ -27,7 +28,7 @@ def validate_columns(spark: SparkSession, df: DataFrame,
         require_columns(df.schema, required, "profiles")
     absent = set(missing_columns(df.schema, required))
     rows = [(c, c not in absent) for c in required]
-    return spark.createDataFrame(rows, VALIDATION_SCHEMA)
+    return literal_table(spark, rows, VALIDATION_SCHEMA)
 
 
 def dataset_preview(df: DataFrame, required: list[str] | None = None,
