@@ -159,7 +159,8 @@ def impute_mode(df: DataFrame, columns: Sequence[str] = schemas.CATEGORICALS,
 # ------------------------------------------------------------ clean view
 
 def clean_profiles(raw: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DOMAINS,
-                   exact_median: bool = True) -> DataFrame:
+                   exact_median: bool = True, write_to: str | None = None,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """The clean profile view that analytics and training read.
 
     Latest version per worker, excluded domains dropped (NULL kept), the ten
@@ -167,14 +168,23 @@ def clean_profiles(raw: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DO
     modes. ``projects`` becomes DOUBLE; other columns are unchanged.
 
     The deduplicated rows are persisted while the fill statistics are
-    fitted, so the version shuffle runs once rather than once per pass.
+    fitted, so the version shuffle runs once rather than once per pass. With
+    ``write_to``, the result is written there as Parquet, the cached rows are
+    released and the written table is returned (which also cuts the lineage).
     """
     current = exclude_domains(latest_per_key(raw), excluded)
     current = current.withColumn("projects", F.col("projects").cast("double"))
     current = current.persist()
     medians = fit_medians(current, schemas.MEDIAN_FILLED, exact=exact_median)
     modes = fit_modes(current, schemas.CATEGORICALS)
-    return impute_with(current, {**medians, **modes})
+    clean = impute_with(current, {**medians, **modes})
+    if columns is not None:
+        clean = clean.select(*columns)
+    if write_to is None:
+        return clean
+    clean.write.mode("overwrite").parquet(write_to)
+    current.unpersist()
+    return raw.sparkSession.read.parquet(write_to)
 
 
 CLEAN_COLUMNS = [

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from talentgrid import schemas
 from talentgrid.operators import (cleaning, features, market, policy, regional,
                                   trends)
-from talentgrid.plans.views import clean_view, latest_profiles
-from talentgrid.sources.tables import read_profiles, read_table
+from talentgrid.plans.views import clean_view, ingested_profiles, latest_profiles
+from talentgrid.sources.tables import read_table
 
 
 # ------------------------------------------------------------ clean view
@@ -28,8 +28,9 @@ def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Schema-checked profile rows, exact repeats kept once, NaN as NULL."""
-    return read_profiles(spark, base_dir).dropDuplicates()
+    """Schema-checked profile rows, exact repeats kept once, NaN as NULL;
+    fails on a missing required column or an empty table."""
+    return ingested_profiles(spark, base_dir)
 
 
 def exclude_domains(spark: SparkSession, base_dir: str) -> DataFrame:

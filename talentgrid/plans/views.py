@@ -1,48 +1,98 @@
-"""Shared views that many jobs start from, built once per session and folder.
-
-Building the clean profile view costs a version shuffle and three small
-statistics passes; every regional report reads it, so a session keeps one
-persisted copy per input folder instead of rebuilding it per report.
+"""Shared tables that many jobs start from, written once per session and folder.
+
+* ``ingested``: schema-checked profile rows, exact repeats once, NaN as NULL.
+* ``latest``: the latest version per profile, kept by a merge into a
+  bucketed table (see ``talentgrid.streaming.upsert``), so re-running with
+  the same input changes nothing and an older version never replaces a
+  newer one.
+* ``clean``: the clean profile view that regional reports and training read.
+
+Each table is written under the session's shared checkpoint folder and read
+back, which cuts the lineage (a lost executor re-reads Parquet instead of
+recomputing the version shuffle) and lets later jobs prune columns and push
+filters into the scan.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentgrid import schemas
 from talentgrid.operators.cleaning import CLEAN_COLUMNS, clean_profiles
-from talentgrid.operators.versions import latest_per_key
-from talentgrid.sources.tables import read_profiles
+from talentgrid.session import scratch_path
+from talentgrid.sources.tables import EmptyInputError, read_profiles, table_path
 
 _CACHE: dict[tuple, DataFrame] = {}
 
 
-def _key(spark: SparkSession, base_dir: str, name: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
+def folder_tag(base_dir: str) -> str:
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> int:
+    """A number identifying the current files of a table (names, sizes and
+    modification times), used as the batch id of a merge."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+    return int(digest[:12], 16)
 
 
 def _memo(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
-    key = _key(spark, base_dir, name)
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
 
 
+def _table_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    return scratch_path(spark, "tables", name, folder_tag(base_dir))
+
+
+def ingested_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ingested profile table and return it read back."""
+    def build():
+        raw = read_profiles(spark, base_dir)
+        if raw.isEmpty():
+            raise EmptyInputError(f"{table_path(base_dir, 'profiles')} has no rows")
+        out = _table_dir(spark, "profiles", base_dir)
+        raw.dropDuplicates().write.mode("overwrite").parquet(out)
+        return spark.read.schema(schemas.PROFILES).parquet(out)
+    return _memo(spark, base_dir, "ingested", build)
+
+
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest version of every profile (NaN as NULL), not imputed."""
-    return _memo(spark, base_dir, "latest",
-                 lambda: latest_per_key(read_profiles(spark, base_dir)).persist())
+    """Latest version of every profile (NaN as NULL), not imputed, merged
+    into the current-profile table by profile_id."""
+    from talentgrid.streaming.upsert import read_current, upsert_batch
+
+    def build():
+        target = _table_dir(spark, "current_profiles", base_dir)
+        batch_id = input_fingerprint(spark, table_path(base_dir, "profiles"))
+        upsert_batch(read_profiles(spark, base_dir), batch_id, target, schemas.PROFILES)
+        return read_current(spark, target, schemas.PROFILES)
+    return _memo(spark, base_dir, "latest", build)
 
 
 def clean_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean profile view with its documented columns."""
-    return _memo(spark, base_dir, "clean",
-                 lambda: clean_profiles(read_profiles(spark, base_dir)).select(CLEAN_COLUMNS))
+    """Write the clean profile table (documented columns) and return it."""
+    def build():
+        return clean_profiles(read_profiles(spark, base_dir), columns=CLEAN_COLUMNS,
+                              write_to=_table_dir(spark, "clean_profiles", base_dir))
+    return _memo(spark, base_dir, "clean", build)
 
 
 def forget(spark: SparkSession) -> None:
-    """Drop this session's memoised views and release their storage."""
+    """Drop this session's memoised tables (the written tables stay)."""
     app = spark.sparkContext.applicationId
     for key in [k for k in _CACHE if k[0] == app]:
-        _CACHE.pop(key).unpersist()
+        _CACHE.pop(key)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # CSV options that keep text exactly: no trimming on write, quoting of every
-# field that needs it, NULL as an empty unquoted field and '' as "".
+# field that needs it, an empty string as "" and NULL as the marker \N, so the
+# two stay apart when read back (with Spark's default, both read as NULL).
+# A text value that is exactly \N would read back as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
     "multiLine": "true",
 }

@@ -86,8 +86,9 @@ def stream_state_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def refresh(session: SparkSession, batch_id: int) -> None:
         current = read_current(session, target, schemas.PROFILES)
-        risk = regional.state_risk(clean_profiles(current).select(CLEAN_COLUMNS))
-        risk.coalesce(1).write.mode("overwrite").parquet(risk_path)
+        clean = clean_profiles(current, columns=CLEAN_COLUMNS,
+                               write_to=os.path.join(root, "clean"))
+        regional.state_risk(clean).coalesce(1).write.mode("overwrite").parquet(risk_path)
 
     run_profile_upserts(spark, base_dir, root, after_batch=refresh)
     return spark.read.parquet(risk_path)
