@@ -194,7 +194,8 @@ class IsolationForest:
             pooled = pooled.filter(h.cast("double") < F.lit(rate * float(1 << 53)))
         return pooled
 
-    def fit(self, df: DataFrame) -> IsolationForestModel:
+    def grow(self, df: DataFrame) -> IsolationForestModel:
+        """Grow the trees (no cut-off yet)."""
         spark = df.sparkSession
         n = df.count()
         if n == 0:
@@ -212,21 +213,35 @@ class IsolationForest:
                   .filter(F.col("_r") <= psi).select("tree_id", self.features_col))
         seed, fcol = self.seed, self.features_col
 
-        def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        def grow_tree(pdf: pd.DataFrame) -> pd.DataFrame:
             tree_id = int(pdf["tree_id"].iloc[0])
             x = np.asarray(np.stack(pdf[fcol].to_numpy()), dtype=float)
             return pd.DataFrame(_grow_tree(tree_id, x, height, seed),
                                 columns=[f.name for f in NODE_SCHEMA.fields])
 
         ship_package(spark)
-        nodes = sample.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
-        model = _arrays_from_nodes(nodes.collect(), self.num_trees, psi)
-        if self.contamination is not None:
-            scores = df.select(model.score_column(spark, F.col(self.features_col)).alias("s"))
-            model.cutoff = float(scores.agg(
-                F.percentile_approx("s", 1.0 - self.contamination, 100_000)).first()[0])
+        nodes = sample.groupBy("tree_id").applyInPandas(grow_tree, NODE_SCHEMA)
+        return _arrays_from_nodes(nodes.collect(), self.num_trees, psi)
+
+    def fit(self, df: DataFrame) -> IsolationForestModel:
+        """Fit the forest and set its cut-off from the training scores."""
+        model, scored = self.fit_and_score(df)
+        scored.unpersist()
         return model
 
+    def fit_and_score(self, df: DataFrame) -> tuple[IsolationForestModel, DataFrame]:
+        """Fit, score every training row once (persisted) and set the cut-off
+        as the (1 - contamination) quantile of those scores. Returns the
+        model and the scored rows (key, features, score)."""
+        spark = df.sparkSession
+        model = self.grow(df)
+        scored = df.select(self.key_col, self.features_col,
+                           model.score_column(spark, F.col(self.features_col)).alias("score"))
+        scored = scored.persist()
+        if self.contamination is not None:
+            model.cutoff = float(scored.agg(
+                F.percentile_approx("score", 1.0 - self.contamination, 100_000)).first()[0])
+        return model, scored
 
 def flag(model: IsolationForestModel, spark: SparkSession, df: DataFrame,
          features_col: str = "features") -> DataFrame:

@@ -32,64 +32,84 @@ def exclude_domains(df: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DO
 
 # ---------------------------------------------------------------- medians
 
-def _median_from_bracket(df: DataFrame, columns: Sequence[str],
-                         accuracy: int) -> dict[str, float | None]:
+def _median_from_bracket(df: DataFrame, columns: Sequence[str], accuracy: int,
+                         max_exact: int = 2_000_000, max_rounds: int = 6
+                         ) -> dict[str, float | None]:
     """Exact medians without buffering whole columns in one task.
 
-    Pass 1: non-null count n and an approximate bracket [lo, hi] around the
-    middle rank (``percentile_approx`` guarantees a rank error of at most
-    n / accuracy, so quantiles 0.5 -/+ 2/accuracy enclose both middle
-    values). Pass 2: how many values fall below lo and inside the bracket.
-    Pass 3: the exact percentile over the bracket's values only (at most
-    about 6n/accuracy of them), at the middle position shifted by the count
-    below. Each pass is one partial aggregate; only per-column scalars reach
-    the driver.
+    1. One pass: the non-null count n and an approximate bracket [lo, hi]
+       around the middle ranks (``percentile_approx`` has a rank error of at
+       most n / accuracy, so quantiles 0.5 -/+ 2/accuracy enclose both
+       middle values).
+    2. One pass: how many values lie below lo and inside the bracket. While
+       a bracket still holds more than ``max_exact`` values it is narrowed
+       by another approximate pass over the values inside it only (each
+       round divides its size by about accuracy / 6), so the exact step
+       below stays bounded however large the column is.
+    3. One pass: the two middle values, exactly, with ``percentile_disc``
+       over the bracket's values only.
+    Every pass is a partial aggregate; only per-column scalars reach the
+    driver.
     """
     delta = 2.0 / accuracy
     probes = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
     first = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
                    *[F.percentile_approx(c, probes, accuracy).alias(f"b_{i}")
                      for i, c in enumerate(columns)]).first()
-    brackets = {}
+    state: dict[str, dict] = {}
     for i, c in enumerate(columns):
         n = first[f"n_{i}"]
-        if not n:
-            brackets[c] = None
-            continue
-        lo, hi = first[f"b_{i}"]
-        brackets[c] = (n, float(lo), float(hi))
-    live = [c for c in columns if brackets[c] is not None]
-    if not live:
-        return {c: None for c in columns}
+        if n:
+            lo, hi = first[f"b_{i}"]
+            state[c] = {"n": n, "lo": float(lo), "hi": float(hi),
+                        "k1": (n - 1) // 2, "k2": n // 2}   # 0-based middle ranks
+    out: dict[str, float | None] = {c: None for c in columns}
+    if not state:
+        return out
 
     def inside(c):
-        _, lo, hi = brackets[c]
-        return (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi))
-
-    second = df.agg(*[F.count_if(F.col(c) < F.lit(brackets[c][1])).alias(f"below_{c}")
-                      for c in live],
-                    *[F.count_if(inside(c)).alias(f"in_{c}") for c in live]).first()
-    positions = {}
-    for c in live:
-        n, lo, hi = brackets[c]
-        below, m = second[f"below_{c}"], second[f"in_{c}"]
-        lo_rank, hi_rank = (n - 1) // 2, n // 2          # 0-based middle ranks
-        if not (below <= lo_rank and hi_rank < below + m):
-            raise RuntimeError(f"median bracket of {c} missed the middle rank")
-        positions[c] = (lo_rank - below, hi_rank - below, m)
-    # Pass 3: the two middle values inside each bracket, exactly. The j-th
-    # smallest of m values (1-based) is percentile_disc at (j - 0.5) / m,
-    # which leaves half a rank of margin against floating-point error.
+        return (F.col(c) >= F.lit(state[c]["lo"])) & (F.col(c) <= F.lit(state[c]["hi"]))
+
+    live = list(state)
+    for _ in range(max_rounds):
+        counts = df.agg(*[F.count_if(F.col(c) < F.lit(state[c]["lo"])).alias(f"below_{i}")
+                          for i, c in enumerate(live)],
+                        *[F.count_if(inside(c)).alias(f"in_{i}")
+                          for i, c in enumerate(live)]).first()
+        for i, c in enumerate(live):
+            st = state[c]
+            st["below"], st["m"] = counts[f"below_{i}"], counts[f"in_{i}"]
+            if not (st["below"] <= st["k1"] and st["k2"] < st["below"] + st["m"]):
+                raise RuntimeError(f"median bracket of {c} missed the middle rank")
+        wide = [c for c in live if state[c]["m"] > max_exact]
+        if not wide:
+            break
+        # Narrow the wide brackets with an approximate pass over their values.
+        exprs = []
+        for i, c in enumerate(wide):
+            st = state[c]
+            m = st["m"]
+            p_lo = max(0.0, (st["k1"] - st["below"] + 1) / m - delta)
+            p_hi = min(1.0, (st["k2"] - st["below"] + 1) / m + delta)
+            exprs.append(F.percentile_approx(F.when(inside(c), F.col(c)), [p_lo, p_hi],
+                                             accuracy).alias(f"r_{i}"))
+        narrowed = df.agg(*exprs).first()
+        for i, c in enumerate(wide):
+            lo, hi = narrowed[f"r_{i}"]
+            state[c]["lo"], state[c]["hi"] = float(lo), float(hi)
+
+    # The j-th smallest of m values (1-based) is percentile_disc at
+    # (j - 0.5) / m, which leaves half a rank of margin against rounding.
     restricted = df.select(*[F.when(inside(c), F.col(c)).alias(f"_in_{i}")
                              for i, c in enumerate(live)])
     picks = []
     for i, c in enumerate(live):
-        lo_pos, hi_pos, m = positions[c]
-        for tag, pos in (("a", lo_pos), ("b", hi_pos)):
-            picks.append(F.expr(f"percentile_disc({(pos + 0.5) / m!r}) "
+        st = state[c]
+        for tag, rank in (("a", st["k1"]), ("b", st["k2"])):
+            pos = rank - st["below"]
+            picks.append(F.expr(f"percentile_disc({(pos + 0.5) / st['m']!r}) "
                                 f"WITHIN GROUP (ORDER BY _in_{i})").alias(f"{tag}_{i}"))
     third = restricted.agg(*picks).first()
-    out: dict[str, float | None] = {c: None for c in columns}
     for i, c in enumerate(live):
         a, b = third[f"a_{i}"], third[f"b_{i}"]
         out[c] = a if a == b else a + (b - a) * 0.5
@@ -97,7 +117,7 @@ def _median_from_bracket(df: DataFrame, columns: Sequence[str],
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str] = schemas.MEDIAN_FILLED,
-                exact: bool = True, accuracy: int = 100_000,
+                exact: bool = True, accuracy: int = 10_000,
                 approx_accuracy: int = 10_000) -> dict[str, float | None]:
     """Median of each column's non-null values (NULL when a column has none).
 

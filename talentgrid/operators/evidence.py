@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from talentgrid import schemas
 from talentgrid.functions.expressions import strip_unicode
-from talentgrid.operators.versions import latest_per_key
 
 POINTS_PER_DOCUMENT = 20
 # Bonus points for business details that are non-blank after stripping.
@@ -62,19 +61,20 @@ def proof_of_work_score(evidence: DataFrame, keep: tuple[str, ...] = ()) -> Data
 
 def latest_proof_of_work(scored: DataFrame) -> DataFrame:
     """Per worker: the most recent submission (ties to the greatest id), its
-    score and level, and the number of distinct submissions.
+    score and level, and the number of submissions.
 
-    Both parts are partial aggregates keyed by profile_id; a worker with a
-    very large number of submissions is reduced map-side before the shuffle.
+    ``scored`` has one row per evidence_id, so counting rows counts distinct
+    submissions. One aggregate keyed by profile_id does both, partially
+    aggregated in every task: a worker with very many submissions is reduced
+    map-side, and there is one shuffle and no join.
     """
-    with_key = scored.filter(F.col("profile_id").isNotNull())
-    latest = latest_per_key(with_key.select("profile_id", "evidence_id", "submitted_at",
-                                            "score", "level"),
-                            "profile_id", ("submitted_at", "evidence_id"))
-    counts = with_key.groupBy("profile_id").agg(
-        F.count_distinct("evidence_id").alias("submissions"))
-    return latest.join(counts, "profile_id").select(
-        "profile_id", "evidence_id", "submitted_at", "score", "level", "submissions")
+    ordering = F.struct("submitted_at", "evidence_id")
+    latest = (scored.filter(F.col("profile_id").isNotNull()).groupBy("profile_id")
+              .agg(F.max_by(F.struct("evidence_id", "submitted_at", "score", "level"),
+                            ordering).alias("_l"),
+                   F.count(F.lit(1)).alias("submissions")))
+    return latest.select("profile_id", "_l.evidence_id", "_l.submitted_at", "_l.score",
+                         "_l.level", "submissions")
 
 
 def verified_hidden_talent(flags: DataFrame, proof: DataFrame) -> DataFrame:

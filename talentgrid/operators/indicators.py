@@ -107,12 +107,13 @@ def fill_request_defaults(requests: DataFrame,
 
 def add_state_codes(df: DataFrame, column: str = "State") -> DataFrame:
     """0-based position of each value among the distinct values in code-point
-    order. Codes are numbered over the distinct values (a small table) and
-    joined back by broadcast."""
+    order. Codes are numbered over the distinct values (one row per region)
+    and joined back; the join strategy is left to AQE, which broadcasts the
+    codes only when their measured size is small."""
     codes = (df.select(column).distinct().filter(F.col(column).isNotNull())
              .withColumn("state_code",
                          (F.row_number().over(Window.orderBy(column)) - 1).cast("int")))
-    return df.join(F.broadcast(codes), on=column, how="left")
+    return df.join(codes, on=column, how="left")
 
 
 # ------------------------------------------------------ heuristic model

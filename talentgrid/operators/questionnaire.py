@@ -37,18 +37,19 @@ def questionnaire_scores(responses: DataFrame, options: DataFrame) -> DataFrame:
     to each question (NULL when unanswered) and how many were answered.
 
     Invalid rows (unknown signal name, option outside 1..5) are dropped by
-    the inner join with the 40-row lookup, which is broadcast. The latest
-    answer per (respondent, question) is a partial ``max_by`` aggregate, and
-    the pivot to columns is a second aggregate on the respondent alone.
+    the inner join with the 40-row lookup, which is broadcast. One aggregate
+    keyed by respondent takes, per question, the value of the latest answer
+    (``max_by`` over that question's rows only), partially aggregated in
+    every task, so there is one shuffle.
     """
     valid = responses.join(F.broadcast(options), ["signal", "option"], "inner")
-    latest = (valid.groupBy("profile_id", "signal")
-              .agg(F.max_by("value", "answered_at").alias("value")))
-    wide = latest.groupBy("profile_id").agg(
-        *[F.max(F.when(F.col("signal") == s, F.col("value"))).alias(s)
-          for s in schemas.SIGNALS],
-        F.count(F.lit(1)).cast("int").alias("answered"))
-    return wide.select("profile_id", *schemas.SIGNALS, "answered")
+    latest = {s: F.max_by(F.when(F.col("signal") == s, F.col("value")),
+                          F.when(F.col("signal") == s, F.col("answered_at")))
+              for s in schemas.SIGNALS}
+    wide = valid.groupBy("profile_id").agg(*[v.alias(k) for k, v in latest.items()])
+    answered = sum([F.col(s).isNotNull().cast("int") for s in schemas.SIGNALS[1:]],
+                   F.col(schemas.SIGNALS[0]).isNotNull().cast("int"))
+    return wide.select("profile_id", *schemas.SIGNALS, answered.cast("int").alias("answered"))
 
 
 def questionnaire_assessment(scores: DataFrame) -> DataFrame:

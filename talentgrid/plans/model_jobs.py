@@ -118,16 +118,22 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- anomalies
 
-def _profile_forest(spark: SparkSession, base_dir: str):
+def _profile_forest_scored(spark: SparkSession, base_dir: str):
     data = _training(spark, base_dir)
     return _memo(spark, base_dir, "forest",
-                 lambda: IsolationForest(contamination=PROFILE_CONTAMINATION).fit(data))
+                 lambda: IsolationForest(contamination=PROFILE_CONTAMINATION)
+                 .fit_and_score(data))
+
+
+def _profile_forest(spark: SparkSession, base_dir: str):
+    return _profile_forest_scored(spark, base_dir)[0]
 
 
 def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    forest = _profile_forest(spark, base_dir)
-    return flag(forest, spark, _training(spark, base_dir)).select(
-        "profile_id", "score", "is_anomaly")
+    """Anomaly score and flag of every clean profile (scored once, at fit)."""
+    forest, scored = _profile_forest_scored(spark, base_dir)
+    return scored.select("profile_id", "score",
+                         (F.col("score") > F.lit(forest.cutoff)).alias("is_anomaly"))
 
 
 def request_feature_frame(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from talentgrid.models.store import exists
 from talentgrid.operators.versions import latest_per_key
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 
 
 def bucket_of(key: str, buckets: int):
@@ -48,29 +48,41 @@ def read_current(spark: SparkSession, target: str, schema: StructType) -> DataFr
 def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructType,
                  key: str = "profile_id", order: Sequence[str] = ("submitted_at",),
                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch into the bucketed target table."""
+    """Merge one micro-batch into the bucketed target table.
+
+    Rows are repartitioned by bucket before each write, so every bucket is
+    written as one file per batch instead of one per task and bucket.
+    """
     spark = batch.sparkSession
     data = os.path.join(target, "data")
     staging = os.path.join(target, "_staging", f"batch={batch_id}")
+
+    def write(df: DataFrame, path: str, dynamic: bool) -> None:
+        writer = df.repartition(buckets, "bucket").write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(path)
+
     if not exists(spark, os.path.join(staging, "_SUCCESS")):
         incoming = latest_per_key(batch.select(*schema.fieldNames()), key, order) \
             .withColumn("bucket", bucket_of(key, buckets)).persist()
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            incoming.unpersist()
-            return
-        if exists(spark, data):
+        try:
+            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            if not exists(spark, data):
+                # Nothing stored yet, so nothing can be lost: write directly.
+                # A replay re-merges whatever part of this batch was written.
+                write(incoming, data, dynamic=True)
+                return
             with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType())])
             stored = (spark.read.schema(with_bucket).parquet(data)
                       .filter(F.col("bucket").isin(touched)))
             merged = latest_per_key(stored.unionByName(incoming), key, order)
-        else:
-            merged = incoming
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        incoming.unpersist()
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(data))
+            write(merged, staging, dynamic=False)
+        finally:
+            incoming.unpersist()
+    write(spark.read.parquet(staging), data, dynamic=True)
 
 
 def stream_upserts(source: DataFrame, target: str, checkpoint: str, schema: StructType,

@@ -278,3 +278,14 @@ def test_recommendations_order(spark):
     assert first == [("training", "high"), ("digital", "high"), ("digital", "medium"),
                      ("digital", "medium"), ("training", "medium")]
     assert [(r.category, r.priority) for r in rows if r.profile_id == 2] == [("growth", "low")]
+
+
+def test_exact_median_refines_wide_brackets(spark):
+    import random
+    rng = random.Random(11)
+    values = [rng.random() * 1000 for _ in range(20001)] + [None] * 10
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    from talentgrid.operators.cleaning import _median_from_bracket
+    got = _median_from_bracket(df, ["x"], accuracy=50, max_exact=100)["x"]
+    xs = sorted(v for v in values if v is not None)
+    assert got == xs[len(xs) // 2]
