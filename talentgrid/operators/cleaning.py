@@ -32,6 +32,35 @@ def exclude_domains(df: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DO
 
 # ---------------------------------------------------------------- medians
 
+def _middle_values(df: DataFrame, columns: Sequence[str], state: dict,
+                   restrict: bool) -> dict[str, float | None]:
+    """The median of each column from the two middle ranks k1, k2 (0-based):
+    the j-th smallest of m values (1-based) is percentile_disc at
+    (j - 0.5) / m, which leaves half a rank of margin against rounding.
+    With ``restrict`` only values inside each column's bracket are read."""
+    live = list(state)
+    cols = []
+    for i, c in enumerate(live):
+        x = F.col(c)
+        if restrict:
+            st = state[c]
+            x = F.when((x >= F.lit(st["lo"])) & (x <= F.lit(st["hi"])), x)
+        cols.append(x.alias(f"_in_{i}"))
+    picks = []
+    for i, c in enumerate(live):
+        st = state[c]
+        base, m = (st["below"], st["m"]) if restrict else (0, st["n"])
+        for tag, rank in (("a", st["k1"]), ("b", st["k2"])):
+            picks.append(F.expr(f"percentile_disc({(rank - base + 0.5) / m!r}) "
+                                f"WITHIN GROUP (ORDER BY _in_{i})").alias(f"{tag}_{i}"))
+    row = df.select(*cols).agg(*picks).first()
+    out: dict[str, float | None] = {c: None for c in columns}
+    for i, c in enumerate(live):
+        a, b = row[f"a_{i}"], row[f"b_{i}"]
+        out[c] = a if a == b else a + (b - a) * 0.5
+    return out
+
+
 def _median_from_bracket(df: DataFrame, columns: Sequence[str], accuracy: int,
                          max_exact: int = 2_000_000, max_rounds: int = 6
                          ) -> dict[str, float | None]:
@@ -98,39 +127,35 @@ def _median_from_bracket(df: DataFrame, columns: Sequence[str], accuracy: int,
             lo, hi = narrowed[f"r_{i}"]
             state[c]["lo"], state[c]["hi"] = float(lo), float(hi)
 
-    # The j-th smallest of m values (1-based) is percentile_disc at
-    # (j - 0.5) / m, which leaves half a rank of margin against rounding.
-    restricted = df.select(*[F.when(inside(c), F.col(c)).alias(f"_in_{i}")
-                             for i, c in enumerate(live)])
-    picks = []
-    for i, c in enumerate(live):
-        st = state[c]
-        for tag, rank in (("a", st["k1"]), ("b", st["k2"])):
-            pos = rank - st["below"]
-            picks.append(F.expr(f"percentile_disc({(pos + 0.5) / st['m']!r}) "
-                                f"WITHIN GROUP (ORDER BY _in_{i})").alias(f"{tag}_{i}"))
-    third = restricted.agg(*picks).first()
-    for i, c in enumerate(live):
-        a, b = third[f"a_{i}"], third[f"b_{i}"]
-        out[c] = a if a == b else a + (b - a) * 0.5
-    return out
+    return _middle_values(df, columns, state, restrict=True)
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str] = schemas.MEDIAN_FILLED,
                 exact: bool = True, accuracy: int = 10_000,
-                approx_accuracy: int = 10_000) -> dict[str, float | None]:
+                approx_accuracy: int = 10_000,
+                direct_limit: int = 1_000_000) -> dict[str, float | None]:
     """Median of each column's non-null values (NULL when a column has none).
 
     ``exact`` gives the middle value or the mean of the two middle values.
+    Columns with at most ``direct_limit`` values take it in one exact pass
+    (the percentile buffer then holds at most that many distinct values);
+    longer columns use the bracket method, whose exact step stays bounded.
     Otherwise one ``percentile_approx`` pass returns a value whose rank is
-    within n/approx_accuracy of the middle (1% at the default is 0.01%).
+    within n/approx_accuracy of the middle (0.01% at the default).
     """
     cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    if exact:
+    if not exact:
+        row = cast.agg(*[F.percentile_approx(c, 0.5, approx_accuracy).alias(c)
+                         for c in columns]).first()
+        return {c: (None if row[c] is None else float(row[c])) for c in columns}
+    counts = cast.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)]).first()
+    sizes = {c: counts[f"n_{i}"] for i, c in enumerate(columns)}
+    if max(sizes.values(), default=0) > direct_limit:
         return _median_from_bracket(cast, list(columns), accuracy)
-    row = cast.agg(*[F.percentile_approx(c, 0.5, approx_accuracy).alias(c)
-                     for c in columns]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in columns}
+    state = {c: {"n": n, "k1": (n - 1) // 2, "k2": n // 2} for c, n in sizes.items() if n}
+    if not state:
+        return {c: None for c in columns}
+    return _middle_values(cast, columns, state, restrict=False)
 
 
 def impute_with(df: DataFrame, fills: dict[str, object]) -> DataFrame:

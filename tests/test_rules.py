@@ -228,11 +228,11 @@ def test_exact_median_matches_sorting(spark):
     rng = random.Random(7)
     values = [rng.choice([rng.gauss(50, 20), 3.0, 3.0, None]) for _ in range(5001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = cleaning.fit_medians(df, ["x"], accuracy=100)["x"]
     xs = sorted(v for v in values if v is not None)
     n = len(xs)
     want = xs[n // 2] if n % 2 else xs[n // 2 - 1] + (xs[n // 2] - xs[n // 2 - 1]) * 0.5
-    assert got == want
+    assert cleaning.fit_medians(df, ["x"])["x"] == want
+    assert cleaning.fit_medians(df, ["x"], accuracy=100, direct_limit=0)["x"] == want
 
 
 def test_constant_columns(spark):
