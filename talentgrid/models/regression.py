@@ -9,6 +9,7 @@ Only model parameters and one-row metric tables reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -94,9 +95,13 @@ def fit_all(train: DataFrame, test: DataFrame, rounds: int = 100, trees: int = 1
                                                 seed=seed),
     }
     out = SkillModels()
+    # The three fits are independent Spark jobs: submitted from a small thread
+    # pool they share the cluster, so the total is about the slowest fit.
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        fitted = dict(zip(estimators, pool.map(lambda e: e.fit(train), estimators.values())))
     rows = None
-    for order, (name, est) in enumerate(estimators.items()):
-        model = est.fit(train)
+    for order, name in enumerate(estimators):
+        model = fitted[name]
         out.models[name] = model
         m = regression_metrics(model.transform(test)).select(
             F.lit(name).alias("model"), F.lit(order).alias("_order"), "*")

@@ -374,12 +374,17 @@ def _indicator_training(spark: SparkSession, base_dir: str):
 
 def _unemployment_fit(spark: SparkSession, base_dir: str):
     def build():
+        from concurrent.futures import ThreadPoolExecutor
+
         data, stats = _indicator_training(spark, base_dir)
-        model = reg.boosting_estimator(rounds=UNEMPLOYMENT_ROUNDS, rate=UNEMPLOYMENT_RATE,
-                                       max_depth=UNEMPLOYMENT_DEPTH).fit(
-            data.filter(~F.col("is_test")))
-        forest = IsolationForest(contamination=INDICATOR_CONTAMINATION,
-                                 key_col="row_key").fit(data)
+        booster = reg.boosting_estimator(rounds=UNEMPLOYMENT_ROUNDS, rate=UNEMPLOYMENT_RATE,
+                                         max_depth=UNEMPLOYMENT_DEPTH)
+        detector = IsolationForest(contamination=INDICATOR_CONTAMINATION, key_col="row_key")
+        # Independent fits, submitted together so they share the cluster.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            model_f = pool.submit(booster.fit, data.filter(~F.col("is_test")))
+            forest_f = pool.submit(detector.fit, data)
+            model, forest = model_f.result(), forest_f.result()
         metrics = reg.regression_metrics(model.transform(data.filter(F.col("is_test")))).first()
         return model, forest, stats, metrics
     return _memo(spark, base_dir, "unemployment", build)
