@@ -199,3 +199,27 @@ def national_overview(summary: DataFrame, kpis: DataFrame, impact: DataFrame) ->
             .select("profiles", "states", "rural_pct", "low_volume", "stability_index",
                     "critical_zones", "hidden_talent_rate", "skill_velocity",
                     "hidden_talent_count", "economic_impact"))
+
+
+def state_risk_by_month(clean: DataFrame, time_col: str = "submitted_at") -> DataFrame:
+    """Regional risk per calendar month of submission, with the change from
+    the region's previous month that has profiles.
+
+    Same factors, score and bands as ``state_risk``, grouped by (state,
+    month) in one partial aggregate. The month-to-month change is a window
+    over the aggregated rows (one per region and month), so a large region
+    costs nothing extra there.
+    """
+    month = F.trunc(F.to_date(F.col(time_col)), "month")
+    agg = clean.groupBy("state", month.alias("month")).agg(*risk_factors())
+    score = risk_score_expr(F.col("digital_divide"), F.col("skill_deficit"), F.col("migration"))
+    out = agg.select(
+        "state", "month", "profiles",
+        r1("digital_divide").alias("digital_divide"),
+        r1("skill_deficit").alias("skill_deficit"),
+        r1("migration").alias("migration"),
+        r1(score).alias("risk_score"),
+        band(score, RISK_LEVELS, "Low").alias("level"))
+    w = Window.partitionBy("state").orderBy("month")
+    return out.withColumn("risk_change", r1(F.col("risk_score")
+                                            - F.lag("risk_score").over(w)))

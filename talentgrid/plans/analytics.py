@@ -197,3 +197,8 @@ def market_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_with_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.market_with_trends(market_gap(spark, base_dir), skill_trends(spark, base_dir))
 
+
+
+def region_period_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional risk per month of submission and its change month to month."""
+    return regional.state_risk_by_month(clean_view(spark, base_dir))

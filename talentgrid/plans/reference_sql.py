@@ -766,3 +766,26 @@ VALIDATE_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
 STREAM_PROFILE_UPSERTS_SQL = CURRENT_PROFILES_SQL
 STREAM_STATE_RISK_SQL = STATE_RISK_SQL
 STREAM_EVIDENCE_SCORES_SQL = PROOF_OF_WORK_SCORE_SQL
+
+REGION_PERIOD_RISK_SQL = f"""WITH {CLEAN_PROFILES_CTE},
+monthly_raw AS (
+  SELECT state, CAST(date_trunc('month', submitted_at AT TIME ZONE 'UTC') AS DATE) AS month,
+    count(*) AS profiles,
+    {_pct("digital_access IN ('Limited', 'Occasional')")} AS digital_divide,
+    {_pct("learning_behavior < 40.0::DOUBLE")} AS skill_deficit,
+    {_pct(_HIDDEN)} AS migration
+  FROM clean GROUP BY ALL
+),
+monthly AS (
+  SELECT state, month, profiles,
+    {_r("digital_divide")} AS digital_divide,
+    {_r("skill_deficit")} AS skill_deficit,
+    {_r("migration")} AS migration,
+    {_r(_RISK_SCORE)} AS risk_score,
+    CASE WHEN {_RISK_SCORE} > 50 THEN 'Critical'
+         WHEN {_RISK_SCORE} > 20 THEN 'Moderate' ELSE 'Low' END AS level
+  FROM monthly_raw
+)
+SELECT *, {_r("risk_score - lag(risk_score) OVER (PARTITION BY state ORDER BY month)")}
+  AS risk_change
+FROM monthly"""

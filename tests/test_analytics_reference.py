@@ -40,6 +40,7 @@ CASES = {
     "skill_forecast": reference_sql.SKILL_FORECAST_SQL,
     "market_gap": reference_sql.MARKET_GAP_SQL,
     "market_with_trends": reference_sql.MARKET_WITH_TRENDS_SQL,
+    "region_period_risk": reference_sql.REGION_PERIOD_RISK_SQL,
 }
 
 
