@@ -37,9 +37,27 @@ def drop_incomplete_observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return ind.drop_incomplete(observed), obs
 
 
+def _report_dropped(spark: SparkSession, base_dir: str, name: str) -> dict:
+    """Count read and dropped indicator rows (one small aggregate) and write
+    the counts as a JSON report next to the job's other outputs."""
+    from talentgrid.models.store import write_json
+    typed = coerce_numeric(spark, base_dir)
+    row = typed.agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(ind.incomplete()).alias("dropped")).first()
+    report = {"rows": row["rows"], "dropped": row["dropped"], "kept": row["rows"] - row["dropped"]}
+    write_json(spark, _out_dir(spark, name, base_dir, "report"), report)
+    return report
+
+
+def _out_dir(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:
+    from talentgrid.plans.views import folder_tag
+    return scratch_path(spark, "tables", name, folder_tag(base_dir), *parts)
+
+
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
-    kept, _ = drop_incomplete_observed(coerce_numeric(spark, base_dir))
-    return kept
+    """Complete indicator rows; the dropped-row count is written as a report."""
+    _report_dropped(spark, base_dir, "drop_incomplete")
+    return ind.drop_incomplete(coerce_numeric(spark, base_dir))
 
 
 def write_clean_indicators(raw: DataFrame, out_dir: str) -> dict:
@@ -114,15 +132,29 @@ def scaled_requests(spark: SparkSession, base_dir: str, stats: DataFrame | None
     return ind.apply_minmax(req, stats, ind.REQUEST_TO_FEATURE)
 
 
+def kept_scaling(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Fit the min/max scaling on the kept indicator rows, keep it as a
+    reusable one-row table and return that table."""
+    path = _out_dir(spark, name, base_dir, "scaling")
+    indicator_scaling(spark, base_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scaled_requests(spark, base_dir).select("request_id", *schemas.REQUEST_INDICATORS)
+    """Requests scaled with the min and max fitted on clean indicators; the
+    fitted table is kept for reuse."""
+    stats = kept_scaling(spark, base_dir, "minmax_scale")
+    return scaled_requests(spark, base_dir, stats).select("request_id",
+                                                          *schemas.REQUEST_INDICATORS)
 
 
 def prepare_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept rows with region codes and 0-1 scaled features (the target stays
-    unscaled)."""
+    unscaled). The dropped-row count and the fitted min/max are kept as
+    tables for scoring."""
+    _report_dropped(spark, base_dir, "prepare_indicators")
     kept = kept_indicators(spark, base_dir)
-    stats = ind.fit_minmax(kept)
+    stats = kept_scaling(spark, base_dir, "prepare_indicators")
     coded = ind.add_state_codes(kept)
     out = ind.apply_minmax(coded, stats, {c: c for c in schemas.INDICATOR_FEATURES})
     return out.select("State", "District", "Year", "state_code", *schemas.INDICATOR_MEASURES)

@@ -214,10 +214,14 @@ def scored_requests(spark: SparkSession, base_dir: str, folder: str | None = Non
                          .alias("score"), "is_anomaly")
 
 
-def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
-                   ) -> DataFrame:
-    """Score requests in bulk with the saved skill model."""
-    return scored_requests(spark, base_dir, folder)
+def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Score requests in bulk with the saved skill model, write the scored
+    table and return it read back."""
+    from talentgrid.plans.views import folder_tag
+    out = out or scratch_path(spark, "tables", "scored_requests", folder_tag(base_dir))
+    scored_requests(spark, base_dir, folder).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 # ------------------------------------------------------- domain classifier
 

@@ -171,3 +171,12 @@ def test_heal_columns_seeded(spark):
         {"High", "Moderate", "Low"}
     assert a.first().healed_columns == need
     assert cleaning.is_healed(a, "skill_score")
+
+
+def test_training_refuses_a_healed_target(spark, sf_small):
+    from talentgrid.plans.model_jobs import training_frame
+    from talentgrid.plans.views import clean_view
+    clean = clean_view(spark, sf_small).drop("skill_score")
+    healed = cleaning.heal_columns(clean, required=["skill_score"])
+    with pytest.raises(ValueError, match="healed"):
+        training_frame(healed)

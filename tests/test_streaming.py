@@ -65,3 +65,21 @@ def test_evidence_stream_scores_each_submission_once(spark, odd_dir, monkeypatch
     got = sorted(tuple(r) for r in out.orderBy(key).collect())
     exp = sorted(tuple(r) for r in want.select(out.columns).orderBy(key).collect())
     assert got == exp
+
+
+def test_request_stream_drops_repeats_and_resumes(spark, odd_dir, monkeypatch):
+    from talentgrid.plans.assessment import score_requests_by_rules
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    raw = spark.read.schema(schemas.ASSESSMENT_REQUESTS).parquet(
+        os.path.join(odd_dir, "assessment_requests.parquet"))
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    table = os.path.join(base, "assessment_requests.parquet")
+    os.makedirs(table)
+    write_part(raw.filter(F.pmod("request_id", F.lit(3)) == 0), table, "a")
+    jobs.stream_request_scoring(spark, base)
+    write_part(raw, table, "b")        # late repeats of every request, plus the rest
+    out = jobs.stream_request_scoring(spark, base)
+    want = score_requests_by_rules(raw.dropDuplicates(["request_id"]))
+    got = sorted(tuple(r) for r in out.collect())
+    exp = sorted(tuple(r) for r in want.select(out.columns).collect())
+    assert got == exp
