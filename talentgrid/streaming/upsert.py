@@ -1,6 +1,8 @@
 """Latest-version upserts into a bucketed Parquet table, per micro-batch.
 
-The target table is partitioned by ``bucket = pmod(xxhash64(key), B)``. A
+The target table is partitioned by ``bucket = pmod(xxhash64(key), B)``, with
+B fixed when the table is created (about one bucket per two million rows of
+the first batch, at least eight) and kept in the table's metadata. A
 micro-batch only rewrites the buckets its keys fall in:
 
   1. The batch is reduced to its latest version per key (a partial
@@ -27,10 +29,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from talentgrid.models.store import exists
+from talentgrid.models.store import exists, read_json, write_json
 from talentgrid.operators.versions import latest_per_key
 
-DEFAULT_BUCKETS = 32
+MIN_BUCKETS = 8
+ROWS_PER_BUCKET = 2_000_000
+
+
+def _bucket_count(spark: SparkSession, target: str, incoming_rows: int,
+                  requested: int | None) -> int:
+    """The table's bucket count: read from its metadata once the table exists,
+    otherwise ``requested`` or about one bucket per two million rows of the
+    first batch (at least eight), recorded for every later merge."""
+    meta_path = os.path.join(target, "_meta")
+    meta = read_json(spark, meta_path)
+    if meta is not None:
+        return int(meta["buckets"])
+    buckets = requested or max(MIN_BUCKETS, -(-incoming_rows // ROWS_PER_BUCKET))
+    write_json(spark, meta_path, {"buckets": buckets})
+    return buckets
 
 
 def bucket_of(key: str, buckets: int):
@@ -47,7 +64,7 @@ def read_current(spark: SparkSession, target: str, schema: StructType) -> DataFr
 
 def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructType,
                  key: str = "profile_id", order: Sequence[str] = ("submitted_at",),
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 buckets: int | None = None) -> None:
     """Merge one micro-batch into the bucketed target table.
 
     Rows are repartitioned by bucket before each write, so every bucket is
@@ -57,37 +74,42 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructTyp
     data = os.path.join(target, "data")
     staging = os.path.join(target, "_staging", f"batch={batch_id}")
 
-    def write(df: DataFrame, path: str, dynamic: bool) -> None:
-        writer = df.repartition(buckets, "bucket").write.mode("overwrite")
+    def write(df: DataFrame, path: str, dynamic: bool, n: int) -> None:
+        writer = df.repartition(n, "bucket").write.mode("overwrite")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("bucket").parquet(path)
 
-    if not exists(spark, os.path.join(staging, "_SUCCESS")):
-        incoming = latest_per_key(batch.select(*schema.fieldNames()), key, order) \
-            .withColumn("bucket", bucket_of(key, buckets)).persist()
-        try:
-            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            if not exists(spark, data):
-                # Nothing stored yet, so nothing can be lost: write directly.
-                # A replay re-merges whatever part of this batch was written.
-                write(incoming, data, dynamic=True)
-                return
-            with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType())])
-            stored = (spark.read.schema(with_bucket).parquet(data)
-                      .filter(F.col("bucket").isin(touched)))
-            merged = latest_per_key(stored.unionByName(incoming), key, order)
-            write(merged, staging, dynamic=False)
-        finally:
-            incoming.unpersist()
-    write(spark.read.parquet(staging), data, dynamic=True)
+    if exists(spark, os.path.join(staging, "_SUCCESS")):
+        n = _bucket_count(spark, target, 0, buckets)
+        write(spark.read.parquet(staging), data, dynamic=True, n=n)
+        return
+    cached = latest_per_key(batch.select(*schema.fieldNames()), key, order).persist()
+    try:
+        rows = cached.count()
+        if rows == 0:
+            return
+        n = _bucket_count(spark, target, rows, buckets)
+        incoming = cached.withColumn("bucket", bucket_of(key, n))
+        if not exists(spark, data):
+            # Nothing stored yet, so nothing can be lost: write directly.
+            # A replay re-merges whatever part of this batch was written.
+            write(incoming, data, dynamic=True, n=n)
+            return
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType())])
+        stored = (spark.read.schema(with_bucket).parquet(data)
+                  .filter(F.col("bucket").isin(touched)))
+        merged = latest_per_key(stored.unionByName(incoming), key, order)
+        write(merged, staging, dynamic=False, n=n)
+    finally:
+        cached.unpersist()
+    write(spark.read.parquet(staging), data, dynamic=True, n=n)
 
 
 def stream_upserts(source: DataFrame, target: str, checkpoint: str, schema: StructType,
                    key: str = "profile_id", order: Sequence[str] = ("submitted_at",),
-                   buckets: int = DEFAULT_BUCKETS, after_batch=None):
+                   buckets: int | None = None, after_batch=None):
     """Start a streaming query that upserts every micro-batch into ``target``.
 
     ``after_batch(spark, batch_id)`` runs after each merge (for derived
