@@ -223,3 +223,55 @@ def state_risk_by_month(clean: DataFrame, time_col: str = "submitted_at") -> Dat
     w = Window.partitionBy("state").orderBy("month")
     return out.withColumn("risk_change", r1(F.col("risk_score")
                                             - F.lag("risk_score").over(w)))
+
+
+def state_dashboard_single_pass(clean: DataFrame) -> DataFrame:
+    """The dashboard from two aggregates of the clean view instead of one per
+    report: every per-region measure in one ``groupBy(state)`` and both
+    domain choices (most frequent, highest mean score) from one
+    ``groupBy(state, domain)``. Same formulas as the separate reports."""
+    per_state = clean.groupBy("state").agg(
+        *risk_factors(),
+        F.avg("innovation_problem_solving").alias("_innovation"),
+        F.avg("skill_score").alias("_mean_score"))
+    score = risk_score_expr(F.col("digital_divide"), F.col("skill_deficit"), F.col("migration"))
+    per_state = per_state.select(
+        "state", r1(score).alias("risk_score"), band(score, RISK_LEVELS, "Low").alias("level"),
+        r1("_innovation").alias("innovation_intensity"),
+        r1(F.lit(75.0) - F.col("_mean_score")).alias("skill_gap"))
+    pairs = clean.groupBy("state", "domain").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.avg("skill_score").alias("mean_score"))
+    picks = pairs.groupBy("state").agg(
+        F.min_by(F.when(F.col("domain").isNotNull(), F.col("domain")),
+                 F.when(F.col("domain").isNotNull(),
+                        F.struct(-F.col("n"), F.col("domain")))).alias("specialization"),
+        F.min_by(F.when(F.col("mean_score").isNotNull(),
+                        F.struct("domain", "mean_score")),
+                 F.when(F.col("mean_score").isNotNull(),
+                        F.struct(-F.col("mean_score"), F.col("domain")))).alias("_top"))
+    return (per_state.join(picks, per_state["state"].eqNullSafe(picks["state"]), "left")
+            .select(per_state["state"], "risk_score", "level", "innovation_intensity",
+                    F.coalesce(F.col("specialization"), F.lit("General")).alias("specialization"),
+                    F.col("_top.domain").alias("top_domain"),
+                    r1(F.col("_top.mean_score")).alias("avg_skill"), "skill_gap"))
+
+
+def national_overview_single_pass(clean: DataFrame, trend_slope: Column) -> DataFrame:
+    """The national row from one global aggregate of the clean view plus the
+    per-region risk (for stability and critical zones)."""
+    whole = clean.agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.count_distinct("state").alias("states"),
+        F.coalesce(round_half_even(pct(eq_exact("area_type", "Rural")), 0), F.lit(0.0))
+        .cast("bigint").alias("rural_pct"),
+        F.coalesce(r1(pct(hidden_talent_predicate())), F.lit(0.0)).alias("hidden_talent_rate"),
+        F.coalesce(r1(F.lit(12.0) * F.avg(trend_slope)), F.lit(0.0)).alias("skill_velocity"),
+        count_true(hidden_talent_predicate()).alias("hidden_talent_count"))
+    risk = state_risk(clean).agg(
+        F.coalesce(r1(F.lit(100.0) - F.avg("risk_score")), F.lit(50.0)).alias("stability_index"),
+        F.count_if(F.col("risk_score") > F.lit(50.0)).alias("critical_zones"))
+    return whole.crossJoin(risk).select(
+        "profiles", "states", "rural_pct", (F.col("profiles") < F.lit(LOW_VOLUME_ROWS))
+        .alias("low_volume"), "stability_index", "critical_zones", "hidden_talent_rate",
+        "skill_velocity", "hidden_talent_count",
+        r1(F.col("hidden_talent_count") * F.lit(HIDDEN_TALENT_VALUE)).alias("economic_impact"))

@@ -161,18 +161,17 @@ def policy_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def state_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_view(spark, base_dir)
-    return regional.state_dashboard(regional.state_risk(clean), regional.regional_analysis(clean),
-                                    regional.state_specialization(clean),
-                                    policy.policy_metrics(clean))
+    """Risk, profile, specialisation and skill gap per region, from two
+    aggregates of the clean view."""
+    return regional.state_dashboard_single_pass(clean_view(spark, base_dir))
 
 
 def national_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_view(spark, base_dir)
-    kpis = regional.national_kpis(clean, regional.state_risk(clean),
-                                  trends.history_velocity(clean))
-    return regional.national_overview(regional.dataset_summary(clean), kpis,
-                                      regional.economic_impact(clean))
+    """The national summary row, from one global aggregate plus the
+    per-region risk."""
+    from talentgrid.functions.history import velocity_columns
+    return regional.national_overview_single_pass(
+        clean_view(spark, base_dir), velocity_columns("skill_history")["trend_slope"])
 
 
 # ------------------------------------------------------- market, trends
