@@ -40,22 +40,28 @@ def get_session(master: str | None = None, app_name: str = "talentgrid",
     return builder.getOrCreate()
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, written tables and stream state.
 
     It is read from ``spark.checkpoint.dir`` (the cluster's shared folder).
     Only when the setting is absent, as in local tests, a fresh scratch
-    folder is made and recorded in the session so later calls agree.
+    folder is made and used for the rest of the application (also as the
+    context's RDD checkpoint folder).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    app = spark.sparkContext.applicationId
+    if app in _ROOTS:
+        return _ROOTS[app]
+    root = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="talentgrid-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    _ROOTS[app] = root.rstrip("/")
+    return _ROOTS[app]
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
