@@ -62,7 +62,7 @@ def _middle_values(df: DataFrame, columns: Sequence[str], state: dict,
 
 
 def _median_from_bracket(df: DataFrame, columns: Sequence[str], accuracy: int,
-                         max_exact: int = 2_000_000, max_rounds: int = 6
+                         max_exact: int = 200_000, max_rounds: int = 6
                          ) -> dict[str, float | None]:
     """Exact medians without buffering whole columns in one task.
 
@@ -133,7 +133,7 @@ def _median_from_bracket(df: DataFrame, columns: Sequence[str], accuracy: int,
 def fit_medians(df: DataFrame, columns: Sequence[str] = schemas.MEDIAN_FILLED,
                 exact: bool = True, accuracy: int = 10_000,
                 approx_accuracy: int = 10_000,
-                direct_limit: int = 1_000_000) -> dict[str, float | None]:
+                direct_limit: int = 200_000) -> dict[str, float | None]:
     """Median of each column's non-null values (NULL when a column has none).
 
     ``exact`` gives the middle value or the mean of the two middle values.
