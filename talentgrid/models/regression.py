@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
@@ -25,9 +23,6 @@ from talentgrid import schemas
 from talentgrid.functions.expressions import (literal_table, r1, r2, round_half_even,
                                               unit_hash)
 
-MODEL_ORDER = ["linear", "random_forest", "gradient_boosting"]
-
-
 def split_column(key: str = "profile_id", test_share: float = 0.2, seed: int = 42) -> Column:
     """is_test as a pure function of the key and the seed (stable under
     repartitioning and when other rows are added)."""
@@ -139,15 +134,3 @@ def importance_table(spark, model, names: Sequence[str] = schemas.MODEL_FEATURES
     return df.select("feature", imp.alias("importance"),
                      r2(F.lit(100.0) * imp).alias("percent"),
                      F.row_number().over(w).cast("int").alias("rank"))
-
-
-def pipeline_for(name: str, estimator, features: Sequence[str] = schemas.MODEL_FEATURES
-                 ) -> Pipeline:
-    """A savable pipeline: assemble the named feature columns, then fit."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="vec",
-                                handleInvalid="keep")
-    return Pipeline(stages=[assembler, estimator])
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

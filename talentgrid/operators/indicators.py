@@ -55,29 +55,6 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] = schemas.INDICATOR_ME
     return df.filter(~incomplete(columns))
 
 
-def split_clean_indicators(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantine): typed complete rows, and the rejected rows with
-    their trimmed text and the names of the failing columns.
-
-    Both come from one trimmed projection, so callers that write both should
-    persist or write the trimmed input once.
-    """
-    trimmed = trim_strings(raw)
-    typed = trimmed.select(*trimmed.columns, *[
-        decimal_text_to_double(c).alias(f"_num_{c}") for c in schemas.INDICATOR_MEASURES])
-    num = {c: F.col(f"_num_{c}") for c in schemas.INDICATOR_MEASURES}
-    bad = None
-    for c in schemas.INDICATOR_MEASURES:
-        bad = num[c].isNull() if bad is None else bad | num[c].isNull()
-    kept = typed.filter(~bad).select("State", "District", "Year",
-                                     *[num[c].alias(c) for c in schemas.INDICATOR_MEASURES])
-    quarantine = typed.filter(bad).select(
-        *trimmed.columns,
-        F.array_compact(F.array(*[F.when(num[c].isNull(), F.lit(c))
-                                  for c in schemas.INDICATOR_MEASURES])).alias("failing_columns"))
-    return kept, quarantine
-
-
 # ------------------------------------------------------------- scaling
 
 def fit_minmax(df: DataFrame, columns: Sequence[str] = schemas.INDICATOR_FEATURES) -> DataFrame:

@@ -47,7 +47,6 @@ SCENARIO_SCHEMA = StructType([StructField("policy", StringType()),
                               StructField("divide_factor", DoubleType()),
                               StructField("deficit_factor", DoubleType()),
                               StructField("migration_factor", DoubleType())])
-METRICS = ["digital_access_level", "hidden_talent_rate", "migration_risk", "skill_gap"]
 
 
 def policy_metrics(clean: DataFrame) -> DataFrame:

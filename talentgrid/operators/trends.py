@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentgrid.functions.expressions import band, r1, r2, unit_hash
+from talentgrid.functions.expressions import r1, r2, unit_hash
 from talentgrid.functions.history import velocity_columns
 
 TREND_BANDS = [(0.5, "Emerging")]
@@ -66,15 +66,15 @@ def sample_per_group(df: DataFrame, group: str = "domain", k: int = 100, seed: i
     """Exactly min(k, n) distinct rows per group, chosen by a seeded hash of
     the key (so the sample does not depend on partitioning).
 
-    A bottom-k by hash: a per-group window would sort a hot group in one
-    task, so each task first keeps its own k smallest hashes per group
-    (k rows per group per task cross the shuffle, never the group), and the
-    final pick ranks only those candidates. The sample is whole: every group
+    A bottom-k by hash in two stages. A window over a whole group would sort
+    a hot group in one task, so rows are first shuffled by (group, hash
+    bucket of the key): a large group is spread over 64 reducers, each of
+    which keeps its k smallest hashes. The final per-group ranking then sees
+    at most 64 x k candidates per group. The result is exact (the k smallest
+    of a union are among the k smallest of each part) and whole: every group
     gets its min(k, n) rows.
     """
     scored = df.select(key, group, unit_hash(key, seed).alias("_h"))
-    # Stage 1: per (group, hash bucket) keep the k smallest; buckets split a
-    # hot group into many reducers, each returning at most k candidates.
     buckets = 64
     w1 = Window.partitionBy(group, "_b").orderBy("_h", key)
     stage1 = (scored.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
