@@ -100,13 +100,14 @@ def unit_hash(key: str | Column, seed: int) -> Column:
 
 
 def decimal_text_to_double(c: str | Column) -> Column:
-    """Parse plain decimal text (sign, digits, point, exponent) to DOUBLE.
+    """Parse plain decimal text to DOUBLE: an optional sign, digits, an
+    optional point with fraction digits and an optional exponent.
 
-    Anything else, including NaN, infinity, grouped digits and percent
-    signs, becomes NULL.
+    Anything else, including NaN, infinity, grouped digits, percent signs
+    and a bare point ('.5', '5.'), becomes NULL.
     """
     c = col(c)
-    ok = c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    ok = c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
     return F.when(ok, c.try_cast("double"))
 
 

@@ -2,8 +2,8 @@
 
 Fitted models are memoised per session and input folder, so the reports
 that read the same fits (comparison, importances, test predictions) train
-once. Saved models live under ``<checkpoint dir>/models/<tag>`` unless a
-folder is given.
+once. Saved models live under the checkpoint folder, per input folder and
+tag, unless a folder is given.
 """
 
 from __future__ import annotations
@@ -42,8 +42,10 @@ def _memo(spark: SparkSession, base_dir: str, name: str, build):
     return _MEMO[key]
 
 
-def model_dir(spark: SparkSession, tag: str = SKILL_TAG) -> str:
-    return scratch_path(spark, "models", tag)
+def model_dir(spark: SparkSession, tag: str = SKILL_TAG, base_dir: str | None = None) -> str:
+    """Where the models trained on ``base_dir`` are saved under ``tag``."""
+    from talentgrid.plans.views import folder_tag
+    return scratch_path(spark, "models", folder_tag(base_dir) if base_dir else "shared", tag)
 
 
 # ------------------------------------------------------------ training data
@@ -161,7 +163,7 @@ def train_skill_model(spark: SparkSession, base_dir: str, folder: str | None = N
                       ) -> DataFrame:
     """Fit the three regressors and the anomaly forest, save the chosen
     model and the forest with run metadata, and report the comparison."""
-    folder = folder or model_dir(spark)
+    folder = folder or model_dir(spark, SKILL_TAG, base_dir)
     fits = _fits(spark, base_dir)
     forest = _profile_forest(spark, base_dir)
     store.save_model(fits.models[fits.chosen], fits.chosen, os.path.join(folder, "regressor"))
@@ -198,7 +200,7 @@ def scored_requests(spark: SparkSession, base_dir: str, folder: str | None = Non
     """Requests scored with the saved model (trained and saved first if none
     is saved): ``score`` clamped to 0-100, ``is_anomaly`` from the saved
     forest, and the request columns in ``keep``."""
-    folder = folder or model_dir(spark)
+    folder = folder or model_dir(spark, SKILL_TAG, base_dir)
     loaded = load_skill_model(spark, folder)
     if loaded is None:
         train_skill_model(spark, base_dir, folder)
@@ -329,7 +331,7 @@ def train_domain_classifier(spark: SparkSession, base_dir: str,
                             rounds: int = CLASSIFIER_ROUNDS, folder: str | None = None
                             ) -> DataFrame:
     """Fit the domain classifier, save it, and report held-out quality."""
-    folder = folder or model_dir(spark, "domain")
+    folder = folder or model_dir(spark, "domain", base_dir)
     _, model, _ = _classifier(spark, base_dir, rounds)
     store.save_model(model, "one_vs_rest", os.path.join(folder, "classifier"))
     return classification_report(classifier_test_predictions(spark, base_dir, rounds))
@@ -399,7 +401,7 @@ def train_unemployment_model(spark: SparkSession, base_dir: str, folder: str | N
     """Fit the unemployment regressor and its anomaly forest on cleaned
     indicators, save them with the scaling and metadata, and report the
     ranked importances with the held-out R^2."""
-    folder = folder or model_dir(spark, UNEMPLOYMENT_TAG)
+    folder = folder or model_dir(spark, UNEMPLOYMENT_TAG, base_dir)
     model, forest, stats, metrics = _unemployment_fit(spark, base_dir)
     store.save_model(model, "gradient_boosting", os.path.join(folder, "regressor"))
     store.save_forest(spark, forest, os.path.join(folder, "anomaly"))
@@ -428,7 +430,7 @@ def predict_unemployment(spark: SparkSession, base_dir: str, folder: str | None
     from talentgrid.operators import indicators as ind
     from talentgrid.plans.indicator_jobs import unique_indicator_requests
 
-    folder = folder or model_dir(spark, UNEMPLOYMENT_TAG)
+    folder = folder or model_dir(spark, UNEMPLOYMENT_TAG, base_dir)
     if store.read_json(spark, os.path.join(folder, "metadata")) is None:
         train_unemployment_model(spark, base_dir, folder)
     model = store.load_model("gradient_boosting", os.path.join(folder, "regressor"))
@@ -459,7 +461,7 @@ def assess_profiles(spark: SparkSession, base_dir: str, folder: str | None = Non
     """
     from talentgrid.operators import scoring
 
-    folder = folder or model_dir(spark)
+    folder = folder or model_dir(spark, SKILL_TAG, base_dir)
     scored = scored_requests(spark, base_dir, folder, keep=("signals", "context"))
     meta, model, _ = load_skill_model(spark, folder)
     weights = dict(reg.importances(model))

@@ -625,7 +625,7 @@ _IND_FEATURES = _MEASURES[:6]
 _REQ = ["literacy_rate", "internet_penetration", "workforce_participation", "urban_population",
         "per_capita_income", "skill_training_count"]
 _REQ_DEFAULTS = [70.0, 40.0, 55.0, 35.0, 100000.0, 30000.0]
-_NUM_RE = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_NUM_RE = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
 
 
 def _trim(c: str) -> str:

@@ -64,9 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _ROOTS[app]
 
 
+# Version of the on-disk layout of written tables, models and stream state.
+# A change of layout takes a new folder, so state left by an older layout is
+# never read back as if it were current.
+STORAGE_LAYOUT = "layout-2"
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), *parts)
+    """A path for this package's tables, models and stream state under the
+    shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), "talentgrid", STORAGE_LAYOUT, *parts)
 
 
 _SHIPPED: set[str] = set()

@@ -249,7 +249,7 @@ def test_decimal_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     from talentgrid.functions.expressions import decimal_text_to_double
     got = [r.v for r in df.select(decimal_text_to_double("t").alias("v")).collect()]
-    assert got == [12.5, None, -300.0, 0.5, 5.0, None, None, None, None, None, None, None, 4.0]
+    assert got == [12.5, None, -300.0, None, None, None, None, None, None, None, None, None, 4.0]
 
 
 def test_explain_factors_baseline(spark):
