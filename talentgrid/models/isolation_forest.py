@@ -203,9 +203,10 @@ class IsolationForest:
         psi = min(self.max_samples, n)
         height = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
         pool = self._pool(df, n)
-        trees = spark.range(self.num_trees).select(F.col("id").cast("int").alias("tree_id"))
-        # Bottom-psi rows per tree by a per-tree seeded hash.
-        ranked = (pool.crossJoin(F.broadcast(trees))
+        # Every pool row is offered to every tree (the pool is bounded by the
+        # parameters); each tree keeps the psi rows with its smallest hash.
+        ranked = (pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0),
+                                                                  F.lit(self.num_trees - 1))))
                   .withColumn("_h", F.xxhash64(F.lit(self.seed), F.col("tree_id"),
                                                F.col(self.key_col))))
         w = Window.partitionBy("tree_id").orderBy("_h", self.key_col)

@@ -68,13 +68,27 @@ def scaled(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
 
 
-def apply_minmax(df: DataFrame, stats: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Scale each ``column -> feature`` with the fitted table (one row, so it
-    is broadcast)."""
-    joined = df.crossJoin(F.broadcast(stats))
-    out = joined.withColumns({c: scaled(F.col(c), F.col(f"{f}_min"), F.col(f"{f}_max"))
-                              for c, f in mapping.items()})
-    return out.drop(*stats.columns)
+def minmax_values(stats: DataFrame) -> dict:
+    """The fitted one-row min/max table as a dict of model parameters."""
+    row = stats.first()
+    return row.asDict() if row is not None else {}
+
+
+def apply_minmax(df: DataFrame, stats: DataFrame | dict, mapping: Mapping[str, str]
+                 ) -> DataFrame:
+    """Scale each ``column -> feature`` with the fitted min and max.
+
+    The fitted table is one row of parameters, so it is read once and its
+    values enter the projection as literals (no join with the data).
+    """
+    values = stats if isinstance(stats, dict) else minmax_values(stats)
+
+    def lit(name):
+        v = values.get(name)
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+    return df.withColumns({c: scaled(F.col(c), lit(f"{f}_min"), lit(f"{f}_max"))
+                           for c, f in mapping.items()})
 
 
 def fill_request_defaults(requests: DataFrame,

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import IntegerType
 
-from talentgrid.functions.expressions import in_exact, literal_table, pct, r1
+from talentgrid.functions.expressions import in_exact, pct, r1
 from talentgrid.operators.regional import (LOW_DIGITAL_ACCESS, RISK_WEIGHTS,
                                            hidden_talent_predicate)
 
@@ -43,10 +42,6 @@ POLICY_SCENARIOS = [
     ("Skilling", 1.0, 0.75, 1.0),
     ("Hubs", 1.0, 1.0, 0.6),
 ]
-SCENARIO_SCHEMA = StructType([StructField("policy", StringType()),
-                              StructField("divide_factor", DoubleType()),
-                              StructField("deficit_factor", DoubleType()),
-                              StructField("migration_factor", DoubleType())])
 
 
 def policy_metrics(clean: DataFrame) -> DataFrame:
@@ -102,25 +97,28 @@ def policy_recommendations(metrics: DataFrame) -> DataFrame:
     return out
 
 
-def scenarios_table(spark: SparkSession) -> DataFrame:
-    return literal_table(spark, POLICY_SCENARIOS, SCENARIO_SCHEMA)
-
-
-def policy_scenarios(risk: DataFrame, scenarios: DataFrame) -> DataFrame:
+def policy_scenarios(risk: DataFrame, scenarios: list[tuple] | None = None) -> DataFrame:
     """Every state under every scenario: the risk recomputed from the
     rounded factors after the scenario's multipliers.
 
-    The scenario table is a fixed handful of rows, broadcast to the
-    per-state risk rows.
+    The scenarios are a fixed handful of (policy, divide, deficit, migration)
+    multipliers, attached to every region row as an array and exploded, so
+    no join is needed.
     """
+    scenarios = scenarios or POLICY_SCENARIOS
     w = RISK_WEIGHTS
-    d = F.col("digital_divide") * F.col("divide_factor")
-    s = F.col("skill_deficit") * F.col("deficit_factor")
-    m = F.col("migration") * F.col("migration_factor")
+    options = F.array(*[F.struct(F.lit(p).alias("policy"), F.lit(float(a)).alias("fd"),
+                                 F.lit(float(b)).alias("fs"), F.lit(float(c)).alias("fm"))
+                        for p, a, b, c in scenarios])
+    rows = risk.select("state", "risk_score", "digital_divide", "skill_deficit", "migration",
+                       F.explode(options).alias("sc"))
+    d = F.col("digital_divide") * F.col("sc.fd")
+    s = F.col("skill_deficit") * F.col("sc.fs")
+    m = F.col("migration") * F.col("sc.fm")
     new = (F.lit(w["digital_divide"]) * d + F.lit(w["skill_deficit"]) * s
            + F.lit(w["migration"]) * m)
-    return risk.crossJoin(F.broadcast(scenarios)).select(
-        "state", "policy",
+    return rows.select(
+        "state", F.col("sc.policy").alias("policy"),
         r1("risk_score").alias("original_risk"),
         r1(new).alias("simulated_risk"),
         r1(F.col("risk_score") - new).alias("reduction"),

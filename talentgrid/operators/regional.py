@@ -78,17 +78,42 @@ def risk_ranking(risk: DataFrame) -> DataFrame:
         F.count_if(F.col("level") == "Critical").over(whole).alias("critical_states"))
 
 
-def national_kpis(clean: DataFrame, risk: DataFrame, velocity: DataFrame) -> DataFrame:
-    """One row: stability index, critical zones, hidden-talent rate and
-    skill velocity (12 x mean trend slope)."""
-    stability = risk.agg(
+def _per_state_counts(clean: DataFrame, trend_slope: Column) -> DataFrame:
+    """Per state: the risk score and level plus the exact counts that the
+    national figures add up (rows, rural rows, hidden talent, slopes)."""
+    per_state = clean.groupBy("state").agg(
+        *risk_factors(),
+        count_true(eq_exact("area_type", "Rural")).alias("_rural"),
+        count_true(hidden_talent_predicate()).alias("_hidden"),
+        F.sum(trend_slope).alias("_slope_sum"),
+        F.count(trend_slope).alias("_slope_n"))
+    score = risk_score_expr(F.col("digital_divide"), F.col("skill_deficit"), F.col("migration"))
+    return per_state.withColumn("risk_score", r1(score))
+
+
+def _national_row(per_state: DataFrame) -> DataFrame:
+    """One global aggregate over the per-state rows (a table of regions)."""
+    rows = F.sum("profiles")
+    return per_state.agg(
+        F.coalesce(rows, F.lit(0)).cast("bigint").alias("profiles"),
+        F.count("state").alias("states"),
+        F.coalesce(round_half_even(F.try_divide(F.lit(100.0) * F.sum("_rural"), rows), 0),
+                   F.lit(0.0)).cast("bigint").alias("rural_pct"),
         F.coalesce(r1(F.lit(100.0) - F.avg("risk_score")), F.lit(50.0)).alias("stability_index"),
-        F.count_if(F.col("risk_score") > F.lit(50.0)).alias("critical_zones"))
-    hidden = clean.agg(F.coalesce(r1(pct(hidden_talent_predicate())), F.lit(0.0))
-                       .alias("hidden_talent_rate"))
-    vel = velocity.agg(F.coalesce(r1(F.lit(12.0) * F.avg("trend_slope")), F.lit(0.0))
-                       .alias("skill_velocity"))
-    return stability.crossJoin(hidden).crossJoin(vel)
+        F.count_if(F.col("risk_score") > F.lit(50.0)).alias("critical_zones"),
+        F.coalesce(r1(F.try_divide(F.lit(100.0) * F.sum("_hidden"), rows)), F.lit(0.0))
+        .alias("hidden_talent_rate"),
+        F.coalesce(r1(F.lit(12.0) * F.try_divide(F.sum("_slope_sum"), F.sum("_slope_n"))),
+                   F.lit(0.0)).alias("skill_velocity"),
+        F.coalesce(F.sum("_hidden"), F.lit(0)).cast("bigint").alias("hidden_talent_count"))
+
+
+def national_kpis(clean: DataFrame, trend_slope: Column) -> DataFrame:
+    """One row: stability index, critical zones, hidden-talent rate and skill
+    velocity (12 x mean trend slope), from one per-state aggregate and one
+    aggregate over its rows."""
+    return _national_row(_per_state_counts(clean, trend_slope)).select(
+        "stability_index", "critical_zones", "hidden_talent_rate", "skill_velocity")
 
 
 def regional_analysis(clean: DataFrame) -> DataFrame:
@@ -167,16 +192,15 @@ def innovation_quintiles(analysis: DataFrame) -> DataFrame:
     """Five quantile classes of innovation intensity (NULL counts as 0).
 
     Cuts are linearly interpolated quantiles at 0.2..0.8 of the per-region
-    values (one row per region, a bounded table); class = cuts <= value.
+    values (one row per region, a bounded table), computed once and used as
+    literals; class = number of cuts <= value.
     """
     vals = analysis.select("state", F.coalesce(F.col("innovation_intensity"), F.lit(0.0))
                            .alias("innovation_intensity"))
-    cuts = vals.agg(F.percentile("innovation_intensity", [0.2, 0.4, 0.6, 0.8]).alias("cuts"))
-    return (vals.crossJoin(F.broadcast(cuts))
-            .select("state", "innovation_intensity",
-                    F.size(F.filter("cuts", lambda c: c <= F.col("innovation_intensity")))
-                    .cast("int").alias("class")))
-
+    cuts = vals.agg(F.percentile("innovation_intensity", [0.2, 0.4, 0.6, 0.8])).first()[0]
+    x = F.col("innovation_intensity")
+    classes = sum([(F.lit(c) <= x).cast("int") for c in (cuts or [])], F.lit(0))
+    return vals.select("state", "innovation_intensity", classes.cast("int").alias("class"))
 
 def state_dashboard(risk: DataFrame, analysis: DataFrame, specialization: DataFrame,
                     policy: DataFrame) -> DataFrame:
@@ -193,12 +217,6 @@ def state_dashboard(risk: DataFrame, analysis: DataFrame, specialization: DataFr
                       "specialization", "top_domain", "avg_skill", "skill_gap")
 
 
-def national_overview(summary: DataFrame, kpis: DataFrame, impact: DataFrame) -> DataFrame:
-    """One national row from the three one-row summaries."""
-    return (summary.crossJoin(kpis).crossJoin(impact.drop("total_profiles"))
-            .select("profiles", "states", "rural_pct", "low_volume", "stability_index",
-                    "critical_zones", "hidden_talent_rate", "skill_velocity",
-                    "hidden_talent_count", "economic_impact"))
 
 
 def state_risk_by_month(clean: DataFrame, time_col: str = "submitted_at") -> DataFrame:
@@ -257,21 +275,12 @@ def state_dashboard_single_pass(clean: DataFrame) -> DataFrame:
 
 
 def national_overview_single_pass(clean: DataFrame, trend_slope: Column) -> DataFrame:
-    """The national row from one global aggregate of the clean view plus the
-    per-region risk (for stability and critical zones)."""
-    whole = clean.agg(
-        F.count(F.lit(1)).alias("profiles"),
-        F.count_distinct("state").alias("states"),
-        F.coalesce(round_half_even(pct(eq_exact("area_type", "Rural")), 0), F.lit(0.0))
-        .cast("bigint").alias("rural_pct"),
-        F.coalesce(r1(pct(hidden_talent_predicate())), F.lit(0.0)).alias("hidden_talent_rate"),
-        F.coalesce(r1(F.lit(12.0) * F.avg(trend_slope)), F.lit(0.0)).alias("skill_velocity"),
-        count_true(hidden_talent_predicate()).alias("hidden_talent_count"))
-    risk = state_risk(clean).agg(
-        F.coalesce(r1(F.lit(100.0) - F.avg("risk_score")), F.lit(50.0)).alias("stability_index"),
-        F.count_if(F.col("risk_score") > F.lit(50.0)).alias("critical_zones"))
-    return whole.crossJoin(risk).select(
-        "profiles", "states", "rural_pct", (F.col("profiles") < F.lit(LOW_VOLUME_ROWS))
-        .alias("low_volume"), "stability_index", "critical_zones", "hidden_talent_rate",
-        "skill_velocity", "hidden_talent_count",
+    """The national row: data volume, stability, critical zones, hidden
+    talent and its value, from one per-state aggregate of the clean view and
+    one aggregate over the per-state rows."""
+    return _national_row(_per_state_counts(clean, trend_slope)).select(
+        "profiles", "states", "rural_pct",
+        (F.col("profiles") < F.lit(LOW_VOLUME_ROWS)).alias("low_volume"),
+        "stability_index", "critical_zones", "hidden_talent_rate", "skill_velocity",
+        "hidden_talent_count",
         r1(F.col("hidden_talent_count") * F.lit(HIDDEN_TALENT_VALUE)).alias("economic_impact"))

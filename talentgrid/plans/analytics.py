@@ -115,9 +115,9 @@ def history_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def national_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_view(spark, base_dir)
-    return regional.national_kpis(clean, regional.state_risk(clean),
-                                  trends.history_velocity(clean))
+    from talentgrid.functions.history import velocity_columns
+    return regional.national_kpis(clean_view(spark, base_dir),
+                                  velocity_columns("skill_history")["trend_slope"])
 
 
 def regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def policy_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def policy_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
-    return policy.policy_scenarios(state_risk(spark, base_dir), policy.scenarios_table(spark))
+    return policy.policy_scenarios(state_risk(spark, base_dir))
 
 
 def state_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:

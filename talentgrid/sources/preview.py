@@ -35,8 +35,9 @@ def dataset_preview(df: DataFrame, required: list[str] | None = None,
                     preview_rows: int = 3) -> DataFrame:
     """Columns, row count, up to ``preview_rows`` rows as JSON and readiness.
 
-    The count is a partial aggregate (one number per task); the sample is a
-    limit, bounded by ``preview_rows`` in every task and in total.
+    The count is a partial aggregate (one number per task, one number to the
+    driver); the sample is a limit, bounded by ``preview_rows`` in every
+    task and in total.
     """
     required = required or schemas.REQUIRED_PROFILE_COLUMNS
     absent = missing_columns(df.schema, required)
@@ -45,13 +46,13 @@ def dataset_preview(df: DataFrame, required: list[str] | None = None,
     # ``preview_rows`` rows however large the table is.
     sample = (df.limit(preview_rows).select(as_json.alias("j"))
               .agg(F.collect_list("j").alias("preview")))
-    counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+    row_count = df.count()
     names = F.array(*[F.lit(c) for c in df.columns])
     missing = (F.array(*[F.lit(c) for c in absent]) if absent
                else F.array().cast(ArrayType(StringType())))
-    return (counted.crossJoin(sample)
+    return (sample
             .select(names.alias("columns"),
-                    F.col("row_count").cast(LongType()).alias("row_count"),
+                    F.lit(row_count).cast(LongType()).alias("row_count"),
                     missing.alias("missing_columns"),
                     F.lit(not absent).alias("ready_to_train"),
                     F.col("preview")))

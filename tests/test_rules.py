@@ -57,8 +57,7 @@ def test_state_risk_thresholds(five):
 
 
 def test_national_kpis(spark, five):
-    vel = five.select("profile_id", F.lit(None).cast("double").alias("trend_slope"))
-    row = regional.national_kpis(five, regional.state_risk(five), vel).first()
+    row = regional.national_kpis(five, F.lit(None).cast("double")).first()
     assert (row.stability_index, row.critical_zones, row.skill_velocity) == (72.5, 1, 0.0)
 
 
@@ -84,8 +83,7 @@ def test_empty_summary(spark, five):
     empty = five.filter(F.lit(False))
     s = regional.dataset_summary(empty).first()
     assert (s.profiles, s.states, s.rural_pct, s.low_volume) == (0, 0, 0, True)
-    vel = empty.select("profile_id", F.lit(None).cast("double").alias("trend_slope"))
-    k = regional.national_kpis(empty, regional.state_risk(empty), vel).first()
+    k = regional.national_kpis(empty, F.lit(None).cast("double")).first()
     assert (k.stability_index, k.critical_zones, k.hidden_talent_rate) == (50.0, 0, 0.0)
 
 
@@ -100,7 +98,7 @@ def test_policy(five, spark):
     a_reason = [r.reason for r in recs if r.state == "A"][0]
     assert a_reason == "Low digital access detected (75.0% limited connectivity)"
     sims = {(r.state, r.policy): r for r in
-            policy.policy_scenarios(regional.state_risk(five), policy.scenarios_table(spark))
+            policy.policy_scenarios(regional.state_risk(five))
             .collect()}
     assert sims[("A", "Broadband")].simulated_risk == 45.5
     assert sims[("A", "Skilling")].simulated_risk == 50.0
