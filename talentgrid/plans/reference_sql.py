@@ -789,3 +789,32 @@ monthly AS (
 SELECT *, {_r("risk_score - lag(risk_score) OVER (PARTITION BY state ORDER BY month)")}
   AS risk_change
 FROM monthly"""
+
+FEATURE_MATRIX_SQL = f"""WITH {CLEAN_PROFILES_CTE},
+derived AS (SELECT profile_id, skill_score, {", ".join(f"{c}::DOUBLE AS {c}" for c in _BASE)},
+  {_BEHAVIORAL}, {_SOCIO_DERIVED} FROM clean)
+SELECT profile_id, [{", ".join(f"coalesce({c}, 0.0::DOUBLE)" for c in _BASE + [
+    "behavioral_avg", "output_to_learning_ratio", "consistency_score", "digital_economic_index",
+    "digital_index", "economic_activity_index", "opportunity_gap"])}] AS features,
+  coalesce(skill_score, 50.0::DOUBLE) AS label
+FROM derived"""
+
+STREAM_REQUEST_SCORING_SQL = """WITH req AS (
+  SELECT * FROM assessment_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+s AS (
+  SELECT request_id, context, signals, (""" + " + ".join(
+    f"coalesce(signals.{c}, 50.0::DOUBLE)" for c in _BASE) + """) / 10.0::DOUBLE AS score
+  FROM req
+)
+SELECT request_id, score,
+  coalesce(score > 70 AND (coalesce(context.area_type = 'Rural', false)
+    OR coalesce(context.digital_access = 'Limited', false)), false) AS is_hidden_talent,
+  CASE WHEN score > 75 AND context.opportunity_level = 'Low' THEN 'High'
+       WHEN score > 65 AND context.opportunity_level = 'Moderate' THEN 'Medium'
+       ELSE 'Low' END AS migration_risk,
+  """ + _LEVEL.format(s="score") + """ AS level,
+  """ + _CAPACITY.format(s="score") + """ AS work_capacity,
+  """ + _r("85.0::DOUBLE + 0.1::DOUBLE * coalesce(signals.experience_consistency, 0.0::DOUBLE)") + """
+    AS confidence
+FROM s"""

@@ -41,6 +41,7 @@ CASES = {
     "market_gap": reference_sql.MARKET_GAP_SQL,
     "market_with_trends": reference_sql.MARKET_WITH_TRENDS_SQL,
     "region_period_risk": reference_sql.REGION_PERIOD_RISK_SQL,
+    "feature_matrix": reference_sql.FEATURE_MATRIX_SQL,
 }
 
 

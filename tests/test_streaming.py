@@ -83,3 +83,10 @@ def test_request_stream_drops_repeats_and_resumes(spark, odd_dir, monkeypatch):
     got = sorted(tuple(r) for r in out.collect())
     exp = sorted(tuple(r) for r in want.select(out.columns).collect())
     assert got == exp
+
+
+def test_request_stream_matches_reference_sql(spark, sf_mid):
+    from talentgrid.plans import reference_sql
+    from tests.oracle import assert_same_rows
+    assert_same_rows(jobs.stream_request_scoring(spark, sf_mid), sf_mid,
+                     reference_sql.STREAM_REQUEST_SCORING_SQL)
