@@ -1,4 +1,4 @@
-"""Model jobs: split, fit, compare, explain, save, load and score.
+"""Skill-score model jobs: split, fit, compare, explain, save, load, score.
 
 Fitted models are memoised per session and input folder, so the reports
 that read the same fits (comparison, importances, test predictions) train
@@ -22,9 +22,10 @@ from talentgrid.models import regression as reg
 from talentgrid.models import store
 from talentgrid.models.isolation_forest import IsolationForest, flag
 from talentgrid.operators import features as feat
+from talentgrid.operators import scoring
 from talentgrid.operators.cleaning import is_healed
 from talentgrid.operators.versions import once_per_key
-from talentgrid.plans.views import clean_view, latest_profiles
+from talentgrid.plans.views import clean_view, folder_tag, latest_profiles
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_table
 
@@ -35,7 +36,7 @@ PROFILE_CONTAMINATION = 0.03
 _MEMO: dict[tuple, object] = {}
 
 
-def _memo(spark: SparkSession, base_dir: str, name: str, build):
+def memo(spark: SparkSession, base_dir: str, name: str, build):
     key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
     if key not in _MEMO:
         _MEMO[key] = build()
@@ -44,7 +45,6 @@ def _memo(spark: SparkSession, base_dir: str, name: str, build):
 
 def model_dir(spark: SparkSession, tag: str = SKILL_TAG, base_dir: str | None = None) -> str:
     """Where the models trained on ``base_dir`` are saved under ``tag``."""
-    from talentgrid.plans.views import folder_tag
     return scratch_path(spark, "models", folder_tag(base_dir) if base_dir else "shared", tag)
 
 
@@ -60,8 +60,8 @@ def training_frame(clean: DataFrame) -> DataFrame:
 
 
 def _training(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _memo(spark, base_dir, "training",
-                 lambda: _sized_for_trees(training_frame(clean_view(spark, base_dir))).persist())
+    return memo(spark, base_dir, "training",
+                 lambda: sized_for_trees(training_frame(clean_view(spark, base_dir))).persist())
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def _fits(spark: SparkSession, base_dir: str) -> reg.SkillModels:
         return reg.fit_all(data.filter(~F.col("is_test")), data.filter(F.col("is_test")),
                            rounds=SKILL_ROUNDS, trees=SKILL_TREES, depth=SKILL_DEPTH,
                            rate=SKILL_RATE)
-    return _memo(spark, base_dir, "fits", build)
+    return memo(spark, base_dir, "fits", build)
 
 
 def _test_predictions(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -122,7 +122,7 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _profile_forest_scored(spark: SparkSession, base_dir: str):
     data = _training(spark, base_dir)
-    return _memo(spark, base_dir, "forest",
+    return memo(spark, base_dir, "forest",
                  lambda: IsolationForest(contamination=PROFILE_CONTAMINATION)
                  .fit_and_score(data))
 
@@ -220,17 +220,15 @@ def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
                    out: str | None = None) -> DataFrame:
     """Score requests in bulk with the saved skill model, write the scored
     table and return it read back."""
-    from talentgrid.plans.views import folder_tag
     out = out or scratch_path(spark, "tables", "scored_requests", folder_tag(base_dir))
     scored_requests(spark, base_dir, folder).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
-# ------------------------------------------------------- domain classifier
 
 ROWS_PER_TREE_PARTITION = 1_000_000
 
 
-def _sized_for_trees(df: DataFrame) -> DataFrame:
+def sized_for_trees(df: DataFrame) -> DataFrame:
     """Repartition training rows to about one partition per million rows.
 
     Tree learners run several small jobs per round; on small inputs the
@@ -241,210 +239,6 @@ def _sized_for_trees(df: DataFrame) -> DataFrame:
     parts = max(1, -(-n // ROWS_PER_TREE_PARTITION))
     return df.repartition(parts) if parts < df.rdd.getNumPartitions() else df
 
-CLASSIFIER_FEATURES = schemas.BASE_FEATURES + ["github_repos", "hackathons"]
-CLASSIFIER_ROUNDS, CLASSIFIER_RATE, CLASSIFIER_DEPTH = 150, 0.1, 4
-# Rounds of the routine held-out report. One-vs-rest boosting runs one
-# boosted model per class, each round a few Spark jobs, so the full 150
-# rounds take many minutes even on small data; the report uses fewer.
-REPORT_ROUNDS = 10
-
-
-def _classifier(spark: SparkSession, base_dir: str, rounds: int):
-    def build():
-        from pyspark.ml.classification import GBTClassifier, OneVsRest
-        from pyspark.ml.feature import StringIndexer
-
-        clean = clean_view(spark, base_dir)
-        data = clean.select(
-            "profile_id", "domain",
-            feat.feature_array(CLASSIFIER_FEATURES).alias("features"),
-            reg.split_column("profile_id").alias("is_test"))
-        data = data.withColumn("vec", array_to_vector("features"))
-        data = _sized_for_trees(data).persist()
-        indexer = StringIndexer(inputCol="domain", outputCol="label",
-                                stringOrderType="alphabetAsc", handleInvalid="keep").fit(data)
-        indexed = indexer.transform(data)
-        ovr = OneVsRest(classifier=GBTClassifier(featuresCol="vec", labelCol="label",
-                                                 maxIter=rounds, stepSize=CLASSIFIER_RATE,
-                                                 maxDepth=CLASSIFIER_DEPTH, seed=42),
-                        featuresCol="vec", labelCol="label", parallelism=8)
-        model = ovr.fit(indexed.filter(~F.col("is_test")))
-        return indexer, model, indexed
-    return _memo(spark, base_dir, f"classifier-{rounds}", build)
-
-
-def classifier_test_predictions(spark: SparkSession, base_dir: str,
-                                rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
-    """True and predicted domain of every held-out profile."""
-    indexer, model, indexed = _classifier(spark, base_dir, rounds)
-    labels = indexer.labels
-    pred = model.transform(indexed.filter(F.col("is_test")))
-    names = F.array(*[F.lit(x) for x in labels])
-    return pred.select("profile_id", F.col("domain").alias("true_class"),
-                       F.element_at(names, F.col("prediction").cast("int") + 1)
-                       .alias("predicted_class"))
-
-
-def classification_report(pairs: DataFrame, true_col: str = "true_class",
-                          pred_col: str = "predicted_class") -> DataFrame:
-    """Per-class precision, recall, F1 and support, then accuracy, macro and
-    weighted averages. Built from the (true, predicted) confusion counts, a
-    table of classes squared at most."""
-    conf = pairs.groupBy(true_col, pred_col).agg(F.count(F.lit(1)).alias("n"))
-    tp = conf.filter(F.col(true_col) == F.col(pred_col)).select(
-        F.col(true_col).alias("class"), F.col("n").alias("tp"))
-    support = conf.groupBy(F.col(true_col).alias("class")).agg(F.sum("n").alias("support"))
-    predicted = conf.groupBy(F.col(pred_col).alias("class")).agg(F.sum("n").alias("predicted"))
-    classes = support.select("class").union(predicted.select("class")).distinct()
-    per = (classes.join(tp, "class", "left").join(support, "class", "left")
-           .join(predicted, "class", "left").fillna(0, ["tp", "support", "predicted"]))
-    p = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted")), F.lit(0.0))
-    r = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support")), F.lit(0.0))
-    per = per.select("class", p.alias("precision"), r.alias("recall"), "support", "tp")
-    per = per.withColumn("f1", F.coalesce(F.try_divide(
-        F.lit(2.0) * F.col("precision") * F.col("recall"),
-        F.col("precision") + F.col("recall")), F.lit(0.0)))
-    totals = per.agg(F.sum("tp").alias("right"), F.sum("support").alias("rows"),
-                     F.avg("precision").alias("mp"), F.avg("recall").alias("mr"),
-                     F.avg("f1").alias("mf"),
-                     F.sum(F.col("precision") * F.col("support")).alias("wp"),
-                     F.sum(F.col("recall") * F.col("support")).alias("wr"),
-                     F.sum(F.col("f1") * F.col("support")).alias("wf"))
-    acc = F.try_divide(F.col("right").cast("double"), F.col("rows"))
-    summary = totals.select(F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("class"), acc.alias("precision"),
-                 acc.alias("recall"), acc.alias("f1"), F.col("rows").alias("support")),
-        F.struct(F.lit("macro avg").alias("class"), F.col("mp").alias("precision"),
-                 F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-                 F.col("rows").alias("support")),
-        F.struct(F.lit("weighted avg").alias("class"),
-                 F.try_divide(F.col("wp"), F.col("rows")).alias("precision"),
-                 F.try_divide(F.col("wr"), F.col("rows")).alias("recall"),
-                 F.try_divide(F.col("wf"), F.col("rows")).alias("f1"),
-                 F.col("rows").alias("support")))).alias("s")).select("s.*")
-    return per.select("class", "precision", "recall", "f1",
-                      F.col("support").cast("long").alias("support")) \
-        .unionByName(summary.withColumn("support", F.col("support").cast("long")))
-
-
-def train_domain_classifier(spark: SparkSession, base_dir: str,
-                            rounds: int = CLASSIFIER_ROUNDS, folder: str | None = None
-                            ) -> DataFrame:
-    """Fit the domain classifier, save it, and report held-out quality."""
-    folder = folder or model_dir(spark, "domain", base_dir)
-    _, model, _ = _classifier(spark, base_dir, rounds)
-    store.save_model(model, "one_vs_rest", os.path.join(folder, "classifier"))
-    return classification_report(classifier_test_predictions(spark, base_dir, rounds))
-
-
-def domain_classification_report(spark: SparkSession, base_dir: str,
-                                 rounds: int = REPORT_ROUNDS) -> DataFrame:
-    """The classification report of the domain classifier's test rows."""
-    return classification_report(classifier_test_predictions(spark, base_dir, rounds))
-
-
-def train_domain_classifier_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train and save the domain classifier with the report's round count and
-    return its held-out quality."""
-    return train_domain_classifier(spark, base_dir, rounds=REPORT_ROUNDS)
-
-
-# ------------------------------------------------------ unemployment model
-
-UNEMPLOYMENT_TAG = "unemployment"
-UNEMPLOYMENT_ROUNDS, UNEMPLOYMENT_RATE, UNEMPLOYMENT_DEPTH = 150, 0.08, 3
-INDICATOR_CONTAMINATION = 0.05
-
-
-def _indicator_training(spark: SparkSession, base_dir: str):
-    """Kept indicator rows with features scaled 0-1, a content key and the
-    seeded split; plus the fitted min/max table."""
-    from talentgrid.operators import indicators as ind
-    from talentgrid.plans.indicator_jobs import kept_indicators
-
-    def build():
-        kept = kept_indicators(spark, base_dir)
-        stats = ind.fit_minmax(kept).persist()
-        scaled = ind.apply_minmax(kept, stats, {c: c for c in schemas.INDICATOR_FEATURES})
-        key = F.xxhash64(*[F.col(c) for c in ["State", "District", "Year",
-                                              *schemas.INDICATOR_MEASURES]])
-        data = (scaled.withColumn("row_key", key)
-                .withColumn("is_test", reg.split_column("row_key"))
-                .withColumn("features", F.array(*[F.col(c) for c in
-                                                  schemas.INDICATOR_FEATURES]))
-                .withColumn("vec", array_to_vector("features"))
-                .withColumnRenamed(schemas.INDICATOR_TARGET, "label"))
-        return _sized_for_trees(data).persist(), stats
-    return _memo(spark, base_dir, "indicator-training", build)
-
-
-def _unemployment_fit(spark: SparkSession, base_dir: str):
-    def build():
-        from concurrent.futures import ThreadPoolExecutor
-
-        data, stats = _indicator_training(spark, base_dir)
-        booster = reg.boosting_estimator(rounds=UNEMPLOYMENT_ROUNDS, rate=UNEMPLOYMENT_RATE,
-                                         max_depth=UNEMPLOYMENT_DEPTH)
-        detector = IsolationForest(contamination=INDICATOR_CONTAMINATION, key_col="row_key")
-        # Independent fits, submitted together so they share the cluster.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            model_f = pool.submit(booster.fit, data.filter(~F.col("is_test")))
-            forest_f = pool.submit(detector.fit, data)
-            model, forest = model_f.result(), forest_f.result()
-        metrics = reg.regression_metrics(model.transform(data.filter(F.col("is_test")))).first()
-        return model, forest, stats, metrics
-    return _memo(spark, base_dir, "unemployment", build)
-
-
-def train_unemployment_model(spark: SparkSession, base_dir: str, folder: str | None = None
-                             ) -> DataFrame:
-    """Fit the unemployment regressor and its anomaly forest on cleaned
-    indicators, save them with the scaling and metadata, and report the
-    ranked importances with the held-out R^2."""
-    folder = folder or model_dir(spark, UNEMPLOYMENT_TAG, base_dir)
-    model, forest, stats, metrics = _unemployment_fit(spark, base_dir)
-    store.save_model(model, "gradient_boosting", os.path.join(folder, "regressor"))
-    store.save_forest(spark, forest, os.path.join(folder, "anomaly"))
-    stats.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "scaling"))
-    store.write_json(spark, os.path.join(folder, "metadata"), {
-        "kind": "gradient_boosting", "features": list(schemas.INDICATOR_FEATURES),
-        "r2": metrics["r2"], "samples_tested": metrics["samples_tested"],
-        "trained_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-    rows = [(n, float(v)) for n, v in reg.importances(model, schemas.INDICATOR_FEATURES)]
-    from pyspark.sql import Window
-    df = literal_table(spark, rows, StructType([StructField("feature", StringType()),
-                                                StructField("raw", DoubleType())]))
-    imp = F.rint(F.col("raw") * F.lit(10000.0)) / F.lit(10000.0) + F.lit(0.0)
-    w = Window.orderBy(F.desc(imp), F.asc("feature"))
-    return df.select("feature", imp.alias("importance"),
-                     F.row_number().over(w).cast("int").alias("rank"),
-                     F.lit(metrics["r2"]).cast("double").alias("r2"),
-                     F.lit(metrics["samples_tested"]).cast("long").alias("samples_tested"))
-
-
-def predict_unemployment(spark: SparkSession, base_dir: str, folder: str | None = None
-                         ) -> DataFrame:
-    """Predict unemployment for requests with the saved model (training one
-    first if none is saved); defaults filled, scaled with the saved min and
-    max, anomalies flagged."""
-    from talentgrid.operators import indicators as ind
-    from talentgrid.plans.indicator_jobs import unique_indicator_requests
-
-    folder = folder or model_dir(spark, UNEMPLOYMENT_TAG, base_dir)
-    if store.read_json(spark, os.path.join(folder, "metadata")) is None:
-        train_unemployment_model(spark, base_dir, folder)
-    model = store.load_model("gradient_boosting", os.path.join(folder, "regressor"))
-    forest = store.load_forest(spark, os.path.join(folder, "anomaly"))
-    stats = spark.read.parquet(os.path.join(folder, "scaling"))
-    req = ind.fill_request_defaults(unique_indicator_requests(spark, base_dir))
-    req = ind.apply_minmax(req, stats, ind.REQUEST_TO_FEATURE)
-    req = req.withColumn("features", F.array(*[F.col(c) for c in schemas.REQUEST_INDICATORS])) \
-        .withColumn("vec", array_to_vector("features"))
-    scored = flag(forest, spark, model.transform(req))
-    pred = F.greatest(F.lit(0.0), F.rint(F.col("prediction") * F.lit(100.0)) / F.lit(100.0))
-    return scored.select("request_id", (pred + F.lit(0.0)).alias("predicted_unemployment"),
-                         "is_anomaly")
-
 
 # ------------------------------------------------------ combined assessment
 
@@ -459,8 +253,6 @@ def assess_profiles(spark: SparkSession, base_dir: str, folder: str | None = Non
     projection over the scored requests; the only shuffle is the request
     de-duplication.
     """
-    from talentgrid.operators import scoring
-
     folder = folder or model_dir(spark, SKILL_TAG, base_dir)
     scored = scored_requests(spark, base_dir, folder, keep=("signals", "context"))
     meta, model, _ = load_skill_model(spark, folder)

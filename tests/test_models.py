@@ -15,7 +15,7 @@ from talentgrid.models import regression as reg
 from talentgrid.models import store
 from talentgrid.models.isolation_forest import IsolationForest, flag
 from talentgrid.operators import cleaning, trends
-from talentgrid.plans.model_jobs import classification_report
+from talentgrid.models.classification import classification_report
 
 N_FEATURES = len(schemas.MODEL_FEATURES)
 
