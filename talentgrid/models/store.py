@@ -34,8 +34,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
-    (spark.createDataFrame([(json.dumps(payload, default=str),)], "value string")
-     .coalesce(1).write.mode("overwrite").text(path))
+    """Write one JSON document as a one-line text table (built in the JVM,
+    so no Python worker is started for it)."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from talentgrid.functions.expressions import literal_table
+    table = literal_table(spark, [(json.dumps(payload, default=str),)],
+                          StructType([StructField("value", StringType())]))
+    table.coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

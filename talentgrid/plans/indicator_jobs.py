@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import schemas
 from talentgrid.operators import indicators as ind
+from talentgrid.models.store import write_json
 from talentgrid.operators.versions import once_per_key
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_table
@@ -40,7 +40,6 @@ def drop_incomplete_observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 def _report_dropped(spark: SparkSession, base_dir: str, name: str) -> dict:
     """Count read and dropped indicator rows (one small aggregate) and write
     the counts as a JSON report next to the job's other outputs."""
-    from talentgrid.models.store import write_json
     typed = coerce_numeric(spark, base_dir)
     row = typed.agg(F.count(F.lit(1)).alias("rows"),
                     F.count_if(ind.incomplete()).alias("dropped")).first()
@@ -80,9 +79,7 @@ def write_clean_indicators(raw: DataFrame, out_dir: str) -> dict:
     m = obs.get
     report = {"rows": m["rows"], "quarantined": m["quarantined"],
               "kept": m["rows"] - m["quarantined"]}
-    spark = raw.sparkSession
-    (spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1)
-     .write.mode("overwrite").text(os.path.join(out_dir, "report")))
+    write_json(raw.sparkSession, os.path.join(out_dir, "report"), report)
     return report
 
 
