@@ -180,3 +180,26 @@ def test_training_refuses_a_healed_target(spark, sf_small):
     healed = cleaning.heal_columns(clean, required=["skill_score"])
     with pytest.raises(ValueError, match="healed"):
         training_frame(healed)
+
+
+def test_assessment_record_agrees_with_the_rules(spark, sf_small):
+    from talentgrid.operators import scoring
+    from talentgrid.plans.model_jobs import assess_profiles
+    from talentgrid.plans.model_jobs import score_profiles
+    rows = sorted(assess_profiles(spark, sf_small).collect(), key=lambda r: r.request_id)
+    assert rows and len({r.request_id for r in rows}) == len(rows)
+    # Bands use the unrounded score; the record shows it rounded to 1 decimal.
+    scores = score_profiles(spark, sf_small).select("request_id", "score")
+    bands = (scores.select("request_id", scoring.level_band(F.col("score")).alias("level"),
+                           scoring.work_capacity_band(F.col("score")).alias("cap"))
+             .orderBy("request_id").collect())
+    assert [b.request_id for b in bands] == [r.request_id for r in rows]
+    for r, b in zip(rows, bands):
+        assert 0.0 <= r.core.score <= 100.0
+        assert (r.core.level, r.workforce_assessment.work_capacity) == (b.level, b.cap)
+        if r.intelligence.is_anomaly:
+            assert r.core.confidence == 10.0
+        assert r.recommendations, "every request gets at least one action"
+        assert len(r.opportunities.training) in (1, 3)
+        sides = [f.side for f in r.explanations.factors]
+        assert sides.count("positive") >= 1 and sides.count("negative") <= 2
