@@ -287,3 +287,19 @@ def test_exact_median_refines_wide_brackets(spark):
     got = _median_from_bracket(df, ["x"], accuracy=50, max_exact=100)["x"]
     xs = sorted(v for v in values if v is not None)
     assert got == xs[len(xs) // 2]
+
+
+def test_explanation_and_confidence_variants(spark):
+    vals = {"creation_output": 82.37, "learning_behavior": 91.0, "economic_activity": 95.0,
+            "digital_presence": 1.0, "offline_capability": 7.0, "collaboration_community": 9.0}
+    df = profile_rows(spark, [vals])
+    rows = scoring.explain_factors(df, per_side=3, digits=2).collect()
+    pos = sorted((r.rank, r.feature, r.impact, r.label) for r in rows if r.side == "positive")
+    assert [p[1] for p in pos] == ["economic_activity", "learning_behavior", "creation_output"]
+    assert pos[2][2] == 3.24 and pos[2][3] == "Creation Output (+3.24)"
+    assert len([r for r in rows if r.side == "negative"]) == 3
+    conf = scoring.prediction_confidence(F.lit(None).cast("double"), F.col("a"),
+                                         model_score=F.col("m"))
+    got = spark.createDataFrame([(True, 72.0), (False, 72.0), (True, 40.0)], "a boolean, m double") \
+        .select(conf["confidence"].alias("c")).collect()
+    assert [r.c for r in got] == [52.0, 72.0, 30.0]
