@@ -227,7 +227,10 @@ def clean_profiles(raw: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DO
         clean = clean.select(*columns)
     if write_to is None:
         return clean
-    clean.write.mode("overwrite").parquet(write_to)
+    # Rows sorted by region inside every file: Parquet row-group statistics
+    # then let a region filter skip most of a file, without one folder per
+    # region (and its many small files).
+    clean.sortWithinPartitions("state").write.mode("overwrite").parquet(write_to)
     current.unpersist()
     return raw.sparkSession.read.parquet(write_to)
 

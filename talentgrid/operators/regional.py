@@ -9,6 +9,8 @@ them are broadcast by AQE without any size risk.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,9 +49,13 @@ def risk_score_expr(divide: Column, deficit: Column, migration: Column) -> Colum
             + F.lit(w["migration"]) * migration)
 
 
-def state_risk(clean: DataFrame) -> DataFrame:
+def state_risk(clean: DataFrame, states: Sequence[str] | None = None) -> DataFrame:
     """Per state: the three risk factors, the weighted risk score and its
-    level (banded on the unrounded score); outputs rounded to 1 decimal."""
+    level (banded on the unrounded score); outputs rounded to 1 decimal.
+    With ``states``, only those regions are computed (the filter reaches the
+    scan of a written clean table)."""
+    if states is not None:
+        clean = clean.filter(F.col("state").isin(list(states)))
     agg = clean.groupBy("state").agg(*risk_factors())
     score = risk_score_expr(F.col("digital_divide"), F.col("skill_deficit"), F.col("migration"))
     return agg.select(

@@ -102,8 +102,9 @@ def hidden_talent_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- regional
 
-def state_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return regional.state_risk(clean_view(spark, base_dir))
+def state_risk(spark: SparkSession, base_dir: str, states=None) -> DataFrame:
+    """Workforce risk per region, optionally only for the given regions."""
+    return regional.state_risk(clean_view(spark, base_dir), states)
 
 
 def risk_ranking(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,3 +48,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_region_filter_reaches_the_scan(spark, sf_mid):
+    df = analytics.state_risk(spark, sf_mid, states=["Vindhara", "Kesaria"])
+    plan = plan_text(df)
+    assert "PushedFilters: [In(state" in plan or "PushedFilters: [IsNotNull(state), In(state" \
+        in plan
+    full = {r.state: r for r in analytics.state_risk(spark, sf_mid).collect()}
+    part = {r.state: r for r in df.collect()}
+    assert set(part) == {"Vindhara", "Kesaria"}
+    assert all(part[s] == full[s] for s in part)
