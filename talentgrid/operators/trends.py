@@ -61,21 +61,27 @@ def skill_forecast(clean: DataFrame) -> DataFrame:
                              r2(F.lit(MONTHS_PER_YEAR) * v).alias("velocity"))
 
 
+ROWS_PER_SAMPLE_BUCKET = 2_000_000
+MIN_SAMPLE_BUCKETS = 64
+
+
 def sample_per_group(df: DataFrame, group: str = "domain", k: int = 100, seed: int = 42,
-                     key: str = "profile_id") -> DataFrame:
+                     key: str = "profile_id", buckets: int | None = None) -> DataFrame:
     """Exactly min(k, n) distinct rows per group, chosen by a seeded hash of
     the key (so the sample does not depend on partitioning).
 
     A bottom-k by hash in two stages. A window over a whole group would sort
     a hot group in one task, so rows are first shuffled by (group, hash
-    bucket of the key): a large group is spread over 64 reducers, each of
-    which keeps its k smallest hashes. The final per-group ranking then sees
-    at most 64 x k candidates per group. The result is exact (the k smallest
-    of a union are among the k smallest of each part) and whole: every group
-    gets its min(k, n) rows.
+    bucket of the key), with about one bucket per two million rows of the
+    table (at least 64): even a group holding most rows is spread so that no
+    reducer sorts more than a few million, and each keeps its k smallest
+    hashes. The final per-group ranking sees at most buckets x k candidates
+    per group. The result is exact (the k smallest of a union are among the
+    k smallest of each part) and whole: every group gets its min(k, n) rows.
     """
     scored = df.select(key, group, unit_hash(key, seed).alias("_h"))
-    buckets = 64
+    if buckets is None:
+        buckets = max(MIN_SAMPLE_BUCKETS, -(-df.count() // ROWS_PER_SAMPLE_BUCKET))
     w1 = Window.partitionBy(group, "_b").orderBy("_h", key)
     stage1 = (scored.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
               .withColumn("_r", F.row_number().over(w1))

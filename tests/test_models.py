@@ -149,6 +149,8 @@ def test_sample_per_group_is_whole_and_stable(spark):
     s1 = trends.sample_per_group(df, k=100, seed=5)
     s2 = trends.sample_per_group(df.repartition(17), k=100, seed=5)
     assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0
+    s3 = trends.sample_per_group(df, k=100, seed=5, buckets=3)
+    assert s1.exceptAll(s3).count() == 0 and s3.exceptAll(s1).count() == 0
     sizes = {r["domain"]: r["count"] for r in s1.groupBy("domain").count().collect()}
     full = {r["domain"]: r["count"] for r in df.groupBy("domain").count().collect()}
     assert sizes == {d: min(100, n) for d, n in full.items()}
