@@ -81,20 +81,21 @@ def _reason(template: str):
 def policy_recommendations(metrics: DataFrame) -> DataFrame:
     """Zero to four actions per state: one row per (state, rule that holds).
 
-    The rule table is a handful of rows; each rule is a filter over the
-    per-state metrics, and the union stays per-state sized.
+    Every rule becomes a struct that is present only when its test holds;
+    the array of them is compacted and exploded, so the per-state metrics
+    are read once whatever the number of rules.
     """
-    out = None
+    actions = []
     for rule in POLICY_RULES:
-        rows = metrics.filter(F.expr(rule["when"])).select(
-            "state",
+        actions.append(F.when(F.expr(rule["when"]), F.struct(
             F.lit(rule["action"]).alias("recommended_action"),
             _reason(rule["reason"]).alias("reason"),
             F.lit(rule["impact"]).alias("impact_estimate"),
             F.lit(rule["confidence"]).cast("double").alias("confidence"),
-            F.lit(rule["priority"]).cast(IntegerType()).alias("priority_score"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+            F.lit(rule["priority"]).cast(IntegerType()).alias("priority_score"))))
+    rows = metrics.select("state", F.explode(F.array_compact(F.array(*actions))).alias("r"))
+    return rows.select("state", "r.recommended_action", "r.reason", "r.impact_estimate",
+                       "r.confidence", "r.priority_score")
 
 
 def policy_scenarios(risk: DataFrame, scenarios: list[tuple] | None = None) -> DataFrame:
