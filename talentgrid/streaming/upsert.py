@@ -15,7 +15,8 @@ micro-batch only rewrites the buckets its keys fall in:
 
 A batch that is replayed after a failure finds its complete staging folder
 (marked by Spark's ``_SUCCESS``) and only repeats step 3, so no stored row
-is lost even if the failure hit the middle of the overwrite. Merging is
+is lost even if the failure hit the middle of the overwrite. A small commit
+marker written after step 3 lets a batch that was fully applied be skipped. Merging is
 idempotent (greatest version wins), so re-applying a batch changes nothing
 and an older version never replaces a newer one.
 """
@@ -73,6 +74,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructTyp
     spark = batch.sparkSession
     data = os.path.join(target, "data")
     staging = os.path.join(target, "_staging", f"batch={batch_id}")
+    committed = os.path.join(target, "_committed", f"batch={batch_id}")
+    if exists(spark, committed):
+        return          # this batch was fully applied before
 
     def write(df: DataFrame, path: str, dynamic: bool, n: int) -> None:
         writer = df.repartition(n, "bucket").write.mode("overwrite")
@@ -83,6 +87,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructTyp
     if exists(spark, os.path.join(staging, "_SUCCESS")):
         n = _bucket_count(spark, target, 0, buckets)
         write(spark.read.parquet(staging), data, dynamic=True, n=n)
+        write_json(spark, committed, {"batch": batch_id})
         return
     cached = latest_per_key(batch.select(*schema.fieldNames()), key, order).persist()
     try:
@@ -95,6 +100,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructTyp
             # Nothing stored yet, so nothing can be lost: write directly.
             # A replay re-merges whatever part of this batch was written.
             write(incoming, data, dynamic=True, n=n)
+            write_json(spark, committed, {"batch": batch_id})
             return
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType())])
@@ -105,6 +111,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructTyp
     finally:
         cached.unpersist()
     write(spark.read.parquet(staging), data, dynamic=True, n=n)
+    write_json(spark, committed, {"batch": batch_id})
 
 
 def stream_upserts(source: DataFrame, target: str, checkpoint: str, schema: StructType,

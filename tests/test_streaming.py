@@ -90,3 +90,24 @@ def test_request_stream_matches_reference_sql(spark, sf_mid):
     from tests.oracle import assert_same_rows
     assert_same_rows(jobs.stream_request_scoring(spark, sf_mid), sf_mid,
                      reference_sql.STREAM_REQUEST_SCORING_SQL)
+
+
+def test_upsert_batch_is_idempotent_and_keeps_newest(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+    from talentgrid.streaming.upsert import read_current, upsert_batch
+    import datetime as dt
+    schema = StructType([StructField("profile_id", LongType()),
+                         StructField("submitted_at", TimestampType()),
+                         StructField("v", StringType())])
+    t = [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
+    target = tempfile.mkdtemp(prefix="run-upsert-")
+    first = spark.createDataFrame([(1, t[1], "b"), (2, t[0], "x"), (1, t[0], "a")], schema)
+    upsert_batch(first, 1, target, schema)
+    upsert_batch(first, 1, target, schema)                 # replay: skipped
+    late_old = spark.createDataFrame([(1, t[0], "a"), (3, t[2], "z")], schema)
+    upsert_batch(late_old, 2, target, schema)              # older version never wins
+    newer = spark.createDataFrame([(2, t[2], "y")], schema)
+    upsert_batch(newer, 3, target, schema)
+    got = sorted((r.profile_id, r.v) for r in read_current(spark, target, schema).collect())
+    assert got == [(1, "b"), (2, "y"), (3, "z")]
