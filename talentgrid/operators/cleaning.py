@@ -182,18 +182,14 @@ def fit_modes(df: DataFrame, columns: Sequence[str] = schemas.CATEGORICALS,
     """Most frequent non-null value per column; ties to the smallest value
     (code-point order); ``default`` when a column has no value.
 
-    All columns are counted in one aggregate over (column, value) pairs,
-    partially aggregated per task, so only distinct values are shuffled.
+    One aggregate with Spark's deterministic ``mode`` for all columns: each
+    task keeps a count per distinct value (bounded by the categories of these
+    columns, not by the rows), and the counts are merged once.
     """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
-        for c in columns])).alias("p")).select("p.name", "p.value")
-    counts = (pairs.filter(F.col("value").isNotNull())
-              .groupBy("name", "value").count())
-    best = (counts.groupBy("name")
-            .agg(F.min_by("value", F.struct(-F.col("count"), F.col("value"))).alias("mode")))
-    found = {r["name"]: r["mode"] for r in best.collect()}
-    return {c: found.get(c, default) for c in columns}
+    row = df.agg(*[F.mode(F.col(c).cast("string"), True).alias(f"m_{i}")
+                   for i, c in enumerate(columns)]).first()
+    return {c: (row[f"m_{i}"] if row[f"m_{i}"] is not None else default)
+            for i, c in enumerate(columns)}
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str] = schemas.CATEGORICALS,
