@@ -34,6 +34,7 @@ def ingest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exclude_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest profiles without the excluded domains (NULL domain kept)."""
     return cleaning.exclude_domains(latest_profiles(spark, base_dir)) \
         .select("profile_id", "domain", "state")
 
@@ -43,16 +44,19 @@ def _current_kept(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest kept profiles with numeric features filled by exact medians."""
     df = _current_kept(spark, base_dir)
     return cleaning.impute_median(df).select("profile_id", *schemas.MEDIAN_FILLED)
 
 
 def approx_impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As impute_median, with approximate medians (one pass)."""
     df = _current_kept(spark, base_dir)
     return cleaning.impute_median(df, exact=False).select("profile_id", *schemas.MEDIAN_FILLED)
 
 
 def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest kept profiles with categoricals filled by their modes."""
     df = _current_kept(spark, base_dir)
     return cleaning.impute_mode(df).select("profile_id", *schemas.CATEGORICALS)
 
@@ -66,36 +70,43 @@ def heal_columns(spark: SparkSession, base_dir: str,
 
 
 def normalize_0_100(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base features of the clean view rescaled to 0-100 by range."""
     return cleaning.normalize_0_100(clean_view(spark, base_dir)) \
         .select("profile_id", *schemas.BASE_FEATURES)
 
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes 0..k-1 of region and domain values, with profile counts."""
     return cleaning.label_codes(clean_view(spark, base_dir), ("state", "domain"))
 
 
 # ------------------------------------------------------------- features
 
 def behavioral_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four behavioural indices of every clean profile."""
     return features.behavioral_features(clean_view(spark, base_dir)) \
         .select("profile_id", *schemas.BEHAVIORAL_DERIVED)
 
 
 def socioeconomic_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three socio-economic indices of every clean profile."""
     return features.socioeconomic_features(clean_view(spark, base_dir)) \
         .select("profile_id", *schemas.SOCIO_DERIVED)
 
 
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 17-feature vector and label of every clean profile."""
     return features.feature_matrix(clean_view(spark, base_dir))
 
 
 def weighted_skill_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rule-based weighted skill score of every latest profile."""
     return latest_profiles(spark, base_dir).select(
         "profile_id", features.weighted_skill_score_column().alias("weighted_score"))
 
 
 def hidden_talent_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rural, skilled, limited-access label of every latest profile."""
     return latest_profiles(spark, base_dir).select(
         "profile_id", features.hidden_talent_label_column().alias("is_hidden_talent"))
 
@@ -108,56 +119,69 @@ def state_risk(spark: SparkSession, base_dir: str, states=None) -> DataFrame:
 
 
 def risk_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions ranked by risk score with the two main factors."""
     return regional.risk_ranking(state_risk(spark, base_dir))
 
 
 def history_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History length and trend/forecast slopes of every clean profile."""
     return trends.history_velocity(clean_view(spark, base_dir))
 
 
 def national_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stability, critical zones, hidden-talent rate and skill velocity."""
     from talentgrid.functions.history import velocity_columns
     return regional.national_kpis(clean_view(spark, base_dir),
                                   velocity_columns("skill_history")["trend_slope"])
 
 
 def regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Innovation, hidden talent, ecosystem balance and main domain per region."""
     return regional.regional_analysis(clean_view(spark, base_dir))
 
 
 def state_specialization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strongest domain, its mean score and rural hidden talent per region."""
     return regional.state_specialization(clean_view(spark, base_dir))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile count, regions, rural share and the low-volume warning."""
     return regional.dataset_summary(clean_view(spark, base_dir))
 
 
 def economic_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hidden-talent count and its yearly value."""
     return regional.economic_impact(clean_view(spark, base_dir))
 
 
 def economic_impact_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five regions with the largest hidden-talent value."""
     return regional.economic_impact_top_states(clean_view(spark, base_dir))
 
 
 def innovation_quintiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantile class (0-4) of every region by innovation intensity."""
     return regional.innovation_quintiles(regional_analysis(spark, base_dir))
 
 
 def policy_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four unrounded per-region metrics behind the policy rules."""
     return policy.policy_metrics(clean_view(spark, base_dir))
 
 
 def policy_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policy economic impact and implementation priority per region."""
     return policy.policy_summary(policy_metrics(spark, base_dir))
 
 
 def policy_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The policy actions whose rules hold, per region."""
     return policy.policy_recommendations(policy_metrics(spark, base_dir))
 
 
 def policy_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every region's risk under each policy scenario."""
     return policy.policy_scenarios(state_risk(spark, base_dir))
 
 
@@ -178,23 +202,28 @@ def national_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------- market, trends
 
 def skill_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend class and growth rate per domain."""
     return trends.skill_trends(clean_view(spark, base_dir))
 
 
 def skill_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outlook trend, status and velocity per domain."""
     return trends.skill_forecast(clean_view(spark, base_dir))
 
 
 def sample_per_group(spark: SparkSession, base_dir: str, k: int = 100,
                      seed: int = 42) -> DataFrame:
+    """A seeded sample of up to k profiles per domain."""
     return trends.sample_per_group(clean_view(spark, base_dir), "domain", k, seed)
 
 
 def market_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand against supply of skill per demand domain, with its status."""
     return market.market_gap(read_table(spark, base_dir, "demand"), clean_view(spark, base_dir))
 
 
 def market_with_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The market gap table with each domain's trend."""
     return market.market_with_trends(market_gap(spark, base_dir), skill_trends(spark, base_dir))
 
 

@@ -24,16 +24,19 @@ def _scored_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def explain_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top positive and negative feature impacts of every latest profile."""
     return scoring.explain_factors(latest_profiles(spark, base_dir))
 
 
 def prediction_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confidence and trust level of every latest profile."""
     cols = scoring.prediction_confidence(F.col("experience_consistency"))
     return latest_profiles(spark, base_dir).select(
         "profile_id", cols["confidence"].alias("confidence"), cols["trust"].alias("trust"))
 
 
 def hidden_talent_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hidden-talent flag and reason of every scored latest profile."""
     cols = scoring.hidden_talent_flag(F.col("skill_score"), F.col("area_type"),
                                       F.col("digital_access"))
     return _scored_profiles(spark, base_dir).select(
@@ -42,22 +45,26 @@ def hidden_talent_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def migration_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Migration risk and reason of every scored latest profile."""
     cols = scoring.migration_risk(F.col("skill_score"), F.col("opportunity_level"))
     return _scored_profiles(spark, base_dir).select(
         "profile_id", cols["risk"].alias("risk"), cols["reason"].alias("reason"))
 
 
 def workforce_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Level, capacity, risk and growth bands of every scored profile."""
     cols = scoring.workforce_assessment(F.col("skill_score"), F.col("learning_behavior"))
     return _scored_profiles(spark, base_dir).select(
         "profile_id", *[v.alias(k) for k, v in cols.items()])
 
 
 def action_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered improvement actions of every scored latest profile."""
     return scoring.action_recommendations(_scored_profiles(spark, base_dir))
 
 
 def opportunity_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training, scheme, platform and digital suggestions per profile."""
     cols = scoring.opportunity_matches(F.col("skill_score"), F.col("domain"))
     out = _scored_profiles(spark, base_dir).select(
         "profile_id", *[v.alias(k) for k, v in cols.items()])
@@ -67,6 +74,7 @@ def opportunity_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def domain_reasoning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Domain explanation sentence of every latest profile."""
     cols = scoring.domain_reasoning(F.col("domain"))
     return latest_profiles(spark, base_dir).select(
         "profile_id", *[v.alias(k) for k, v in cols.items()])
@@ -80,6 +88,7 @@ def unique_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baseline_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model-free score of every scoring request."""
     req = unique_requests(spark, base_dir)
     score = scoring.baseline_score([F.col(f"signals.{c}") for c in schemas.BASE_FEATURES])
     return req.select("request_id", score.alias("score"), F.lit(50.0).alias("confidence"))
@@ -105,6 +114,7 @@ def score_requests_by_rules(requests: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- evidence
 
 def proof_of_work_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof-of-work score and level of every evidence submission."""
     evid = once_per_key(read_table(spark, base_dir, "evidence"), "evidence_id")
     return ev.proof_of_work_score(evid)
 
@@ -134,6 +144,7 @@ def latest_proof_of_work(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def verified_hidden_talent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hidden-talent workers with their latest proof of work."""
     return ev.verified_hidden_talent(hidden_talent_flag(spark, base_dir),
                                      latest_proof_of_work(spark, base_dir))
 
@@ -141,9 +152,11 @@ def verified_hidden_talent(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------- questionnaire
 
 def questionnaire_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight signals of every respondent from their latest answers."""
     return qn.questionnaire_scores(read_table(spark, base_dir, "responses"),
                                    qn.option_table(spark))
 
 
 def questionnaire_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baseline score and workforce bands of every respondent."""
     return qn.questionnaire_assessment(questionnaire_scores(spark, base_dir))

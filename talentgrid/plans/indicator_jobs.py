@@ -21,10 +21,12 @@ def raw_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trim_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw indicator rows with every text field stripped of white space."""
     return ind.trim_strings(raw_indicators(spark, base_dir))
 
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trimmed indicator rows with the seven measures as numbers."""
     return ind.coerce_numeric(trim_strings(spark, base_dir))
 
 
@@ -116,6 +118,7 @@ def indicator_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_indicator_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unemployment requests, repeated deliveries once."""
     return once_per_key(read_table(spark, base_dir, "indicator_requests"), "request_id")
 
 
@@ -158,6 +161,7 @@ def prepare_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def heuristic_unemployment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fallback unemployment estimate of every request."""
     req = unique_indicator_requests(spark, base_dir)
     pred = ind.heuristic_unemployment(F.coalesce(F.col("literacy_rate"), F.lit(70.0)),
                                       F.coalesce(F.col("internet_penetration"), F.lit(40.0)))
@@ -165,6 +169,7 @@ def heuristic_unemployment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skill_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skill-risk score and band of every request."""
     base = heuristic_unemployment(spark, base_dir)
     risk = ind.skill_risk(F.col("predicted_unemployment"))
     return base.select("request_id", "predicted_unemployment",
@@ -174,6 +179,7 @@ def skill_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def indicator_contributions(spark: SparkSession, base_dir: str,
                             importances: dict | None = None) -> DataFrame:
+    """Top positive and negative feature contributions per request."""
     req = scaled_requests(spark, base_dir)
     raw = {f: f"raw_{c}" for c, f in ind.REQUEST_TO_FEATURE.items()}
     scaled = {f: c for c, f in ind.REQUEST_TO_FEATURE.items()}

@@ -37,6 +37,7 @@ _MEMO: dict[tuple, object] = {}
 
 
 def memo(spark: SparkSession, base_dir: str, name: str, build):
+    """Build once per session and input folder, then reuse."""
     key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
     if key not in _MEMO:
         _MEMO[key] = build()
@@ -65,6 +66,7 @@ def _training(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seeded test/training side of every clean profile."""
     return _training(spark, base_dir).select("profile_id", "is_test")
 
 
@@ -92,19 +94,23 @@ def fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the random forest."""
     return _test_predictions(spark, base_dir, "random_forest")
 
 
 def fit_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the boosted trees."""
     return _test_predictions(spark, base_dir, "gradient_boosting")
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out metrics and rank of the three regressors."""
     return _fits(spark, base_dir).metrics.select("model", "r2", "mae", "rmse",
                                                  "samples_tested", "rank")
 
 
 def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranked importances of the chosen skill model."""
     fits = _fits(spark, base_dir)
     return reg.importance_table(spark, fits.models[fits.chosen])
 
@@ -151,6 +157,7 @@ def request_feature_frame(requests: DataFrame, keep: tuple[str, ...] = ()) -> Da
 
 
 def flag_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Anomaly score and flag of every scoring request."""
     forest = _profile_forest(spark, base_dir)
     req = request_feature_frame(once_per_key(read_table(spark, base_dir,
                                                         "assessment_requests"), "request_id"))
@@ -187,6 +194,7 @@ def train_skill_model(spark: SparkSession, base_dir: str, folder: str | None = N
 
 
 def load_skill_model(spark: SparkSession, folder: str):
+    """The saved metadata, regressor and forest, or None if none is saved."""
     meta = store.read_json(spark, os.path.join(folder, "metadata"))
     if meta is None:
         return None
@@ -293,4 +301,5 @@ def assess_profiles(spark: SparkSession, base_dir: str, folder: str | None = Non
 
 
 def r_score(c):
+    """A score rounded half to even to one decimal, for display."""
     return F.rint(c * F.lit(10.0)) / F.lit(10.0) + F.lit(0.0)
