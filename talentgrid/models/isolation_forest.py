@@ -204,14 +204,21 @@ class IsolationForest:
         height = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
         pool = self._pool(df, n)
         # Every pool row is offered to every tree (the pool is bounded by the
-        # parameters); each tree keeps the psi rows with its smallest hash.
-        ranked = (pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0),
-                                                                  F.lit(self.num_trees - 1))))
+        # parameters); each tree keeps the psi keys with its smallest hash.
+        # Only (tree, key, hash) is ranked; the features are attached to the
+        # chosen trees x psi keys afterwards, from the small pool.
+        offers = (pool.select(self.key_col).distinct()
+                  .withColumn("tree_id", F.explode(F.sequence(F.lit(0),
+                                                              F.lit(self.num_trees - 1))))
                   .withColumn("_h", F.xxhash64(F.lit(self.seed), F.col("tree_id"),
                                                F.col(self.key_col))))
         w = Window.partitionBy("tree_id").orderBy("_h", self.key_col)
-        sample = (ranked.withColumn("_r", F.row_number().over(w))
-                  .filter(F.col("_r") <= psi).select("tree_id", self.features_col))
+        chosen = (offers.withColumn("_r", F.row_number().over(w))
+                  .filter(F.col("_r") <= psi).select("tree_id", self.key_col))
+        # Rows sharing a key are copies (profile ids, or a hash of the whole
+        # row), so one row per key is attached.
+        sample = (chosen.join(pool.dropDuplicates([self.key_col]), self.key_col)
+                  .select("tree_id", self.features_col))
         seed, fcol = self.seed, self.features_col
 
         def grow_tree(pdf: pd.DataFrame) -> pd.DataFrame:
