@@ -85,3 +85,21 @@ def verified_hidden_talent(flags: DataFrame, proof: DataFrame) -> DataFrame:
     return hidden.join(p, "profile_id", "left").select(
         "profile_id", "reason", "proof_score", "proof_level",
         F.coalesce(F.col("proof_level").isin("High", "Medium"), F.lit(False)).alias("verified"))
+
+
+def verified_talent_by_region(verified: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region: hidden-talent workers, how many have verified proof of
+    work, and that share (rounded to 1 decimal).
+
+    ``verified`` is one row per hidden-talent worker; ``regions`` gives each
+    worker's region (profile_id, state). Both are keyed by profile_id, so one
+    join, then one partial aggregate on the region.
+    """
+    joined = verified.join(regions.select("profile_id", "state"), "profile_id", "left")
+    out = joined.groupBy("state").agg(
+        F.count(F.lit(1)).alias("hidden_talent"),
+        F.count_if(F.col("verified")).alias("verified"))
+    share = F.lit(100.0) * F.col("verified") / F.col("hidden_talent")
+    return out.select("state", "hidden_talent", "verified",
+                      (F.rint(share * F.lit(10.0)) / F.lit(10.0) + F.lit(0.0))
+                      .alias("verified_pct"))

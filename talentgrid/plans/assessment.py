@@ -160,3 +160,10 @@ def questionnaire_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def questionnaire_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline score and workforce bands of every respondent."""
     return qn.questionnaire_assessment(questionnaire_scores(spark, base_dir))
+
+
+def region_verified_talent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hidden-talent workers per region and the share with verified proof of
+    work; the region is the one on the worker's latest profile."""
+    return ev.verified_talent_by_region(verified_hidden_talent(spark, base_dir),
+                                        latest_profiles(spark, base_dir))

@@ -818,3 +818,17 @@ SELECT request_id, score,
   """ + _r("85.0::DOUBLE + 0.1::DOUBLE * coalesce(signals.experience_consistency, 0.0::DOUBLE)") + """
     AS confidence
 FROM s"""
+
+REGION_VERIFIED_TALENT_SQL = f"""WITH {LATEST_PROFILES_CTE},
+{PROOF_OF_WORK_CTE},
+{LATEST_PROOF_CTE},
+flags AS ({HIDDEN_TALENT_FLAG_SQL.split(LATEST_PROFILES_CTE, 1)[1].strip()}),
+verified AS (
+  SELECT f.profile_id, coalesce(p.level IN ('High', 'Medium'), false) AS verified
+  FROM flags f LEFT JOIN latest_pow p ON f.profile_id = p.profile_id
+  WHERE f.is_hidden_talent
+)
+SELECT l.state, count(*) AS hidden_talent, count_if(v.verified) AS verified,
+  {_r("100.0::DOUBLE * count_if(v.verified)::DOUBLE / count(*)::DOUBLE")} AS verified_pct
+FROM verified v LEFT JOIN latest l ON v.profile_id = l.profile_id
+GROUP BY l.state"""

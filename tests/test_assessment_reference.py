@@ -28,6 +28,7 @@ CASES = {
     "heuristic_unemployment": (indicator_jobs, reference_sql.HEURISTIC_UNEMPLOYMENT_SQL),
     "skill_risk_score": (indicator_jobs, reference_sql.SKILL_RISK_SCORE_SQL),
     "indicator_contributions": (indicator_jobs, reference_sql.INDICATOR_CONTRIBUTIONS_SQL),
+    "region_verified_talent": (assessment, reference_sql.REGION_VERIFIED_TALENT_SQL),
 }
 
 
