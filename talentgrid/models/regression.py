@@ -53,16 +53,20 @@ def boosting_estimator(label: str = "label", rounds: int = 100, rate: float = 0.
 
 
 def regression_metrics(pred: DataFrame, label: str = "label",
-                       prediction: str = "prediction") -> DataFrame:
-    """One row: r2 (4 decimals), mae and rmse (2), accuracy_pct (r1 of 100 x
-    unrounded r2) and samples_tested, from one aggregate."""
+                       prediction: str = "prediction",
+                       by: Sequence[str] = ()) -> DataFrame:
+    """r2 (4 decimals), mae and rmse (2), accuracy_pct (r1 of 100 x
+    unrounded r2) and samples_tested from one aggregate; one row, or one
+    row per group of ``by``."""
     y, p = F.col(label), F.col(prediction)
-    stats = pred.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum((y - p) * (y - p)).alias("sse"),
-                     F.sum(F.abs(y - p)).alias("sae"),
-                     F.var_pop(y).alias("var"))
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.sum((y - p) * (y - p)).alias("sse"),
+            F.sum(F.abs(y - p)).alias("sae"),
+            F.var_pop(y).alias("var")]
+    stats = pred.groupBy(*by).agg(*aggs) if by else pred.agg(*aggs)
     r2_raw = F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n"))
     return stats.select(
+        *by,
         round_half_even(r2_raw, 4).alias("r2"),
         r2(F.try_divide(F.col("sae"), F.col("n"))).alias("mae"),
         r2(F.sqrt(F.try_divide(F.col("sse"), F.col("n")))).alias("rmse"),

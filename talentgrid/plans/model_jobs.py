@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from talentgrid import schemas
-from talentgrid.functions.expressions import literal_table
+from talentgrid.functions.expressions import literal_table, r2
 from talentgrid.models import regression as reg
 from talentgrid.models import store
 from talentgrid.models.isolation_forest import IsolationForest, flag
@@ -303,3 +303,43 @@ def assess_profiles(spark: SparkSession, base_dir: str, folder: str | None = Non
 def r_score(c):
     """A score rounded half to even to one decimal, for display."""
     return F.rint(c * F.lit(10.0)) / F.lit(10.0) + F.lit(0.0)
+
+
+# ------------------------------------------------------------ model drift
+
+RECENT_DAYS = 90
+
+
+def skill_model_drift(spark: SparkSession, base_dir: str, folder: str | None = None,
+                      recent_days: int = RECENT_DAYS) -> DataFrame:
+    """How the saved skill model fits recent submissions against earlier ones.
+
+    Clean profiles submitted within ``recent_days`` of the latest submission
+    form the 'recent' segment, the rest 'earlier'. Both are scored with the
+    saved model (trained and saved first if none is) in one pass, and the
+    metrics of ``regression_metrics`` are computed per segment in one grouped
+    aggregate, with the mean label and prediction of each segment.
+    """
+    folder = folder or model_dir(spark, SKILL_TAG, base_dir)
+    if load_skill_model(spark, folder) is None:
+        train_skill_model(spark, base_dir, folder)
+    _, model, _ = load_skill_model(spark, folder)
+    clean = clean_view(spark, base_dir)
+    latest = clean.agg(F.max("submitted_at")).first()[0]
+    data = (feat.with_model_features(clean)
+            .select("profile_id", "submitted_at", feat.feature_array().alias("features"),
+                    F.coalesce(F.col("skill_score"), F.lit(50.0)).alias("label"))
+            .withColumn("vec", array_to_vector("features")))
+    if latest is None:
+        cutoff = F.lit(None).cast("timestamp")
+    else:
+        cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(recent_days)} DAYS")
+    segment = F.when(F.col("submitted_at") > cutoff, "recent").otherwise("earlier")
+    scored = model.transform(data).withColumn("segment", segment)
+    metrics = reg.regression_metrics(scored, by=("segment",))
+    means = scored.groupBy("segment").agg(F.avg("label").alias("mean_label"),
+                                          F.avg("prediction").alias("mean_prediction"))
+    return metrics.join(means, "segment").select(
+        "segment", "samples_tested", "r2", "mae", "rmse",
+        r2("mean_label").alias("mean_label"),
+        r2("mean_prediction").alias("mean_prediction"))

@@ -205,3 +205,14 @@ def test_assessment_record_agrees_with_the_rules(spark, sf_small):
         assert len(r.opportunities.training) in (1, 3)
         sides = [f.side for f in r.explanations.factors]
         assert sides.count("positive") >= 1 and sides.count("negative") <= 2
+
+
+def test_model_drift_segments_match_their_metrics(spark, sf_small):
+    from talentgrid.plans.model_jobs import skill_model_drift
+    rows = {r.segment: r for r in skill_model_drift(spark, sf_small).collect()}
+    assert set(rows) <= {"recent", "earlier"} and rows
+    total = sum(r.samples_tested for r in rows.values())
+    from talentgrid.plans.views import clean_view
+    assert total == clean_view(spark, sf_small).count()
+    for r in rows.values():
+        assert r.rmse >= r.mae >= 0 and r.r2 <= 1
