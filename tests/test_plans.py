@@ -59,3 +59,14 @@ def test_region_filter_reaches_the_scan(spark, sf_mid):
     part = {r.state: r for r in df.collect()}
     assert set(part) == {"Vindhara", "Kesaria"}
     assert all(part[s] == full[s] for s in part)
+
+
+@pytest.mark.parametrize("job", [
+    analytics.national_kpis, analytics.national_overview, analytics.policy_scenarios,
+    analytics.innovation_quintiles, analytics.state_dashboard, analytics.policy_recommendations,
+    indicator_jobs.minmax_scale, indicator_jobs.prepare_indicators,
+    indicator_jobs.indicator_contributions, assessment.questionnaire_scores,
+])
+def test_no_cartesian_products(spark, sf_mid, job):
+    plan = plan_text(job(spark, sf_mid))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
