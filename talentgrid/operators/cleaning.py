@@ -194,6 +194,7 @@ def fit_modes(df: DataFrame, columns: Sequence[str] = schemas.CATEGORICALS,
 
 def impute_mode(df: DataFrame, columns: Sequence[str] = schemas.CATEGORICALS,
                 default: str = UNKNOWN_CATEGORY) -> DataFrame:
+    """Fill NULLs in the categoricals with each column's mode."""
     return impute_with(df, fit_modes(df, columns, default))
 
 
@@ -299,6 +300,7 @@ def heal_columns(df: DataFrame, required: Sequence[str] = schemas.REQUIRED_PROFI
 
 
 def is_healed(df: DataFrame, column: str) -> bool:
+    """Whether ``column`` was added with stand-in values by heal_columns."""
     return bool(df.schema[column].metadata.get(HEALED_METADATA_KEY)) \
         if column in df.columns else False
 
@@ -308,7 +310,8 @@ def is_healed(df: DataFrame, column: str) -> bool:
 def normalize_0_100(df: DataFrame, columns: Sequence[str] = schemas.BASE_FEATURES) -> DataFrame:
     """x -> round-half-even((x - min) / (max - min) x 100, 1); constant columns
     unchanged, NULL stays NULL. min and max come from one aggregate."""
-    stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"mn_{i}") for i, c in enumerate(columns)],
+    stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"mn_{i}")
+                     for i, c in enumerate(columns)],
                    *[F.max(F.col(c).cast("double")).alias(f"mx_{i}")
                      for i, c in enumerate(columns)]).first()
     exprs = {}

@@ -39,6 +39,7 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str] = schemas.INDICATOR_MEA
 
 
 def incomplete(columns: Sequence[str] = schemas.INDICATOR_MEASURES) -> Column:
+    """True where any of the measure columns is NULL."""
     cond = None
     for c in columns:
         cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
@@ -52,6 +53,7 @@ def failing_columns(columns: Sequence[str] = schemas.INDICATOR_MEASURES) -> Colu
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] = schemas.INDICATOR_MEASURES
                     ) -> DataFrame:
+    """Rows with every measure present; repeated rows are kept."""
     return df.filter(~incomplete(columns))
 
 
@@ -93,6 +95,7 @@ def apply_minmax(df: DataFrame, stats: DataFrame | dict, mapping: Mapping[str, s
 
 def fill_request_defaults(requests: DataFrame,
                           defaults: Mapping[str, float] = REQUEST_DEFAULTS) -> DataFrame:
+    """Request fields left empty take their documented defaults."""
     return requests.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
@@ -163,6 +166,7 @@ def indicator_contributions(df: DataFrame, raw_values: Mapping[str, str],
 
     rows = df.select(key, F.explode(F.concat(tagged(pos, "positive"),
                                              tagged(neg, "negative"))).alias("e"))
-    return rows.select(key, F.col("e.side").alias("side"), F.col("e.rank").cast("int").alias("rank"),
+    return rows.select(key, F.col("e.side").alias("side"),
+                       F.col("e.rank").cast("int").alias("rank"),
                        F.col("e.feature").alias("feature"), F.col("e.value").alias("value"),
                        F.col("e.impact").alias("impact"))

@@ -25,7 +25,8 @@ POLICY_RULES = [
     {"when": "hidden_talent_rate > 15 AND migration_risk > 60",
      "action": "Establish Local Employment Hubs",
      "impact": "+18% talent retention", "confidence": 0.78, "priority": 92,
-     "reason": "High hidden talent ({hidden_talent_rate}%) with migration risk ({migration_risk}%)"},
+     "reason": ("High hidden talent ({hidden_talent_rate}%) with migration risk "
+                "({migration_risk}%)")},
     {"when": "skill_gap > 10",
      "action": "Launch State Skilling Programs",
      "impact": "+8-10 pts avg skill score", "confidence": 0.75, "priority": 70,

@@ -44,6 +44,7 @@ def risk_factors(group: str = "state") -> list[Column]:
 
 
 def risk_score_expr(divide: Column, deficit: Column, migration: Column) -> Column:
+    """Weighted risk score of the three factors."""
     w = RISK_WEIGHTS
     return (F.lit(w["digital_divide"]) * divide + F.lit(w["skill_deficit"]) * deficit
             + F.lit(w["migration"]) * migration)
