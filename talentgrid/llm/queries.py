@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentgrid.llm import (decontamination, language, packing, personal_data, quality, secret_scan,
-                            token_files)
+from talentgrid.llm import (decontamination, language, packing, personal_data, quality, quality_rules,
+                            secret_scan, token_files)
+from talentgrid.llm.samples import trusted_texts
 from talentgrid.llm.tokens import tokenizer_path
 from talentgrid.session import scratch_path
 
@@ -95,3 +96,10 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     model = secret_scan.fit_randomness_model(docs)
     return _span_digests(secret_scan.find_secrets(docs, model), list(secret_scan.PATTERNS))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the quality rules and read like documents labelled good?"""
+    docs = table(spark, sf_dir, "documents")
+    trusted = trusted_texts(docs, table(spark, sf_dir, "labels"))
+    return quality_rules.apply_quality_rules(docs, trusted)

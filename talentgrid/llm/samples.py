@@ -33,3 +33,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
             "text", F.col(label).alias("label")).limit(2 * per_label * max(1, len(counts))).toArrow()
     return (texts.select("doc_id", "text").join(chosen.dropDuplicates(["doc_id"]), "doc_id")
             .select("text", "label").limit(2 * per_label * max(1, len(counts))).toArrow())
+
+
+TRUSTED_SAMPLE = 20_000
+
+
+def trusted_texts(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPLE) -> DataFrame:
+    """Texts of about ``sample`` documents labelled quality 1, or of all where fewer."""
+    good = labels.where("quality = 1").select("doc_id")
+    share = _dealt() < int(_STEPS * min(1.0, sample / max(1, good.count())))
+    return docs.where(share).select("doc_id", "text").join(good.where(share), "doc_id", "left_semi").select("text")
