@@ -139,3 +139,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, end to end."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be in the set behind a filter of 64-bit words."""
+    spot = hashes & np.uint64(64 * len(bits) - 1)
+    word = bits[(spot >> np.uint64(6)).astype(np.int64)]
+    return ((word >> (spot & np.uint64(63))) & np.uint64(1)).astype(bool)

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentgrid.llm.buffers import (LOWER, SpanHasher, batch_slices, byte_classes, gram_hashes,
-                                    text_bytes, winnow, word_spans)
-from talentgrid.llm.tables import stored, text_rows
+                                    may_contain, text_bytes, winnow, word_spans)
+from talentgrid.llm.tables import membership_filter, stored, text_rows
 
 GRAM = 5
-FILTER_BITS = 1 << 22  # size of the filter that documents are read with, whatever the benchmark
 WORD_BYTES = byte_classes(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
 
 _PRINT = ("struct<hash: bigint, pos: int, size: int, gram: array<string>, "
@@ -58,9 +57,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], key: str, window: int, size
                 at = at[length[at] >= window if width > 1 or size == window
                         else length[at] == size]
             else:
-                spot = hashes[at] & np.uint64(FILTER_BITS - 1)
-                bit = known[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63))
-                at = at[(bit & np.uint64(1)).astype(bool)]
+                at = at[may_contain(known, hashes[at])]
             found += [(int(p), size, width > 1, int(h)) for p, h in
                       zip(at, hashes[at].view(np.int64))]
         found.sort()
@@ -88,18 +85,6 @@ def _common(a: str, b: str, most: int) -> Column:
     return count
 
 
-def _filter_bits(prints: DataFrame) -> np.ndarray:
-    """The fixed-size filter of all benchmark fingerprints."""
-    spot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    rows = (prints.groupBy(F.shiftright(spot, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 63 as int))")).alias("bits"))
-            .collect())  # at most FILTER_BITS / 64 rows
-    known = np.zeros(FILTER_BITS // 64, np.int64)
-    for row in rows:
-        known[row["word"]] = row["bits"]
-    return known.view(np.uint64)
-
-
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """One row per document: its words, those inside benchmark passages, and the items.
 
@@ -123,7 +108,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     # Only the lengths of short items that occur need comparing.
     short = [r[0] for r in items.where(F.col("n_words").between(1, window - 1))
              .select("n_words").distinct().collect()]  # fewer than window rows
-    known = docs.sparkSession.sparkContext.broadcast(_filter_bits(known_prints))
+    known = docs.sparkSession.sparkContext.broadcast(membership_filter(known_prints, "hash"))
     scanned = stored(text_rows(docs, "doc_id", "text").mapInArrow(
         lambda batches: _fingerprints(batches, "doc_id", window, sorted(short), known.value),
         f"doc_id {key_type}, n_words bigint, prints array<{_PRINT}>"

@@ -29,26 +29,27 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
 
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _features(text: Column) -> Column:
     """Buckets of all words and word pairs; marks are words, and a repeated word is one pair."""
-    words = _words(F.regexp_replace(text, _MARKS, " $1 "))
-
-    def bucket(*parts: Column) -> Column:
-        return F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    last = F.lit(BUCKETS - 1)
 
-    def pair(words: Column) -> Column:
-        return F.transform(words, lambda word, i: _pair(word, F.get(words, i + 1)))
+    def pair(h: Column, following: Column) -> Column:
+        return F.when(h == following, 0).otherwise(F.xxhash64(h, following).bitwiseAND(last))
 
-    def _pair(word: Column, following: Column) -> Column:
-        return F.when(word == following, F.lit(0)).otherwise(bucket(word, following))
-    return _bind(words, lambda w: F.concat(F.transform(w, lambda word: bucket(word)), pair(w)))
+    return _bind(_hashes(_words(F.regexp_replace(text, _MARKS, " $1 "))), lambda hashes: F.concat(
+        F.transform(hashes, lambda h: h.bitwiseAND(last)),
+        F.transform(hashes, lambda h, i: pair(h, F.get(hashes, i + 1)))))
 
 
 def _repeated_words(words: Column) -> Column:
     """Number of words inside three-word windows that occur at least twice in the text."""
-    def windows(w: Column) -> Column:
-        return F.slice(F.transform(w, lambda word, i: F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2))),
-                       F.lit(1), F.greatest(F.lit(0), F.size(w) - 2))
+    def windows(hashes: Column) -> Column:
+        return F.slice(F.transform(hashes, lambda h, i: F.xxhash64(
+            h, F.get(hashes, i + 1), F.get(hashes, i + 2))), F.lit(1), F.greatest(F.lit(0), F.size(hashes) - 2))
 
     def covered(ordered: Column) -> Column:
         again = F.filter(ordered, lambda x, i: (x["hash"] == F.get(ordered, i + 1)["hash"])
@@ -60,7 +61,7 @@ def _repeated_words(words: Column) -> Column:
         placed = F.transform(found, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
         return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
             _bind(F.sort_array(placed), covered))
-    return _bind(windows(words), count)
+    return _bind(_bind(_hashes(words), windows), count)
 
 
 def _repeated_lines(text: Column) -> Column:

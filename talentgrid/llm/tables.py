@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from talentgrid.session import scratch_path, ship_package
 
@@ -25,3 +27,21 @@ def text_rows(df: DataFrame, *columns: str) -> DataFrame:
     """Only the named columns, for Python tasks that can import this package."""
     ship_package(df.sparkSession)
     return df.select(*columns)
+
+
+FILTER_BITS = 1 << 22
+
+
+def membership_filter(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """A filter of fixed size over a column of hashes, for tasks to skip most other rows.
+
+    It never misses a value. However many values there are, ``bits / 64`` numbers at
+    most come to the driver; with more values than bits the filter just lets more pass.
+    """
+    spot = F.col(column).bitwiseAND(F.lit(bits - 1))
+    rows = (df.groupBy(F.shiftright(spot, 6).alias("word"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).collect())
+    words = np.zeros(bits // 64, np.int64)
+    for row in rows:
+        words[row["word"]] = row["bits"]
+    return words.view(np.uint64)
