@@ -8,7 +8,10 @@ from talentgrid.llm import stages
 from talentgrid.llm.tables import stored
 
 STAGES = [
+    ("language", stages.keep_languages),
+    ("similar documents", stages.keep_one_of_similar),
     ("contamination", stages.drop_contaminated),
+    ("secrets", stages.mask_secrets),
     ("packing", stages.pack),
 ]
 

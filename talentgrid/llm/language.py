@@ -164,3 +164,16 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
 
     return text_rows(docs, "doc_id", "text").mapInArrow(
         score, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, net: ByteNetwork) -> DataFrame:
+    """The rows of ``docs`` whose text is in some language: not null, and with a letter."""
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def keep(batches: Iterator[pa.RecordBatch]):
+        table = shared.value.table()
+        for batch in batch_slices(batches):
+            languages, _ = predict(shared.value, batch["text"], table)
+            yield batch.filter(pa.array([x != UNDETERMINED for x in languages], pa.bool_()))
+
+    return text_rows(docs, *docs.columns).mapInArrow(keep, docs.schema)

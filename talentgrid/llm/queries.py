@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentgrid.llm import (decontamination, language, packing, personal_data, quality, quality_rules,
-                            secret_scan, token_files)
+from talentgrid.llm import (decontamination, jaccard_join, language, packing, personal_data, quality,
+                            quality_rules, repeats, secret_scan, token_files)
 from talentgrid.llm.samples import trusted_texts
 from talentgrid.llm.tokens import tokenizer_path
 from talentgrid.session import scratch_path
@@ -103,3 +103,13 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     trusted = trusted_texts(docs, table(spark, sf_dir, "labels"))
     return quality_rules.apply_quality_rules(docs, trusted)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents share at least 85 % of their four-word shingles, directly or in steps?"""
+    return jaccard_join.similar_groups(table(spark, sf_dir, "documents"), n=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of each document once strings of 200 bytes that occur twice are cut?"""
+    return repeats.cut_repeats(table(spark, sf_dir, "documents"), length=200)

@@ -59,7 +59,7 @@ def fit_randomness(random: list[str], ordinary: list[str]) -> RandomnessModel:
     """First-order Markov models of both kinds of strings, smoothed over characters."""
     def chances(strings: list[str], prior: float) -> np.ndarray:
         pairs = np.zeros((128, 128))
-        allowed = [c for c in range(128) if TOKEN.pattern and re.match(r"[A-Za-z0-9+/_=-]", chr(c))]
+        allowed = [c for c in range(128) if re.match(r"[A-Za-z0-9+/_=-]", chr(c))]
         pairs[np.ix_(allowed, allowed)] = prior
         for string in strings:
             codes = np.frombuffer(string.encode("ascii", "ignore"), np.uint8)
@@ -99,6 +99,17 @@ def _spans(text: str, kinds: list[str], tokens: bool, model: RandomnessModel) ->
     return [dict(zip(("start", "end", "kind", "found_by"), s)) for s in found]
 
 
+def _scan(texts: pa.Array, model: RandomnessModel) -> list[list[dict]]:
+    """Secret spans of each text; only texts that pass a cheap test are looked at closely."""
+    flags = {k: pc.fill_null(pc.match_substring_regex(texts, h), False).to_numpy(False)
+             for k, h in _HINTS.items()}
+    digits = pc.fill_null(pc.match_substring_regex(texts, "[0-9]"), False).to_numpy(False)
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+    for row in np.flatnonzero(np.any([digits, *flags.values()], axis=0)):
+        spans[row] = _spans(texts[row].as_py(), [k for k in flags if flags[k][row]], bool(digits[row]), model)
+    return spans
+
+
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """doc_id and all secret spans of every whole text, by start and then kind.
 
@@ -110,16 +121,37 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]):
         for batch in batch_slices(batches):
-            texts = batch["text"]
-            flags = {k: pc.fill_null(pc.match_substring_regex(texts, h), False).to_numpy(False)
-                     for k, h in _HINTS.items()}
-            digits = pc.fill_null(pc.match_substring_regex(texts, "[0-9]"), False).to_numpy(False)
-            spans: list[list[dict]] = [[] for _ in range(len(texts))]
-            for row in np.flatnonzero(np.any([digits, *flags.values()], axis=0)):
-                spans[row] = _spans(texts[row].as_py(), [k for k in flags if flags[k][row]],
-                                    bool(digits[row]), shared.value)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, _ARROW_SPANS)],
-                                             names=["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(_scan(batch["text"], shared.value), _ARROW_SPANS)],
+                names=["doc_id", "spans"])
 
     return text_rows(docs, "doc_id", "text").mapInArrow(
         scan, f"doc_id {dict(docs.dtypes)['doc_id']}, spans {SPANS}")
+
+
+def mask_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every secret span of its texts replaced by ``mask``.
+
+    Spans that overlap or touch give one mask. All other text, rows and columns stay as
+    they are; null and empty texts stay null and empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def masked(text: str, spans: list[dict]) -> str:
+        parts, end = [], 0
+        for span in spans:
+            if span["start"] > end or not parts:
+                parts += [text[end:span["start"]], mask]
+            end = max(end, span["end"])
+        return "".join([*parts, text[end:]])
+
+    def replace(batches: Iterator[pa.RecordBatch]):
+        for batch in batch_slices(batches):
+            texts, place = batch["text"], batch.schema.get_field_index("text")
+            spans = _scan(texts, shared.value)
+            if any(spans):
+                texts = pa.array([masked(t.as_py(), s) if s else t.as_py() for t, s in zip(texts, spans)],
+                                 texts.type)
+            yield batch.set_column(place, batch.schema.field(place), texts)
+
+    return text_rows(docs, *docs.columns).mapInArrow(replace, docs.schema)

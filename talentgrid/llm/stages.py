@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentgrid.llm import decontamination, packing
+from talentgrid.llm import decontamination, jaccard_join, language, packing, secret_scan
 from talentgrid.llm.queries import WORD_END_ID, WORD_TOKENIZER, table
 from talentgrid.llm.tokens import tokenizer_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected doc_ids (a null doc_id counts as a value)."""
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("rejected_id")), "left_anti")
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are in no language: null texts and texts without a letter."""
+    return language.keep_identified(docs, language.fit_language_model(docs))
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of similar ones.
+
+    Rows that repeat both doc_id and text are one document. Rows without a doc_id cannot
+    stand for a group or be named by one, so they stay.
+    """
+    groups = jaccard_join.similar_groups(docs)
+    others = groups.where("component_id != doc_id").select("doc_id").distinct()
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    number = "number of the repeated row"
+    return (docs.join(others, "doc_id", "left_anti").select(*docs.columns, F.row_number().over(same).alias(number))
+            .where(F.col(number) == 1).drop(number))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = decontamination.benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("hit_id")), "left_anti")
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts; all documents stay."""
+    return secret_scan.mask_secrets(docs, secret_scan.fit_randomness_model(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,8 +40,7 @@ def membership_filter(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np
     """
     spot = F.col(column).bitwiseAND(F.lit(bits - 1))
     rows = (df.groupBy(F.shiftright(spot, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).collect())
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toPandas())
     words = np.zeros(bits // 64, np.int64)
-    for row in rows:
-        words[row["word"]] = row["bits"]
+    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return words.view(np.uint64)
