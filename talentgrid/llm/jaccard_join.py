@@ -6,9 +6,9 @@ pair, the order is cut into fragments: the overlap is counted in each fragment o
 own, and the counts are summed per pair. No task ever needs two whole documents.
 
 Documents with equal sets are one class and are compared once. In a large group of
-near copies, each is first compared with a few common partners; only pairs that those
-links leave in different groups are compared with each other. The groups are therefore
-the same as if every pair had been compared.
+near copies, each is first compared with a common partner; only pairs that those links leave
+in different groups are compared with each other. The groups are therefore the same as
+if every pair had been compared.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 from talentgrid.llm.buffers import (LOWER, NOT_WHITE_SPACE, SpanHasher, batch_slices, gram_hashes,
                                     may_contain, mix, text_bytes, word_spans)
 from talentgrid.llm.components import connected_components
-from talentgrid.llm.tables import membership_filter, stored, text_rows
+from talentgrid.llm.tables import membership_filter, only_members, stored, text_rows
 
-COUNTERS = 1 << 16  # for the frequency of n-grams: a fixed number, shared by their hashes
+COUNTERS = 1 << 22  # for the frequency of n-grams: a fixed number, shared by their hashes
+COUNTER_BLOCKS = 256  # parts in which tasks hand on their counts
+SKETCH_NUMBERS = 4  # 64 bits each, for a first look at a pair
 HASH_FRAGMENTS = 8  # of ordinary n-grams; each class of frequent ones is a fragment too
-COMMON_PARTNERS = 3  # rounds in which a shared n-gram links all its documents to one of them
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int):
@@ -42,33 +44,89 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int):
                       for a, b in zip(firsts.tolist(), firsts[1:].tolist())]
 
 
+def _counters(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1)
+
+
 def _count(batches: Iterator[pa.RecordBatch], n: int):
-    counts = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(COUNTERS, np.uint16)
     for _, sets in _sets(batches, n):
-        if sets:
-            counts += np.bincount((np.concatenate(sets) >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1),
-                                  minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+        used, times = np.unique(_counters(np.concatenate(sets)), return_counts=True)
+        counts[used] = np.minimum(counts[used] + times, 65535)
+    blocks = counts.reshape(COUNTER_BLOCKS, -1)
+    yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_BLOCKS), pa.int32()),
+                                      pa.array([x.tobytes() for x in blocks], pa.binary())],
+                                     names=["block", "counts"])
+
+
+def _sum_counts(parts: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(x, np.uint16).astype(np.uint32) for x in parts["counts"])
+    return pd.DataFrame({"block": parts["block"][:1], "counts": [total.tobytes()]})
+
+
+def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
+    """A class for each counter: 0 for usual counts, one more for each doubling.
+
+    However large the corpus is, tasks hand on ``COUNTERS`` small numbers each, and as
+    many come to the driver.
+    """
+    blocks = (texts.mapInArrow(lambda b: _count(b, n), "block int, counts binary")
+              .groupBy("block").applyInPandas(_sum_counts, "block int, counts binary").toPandas())
+    table = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS))
+    for block, counts in zip(blocks["block"], blocks["counts"]):
+        table[block] = np.frombuffer(counts, np.uint32)
+    usual = max(1.0, float(np.median(table)))
+    return np.log2(np.maximum(1, table.reshape(-1) / usual / 1.2)).astype(np.uint8)
 
 
 def _classes(hashes: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    return frequency[(hashes >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1)]
+    return frequency[_counters(hashes)]
+
+
+def bitmap(hashes: np.ndarray, size: int = 0) -> np.ndarray:
+    """Which of ``size`` fragments of the order hold an n-gram, as bits; by default 16 for each."""
+    size = size or 1 << min(24, max(3, (16 * len(hashes)).bit_length()))
+    held = np.zeros(size, bool)
+    held[(hashes & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(held, bitorder="little")
+
+
+def most_shared(a: bytes, a_n: int, b: bytes, b_n: int) -> int:
+    """An upper bound of the overlap of two sets, from their sizes and bitmaps.
+
+    Each fragment that only one set has n-grams in stands for one that is not shared. A
+    longer bitmap is folded to the size of the other.
+    """
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(t.reshape(-1, size)) if len(t) > size else t for t in (x, y))
+    return min(a_n - int(np.bitwise_count(x & ~y).sum()), b_n - int(np.bitwise_count(y & ~x).sum()))
+
+
+def _promising(batches: Iterator[pa.RecordBatch], percent: int):
+    for batch in batches:
+        sides = [batch[c].to_pylist() for c in ("a_bits", "a_n", "b_bits", "b_n")]
+        most = np.fromiter(map(most_shared, *sides), np.int64, batch.num_rows)
+        union = batch["a_n"].to_numpy() + batch["b_n"].to_numpy() - most
+        yield batch.filter(pa.array(100 * most >= percent * union)).select(["a", "b", "a_n", "b_n"])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequency: np.ndarray):
     """Size and digest of each set, and the first n-grams of its global order."""
     for batch, sets in _sets(batches, n):
-        digests, prefixes = [], []
+        digests, prefixes, bitmaps, sketches = [], [], [], []
         for found in sets:
             order = np.argsort(_classes(found, frequency), kind="stable")
             least = -(-percent * len(found) // 100)  # n-grams that any similar set shares
             prefixes.append(found[order[:len(found) - least + 1]].view(np.int64) if len(found) else [])
             digests.append(mix(found).sum(dtype=np.uint64).astype(np.int64))
+            bitmaps.append(bitmap(found).tobytes())
+            sketches.append(bitmap(found, 64 * SKETCH_NUMBERS).view(np.int64))
         yield pa.RecordBatch.from_arrays([
             batch["uid"], batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-            pa.array(digests, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-            names=["uid", "doc_id", "n", "digest", "prefix"])
+            pa.array(digests, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary()),
+            pa.array(sketches, pa.list_(pa.int64()))],
+            names=["uid", "doc_id", "n", "digest", "prefix", "bits", "sketch"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], n: int, frequency: np.ndarray, wanted: np.ndarray):
@@ -91,8 +149,23 @@ def _fragments(batches: Iterator[pa.RecordBatch], n: int, frequency: np.ndarray,
             names=["uid", "fragment", "grams"])
 
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, a_n, b_n) whose overlaps, counted per fragment, sum to enough."""
+def _similar(pairs: DataFrame, bitmaps: DataFrame, texts: DataFrame, n: int, percent: int, frequency
+             ) -> DataFrame:
+    """Pairs (a, b) whose overlaps, counted per fragment, sum to enough.
+
+    Most pairs are ruled out by their bitmaps; only documents of the others are read again.
+    """
+    compared = membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("uid")), "uid")
+    bitmaps = only_members(bitmaps.select("uid", "n", "bits"), "uid", compared)
+    sides = [bitmaps.select(F.col("uid").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits"))
+             for x in ("a", "b")]
+    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
+        lambda b: _promising(b, percent), "a bigint, b bigint, a_n bigint, b_n bigint"))
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("uid")), "uid"))
+    fragments = stored(texts.mapInArrow(lambda b: _fragments(b, n, frequency.value, wanted.value),
+                                        "uid bigint, fragment int, grams array<bigint>")
+                       .dropDuplicates(["uid", "fragment"]))
     left = fragments.select(F.col("uid").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = fragments.select(F.col("uid").alias("b"), "fragment", F.col("grams").alias("b_grams"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -114,60 +187,48 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     key_type = dict(docs.dtypes)["doc_id"]
     texts = text_rows(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("uid")),
                       "uid", "doc_id", "text")
-    counts = (texts.mapInArrow(lambda b: _count(b, n), "counter bigint, n bigint")
-              .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # COUNTERS rows at most
-    table = np.zeros(COUNTERS)
-    table[counts["counter"].to_numpy(int)] = counts["n"].to_numpy(float)
-    usual = max(1.0, float(np.median(table)))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        np.log2(np.maximum(1, table / usual / 1.2)).astype(np.uint8))
+    frequency = docs.sparkSession.sparkContext.broadcast(frequency_classes(texts, n))
     sets = stored(texts.mapInArrow(
-        lambda b: _prefixes(b, n, percent, shared.value),
-        f"uid bigint, doc_id {key_type}, n bigint, digest bigint, prefix array<bigint>"))
+        lambda b: _prefixes(b, n, percent, frequency.value),
+        f"uid bigint, doc_id {key_type}, n bigint, digest bigint, prefix array<bigint>, "
+        "bits binary, sketch array<bigint>"))
 
     classes = stored(sets.where("n > 0").groupBy("digest", "n").agg(
         F.min("uid").alias("uid"), F.min("doc_id").alias("first_id")))
     prefixes = stored(sets.join(classes.select("uid"), "uid", "left_semi").where("n > 0")
-                      .dropDuplicates(["uid"]).select("uid", "n", "prefix"))
-    keys = prefixes.select("uid", "n", F.posexplode("prefix").alias("place", "gram"))
+                      .dropDuplicates(["uid"]).select("uid", "n", "prefix", "bits", "sketch"))
+    keys = prefixes.select("uid", "n", F.posexplode("prefix").alias("place", "gram"), "prefix",
+                           *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_NUMBERS))) \
+        .withColumn("previous", F.get("prefix", F.col("place") - 1)).drop("prefix")
     common = keys.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
     keys = stored(keys.join(common, "gram"))
-    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(keys, "uid"))
-    fragments = stored(texts.mapInArrow(lambda b: _fragments(b, n, shared.value, wanted.value),
-                                        "uid bigint, fragment int, grams array<bigint>")
-                       .dropDuplicates(["uid", "fragment"]))
 
-    def possible(a: str, b: str) -> str:
-        """Whether sizes and places of a shared n-gram leave room for enough overlap."""
-        most = f"least({a}.n - {a}.place, {b}.n - {b}.place)"
-        longest = f"greatest({a}.n, {b}.n)"
-        return (f"100 * least({a}.n, {b}.n) >= {percent} * {longest} and "
-                f"100 * ({most} + least({a}.place, {b}.place)) >= {percent} * {longest}")
-
-    links, groups = None, None
-    for turn in range(COMMON_PARTNERS + 1):
-        open_keys = keys.withColumn("component", F.col("uid"))
-        if groups is not None:
-            open_keys = (keys.join(groups.withColumnRenamed("node", "uid"), "uid", "left")
-                         .withColumn("component", F.coalesce("component", "uid")))
-            split = open_keys.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            open_keys = stored(open_keys.join(split.where("low != high").select("gram"), "gram"))
-        partners = open_keys
-        if turn < COMMON_PARTNERS:
-            row = F.struct(F.xxhash64("uid", F.lit(turn)).alias("deal"), *map(F.col, ("uid", "n", "place", "component")))
-            partners = open_keys.groupBy("gram").agg(F.min(row).alias("x")).select("gram", "x.*")
-        pairs = stored(open_keys.alias("p").join(partners.alias("q"), "gram")
-                       .where("p.component != q.component").where(possible("p", "q"))
-                       .select(F.expr("least(p.uid, q.uid)").alias("a"), F.expr("greatest(p.uid, q.uid)").alias("b"),
-                               F.expr("if(p.uid < q.uid, p.n, q.n)").alias("a_n"),
-                               F.expr("if(p.uid < q.uid, q.n, p.n)").alias("b_n")).distinct())
-        if pairs.isEmpty():
-            if turn == 0:
-                links = pairs.select("a", "b")
-            break
-        found = stored(_similar(pairs, fragments, percent))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+    # At the first n-gram that two similar sets share, what follows must hold their whole
+    # overlap; and neither set may have too many n-grams in fragments that the other has none in.
+    def enough(rest: str) -> str:
+        return f"{100 + percent} * ({rest}) >= {percent} * (p.n + q.n)"
+
+    def alone(x: str, y: str) -> str:
+        return " + ".join(f"bit_count({x}.s{i} & ~{y}.s{i})" for i in range(SKETCH_NUMBERS))
+    possible = " and ".join(map(enough, ("least(p.n - p.place, q.n - q.place)",
+                                         f"p.n - ({alone('p', 'q')})", f"q.n - ({alone('q', 'p')})")))
+
+    def linked(p: DataFrame, q: DataFrame, condition: str = "true") -> DataFrame:
+        pairs = (p.alias("p").join(q.alias("q"), "gram").where("p.uid != q.uid").where(possible).where(condition)
+                 .select(F.expr("least(p.uid, q.uid)").alias("a"), F.expr("greatest(p.uid, q.uid)").alias("b")))
+        return _similar(stored(pairs.distinct()), prefixes, texts, n, percent, frequency)
+
+    # First each set is compared with the one of its n-gram that has the fewest others before.
+    row = F.struct((F.col("place") / F.col("n")).alias("share"), *(F.col(c) for c in keys.columns if c != "gram"))
+    links = stored(linked(keys, keys.groupBy("gram").agg(F.min(row).alias("x")).select("gram", "x.*")))
+    groups = connected_components(links)
+    # Then all that are not in one group yet. Sets that share the n-gram before too have met there.
+    keys = (keys.join(groups.withColumnRenamed("node", "uid"), "uid", "left")
+            .withColumn("component", F.coalesce("component", "uid")))
+    split = keys.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    keys = stored(keys.join(split.where("low != high").select("gram"), "gram"))
+    links = links.union(linked(keys, keys, "p.component != q.component and p.uid < q.uid and "
+                                           "(p.previous is null or not p.previous <=> q.previous)"))
     groups = connected_components(links)
     named = classes.join(groups.withColumnRenamed("node", "uid"), "uid", "left") \
         .withColumn("component", F.coalesce("component", "uid"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentgrid.llm.buffers import may_contain
 from talentgrid.session import scratch_path, ship_package
 
 
@@ -44,3 +47,14 @@ def membership_filter(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np
     words = np.zeros(bits // 64, np.int64)
     words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return words.view(np.uint64)
+
+
+def only_members(df: DataFrame, column: str, members: np.ndarray) -> DataFrame:
+    """Rows whose ``column`` may be in a membership filter, before they are moved."""
+    ship_package(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(members)
+
+    def keep(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(shared.value, batch[column].to_numpy().view(np.uint64))))
+    return df.mapInArrow(keep, df.schema)
