@@ -209,22 +209,6 @@ def innovation_quintiles(analysis: DataFrame) -> DataFrame:
     classes = sum([(F.lit(c) <= x).cast("int") for c in (cuts or [])], F.lit(0))
     return vals.select("state", "innovation_intensity", classes.cast("int").alias("class"))
 
-def state_dashboard(risk: DataFrame, analysis: DataFrame, specialization: DataFrame,
-                    policy: DataFrame) -> DataFrame:
-    """One wide row per region joining risk, profile, specialisation and
-    policy metrics (all one-row-per-region tables, NULL-safe on the key)."""
-    out = risk.select("state", "risk_score", "level")
-    a = analysis.select(F.col("state").alias("_s1"), "innovation_intensity", "specialization")
-    s = specialization.select(F.col("state").alias("_s2"), "top_domain", "avg_skill")
-    p = policy.select(F.col("state").alias("_s3"), r1("skill_gap").alias("skill_gap"))
-    out = out.join(a, out["state"].eqNullSafe(a["_s1"]), "left")
-    out = out.join(s, out["state"].eqNullSafe(s["_s2"]), "left")
-    out = out.join(p, out["state"].eqNullSafe(p["_s3"]), "left")
-    return out.select("state", "risk_score", "level", "innovation_intensity",
-                      "specialization", "top_domain", "avg_skill", "skill_gap")
-
-
-
 
 def state_risk_by_month(clean: DataFrame, time_col: str = "submitted_at") -> DataFrame:
     """Regional risk per calendar month of submission, with the change from
@@ -263,7 +247,7 @@ def state_dashboard_single_pass(clean: DataFrame) -> DataFrame:
     per_state = per_state.select(
         "state", r1(score).alias("risk_score"), band(score, RISK_LEVELS, "Low").alias("level"),
         r1("_innovation").alias("innovation_intensity"),
-        r1(F.lit(75.0) - F.col("_mean_score")).alias("skill_gap"))
+        (F.lit(75.0) - F.col("_mean_score")).alias("skill_gap"))
     pairs = clean.groupBy("state", "domain").agg(F.count(F.lit(1)).alias("n"),
                                                   F.avg("skill_score").alias("mean_score"))
     picks = pairs.groupBy("state").agg(

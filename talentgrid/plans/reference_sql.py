@@ -293,7 +293,7 @@ STATE_DASHBOARD_SQL = f"""WITH {CLEAN_PROFILES_CTE},
 {STATE_SPECIALIZATION_CTE},
 {POLICY_METRICS_CTE}
 SELECT r.state, r.risk_score, r.level, a.innovation_intensity, a.specialization,
-  s.top_domain, s.avg_skill, {_r("p.skill_gap")} AS skill_gap
+  s.top_domain, s.avg_skill, p.skill_gap
 FROM risk r
 LEFT JOIN regional a ON r.state IS NOT DISTINCT FROM a.state
 LEFT JOIN special s ON r.state IS NOT DISTINCT FROM s.state

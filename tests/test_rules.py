@@ -303,3 +303,28 @@ def test_explanation_and_confidence_variants(spark):
     got = spark.createDataFrame([(True, 72.0), (False, 72.0), (True, 40.0)], "a boolean, m double") \
         .select(conf["confidence"].alias("c")).collect()
     assert [r.c for r in got] == [52.0, 72.0, 30.0]
+
+
+def test_opportunity_and_reasoning_texts_follow_the_rules(spark):
+    domains = [*scoring.PLATFORM_DOMAINS, "Healthcare", None]
+    df = profile_rows(spark, [{"domain": d, "skill_score": s, "economic_activity": e, "digital_presence": g}
+                              for d in domains for s, e, g in ((59.0, 49.0, 49.0), (60.0, 50.0, 69.0),
+                                                               (90.0, None, 70.0))])
+    found = scoring.opportunity_matches(F.col("skill_score"), F.col("domain"))
+    rows = df.select("domain", "skill_score", *(c.alias(k) for k, c in found.items())).collect()
+    for r in rows:
+        low = {59.0: (3, 3, 4), 60.0: (1, 0, 2), 90.0: (1, 0, 1)}[r.skill_score]
+        assert (len(set(r.training)), len(set(r.schemes)), len(set(r.digital))) == low
+        assert len(set(r.platforms)) == (3 if r.domain in scoring.PLATFORM_DOMAINS else 1)
+    assert len({tuple(r.platforms) for r in rows}) == len(scoring.PLATFORM_DOMAINS) + 1
+    names = spark.createDataFrame([(d,) for d in [*scoring.DEMAND_DOMAINS, "Retail & sales", None]], "d string")
+    said = names.select("d", *(c.alias(k) for k, c in scoring.domain_reasoning(F.col("d")).items())).collect()
+    assert len({r.reasoning for r in said}) == 12 and [r.templated for r in said] == [False] * 10 + [True] * 2
+    assert said[-1].reasoning == "General domain analysis based on skill pattern recognition"
+
+
+def test_dashboard_gap_is_not_rounded(spark):
+    from talentgrid.operators import regional
+    df = profile_rows(spark, [{"state": "A", "skill_score": x} for x in (80.0, 81.0, 81.0)])
+    (row,) = regional.state_dashboard_single_pass(df).collect()
+    assert abs(row.skill_gap - (75 - 242 / 3)) < 1e-9
