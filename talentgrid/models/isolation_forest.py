@@ -174,7 +174,7 @@ class IsolationForest:
     def __init__(self, num_trees: int = 100, max_samples: int = 256,
                  contamination: float = 0.03, seed: int = 42,
                  features_col: str = "features", key_col: str = "profile_id",
-                 pool_factor: int = 20):
+                 pool_factor: int = 2):
         self.num_trees = num_trees
         self.max_samples = max_samples
         self.contamination = contamination
@@ -184,9 +184,9 @@ class IsolationForest:
         self.pool_factor = pool_factor
 
     def _pool(self, df: DataFrame, n: int) -> DataFrame:
-        """A seeded Bernoulli pool of about pool_factor x psi rows: every tree
-        draws its psi rows from it, so its size is fixed by the parameters."""
-        target = self.pool_factor * min(self.max_samples, n)
+        """A seeded Bernoulli pool of about pool_factor x trees x psi rows, enough for
+        every tree to have rows of its own; its size is fixed by the parameters."""
+        target = self.pool_factor * self.num_trees * min(self.max_samples, n)
         rate = min(1.0, target / max(n, 1))
         h = F.pmod(F.xxhash64(F.lit(self.seed), F.col(self.key_col)), F.lit(1 << 53))
         pooled = df.select(self.key_col, self.features_col)
@@ -202,24 +202,21 @@ class IsolationForest:
             raise ValueError("cannot fit an isolation forest on no rows")
         psi = min(self.max_samples, n)
         height = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
-        pool = self._pool(df, n)
-        # Every pool row is offered to every tree (the pool is bounded by the
-        # parameters); each tree keeps the psi keys with its smallest hash.
-        # Only (tree, key, hash) is ranked; the features are attached to the
-        # chosen trees x psi keys afterwards, from the small pool.
-        offers = (pool.select(self.key_col).distinct()
-                  .withColumn("tree_id", F.explode(F.sequence(F.lit(0),
-                                                              F.lit(self.num_trees - 1))))
-                  .withColumn("_h", F.xxhash64(F.lit(self.seed), F.col("tree_id"),
-                                               F.col(self.key_col))))
-        w = Window.partitionBy("tree_id").orderBy("_h", self.key_col)
-        chosen = (offers.withColumn("_r", F.row_number().over(w))
-                  .filter(F.col("_r") <= psi).select("tree_id", self.key_col))
-        # Rows sharing a key are copies (profile ids, or a hash of the whole
-        # row), so one row per key is attached.
-        sample = (chosen.join(pool.dropDuplicates([self.key_col]), self.key_col)
-                  .select("tree_id", self.features_col))
-        seed, fcol = self.seed, self.features_col
+        pool, seed = self._pool(df, n), self.seed
+        # Each pool row is offered to as many trees as it takes to offer every tree
+        # pool_factor x psi rows: to one in a large table, to all in a small one. A tree
+        # keeps the psi rows with its smallest hashes; repeats of a row count as rows.
+        times = min(self.num_trees, -(-self.pool_factor * self.num_trees * psi // n))
+        copies = Window.partitionBy(self.key_col).orderBy(F.lit(0))
+        offers = (pool.withColumn("_copy", F.row_number().over(copies))
+                  .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
+                  .withColumn("tree_id", F.pmod(F.xxhash64(F.lit(seed), self.key_col, "_copy") + F.col("_turn"),
+                                                F.lit(self.num_trees)).cast("int"))
+                  .withColumn("_h", F.xxhash64(F.lit(seed), "tree_id", self.key_col, "_copy")))
+        w = Window.partitionBy("tree_id").orderBy("_h", self.key_col, "_copy")
+        sample = (offers.withColumn("_r", F.row_number().over(w))
+                  .filter(F.col("_r") <= psi).select("tree_id", self.features_col))
+        fcol = self.features_col
 
         def grow_tree(pdf: pd.DataFrame) -> pd.DataFrame:
             tree_id = int(pdf["tree_id"].iloc[0])
