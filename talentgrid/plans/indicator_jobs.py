@@ -101,7 +101,7 @@ def clean_indicators(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Write the clean indicator table with its quarantine and return the
     kept rows read back from it."""
     out_dir = out_dir or scratch_path(spark, "tables", "clean_indicators",
-                                      os.path.basename(os.path.normpath(base_dir)))
+                                      folder_tag(base_dir))
     write_clean_indicators(raw_indicators(spark, base_dir), out_dir)
     return read_clean_indicators(spark, out_dir, "kept")
 

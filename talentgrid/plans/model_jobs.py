@@ -25,7 +25,7 @@ from talentgrid.operators import features as feat
 from talentgrid.operators import scoring
 from talentgrid.operators.cleaning import is_healed
 from talentgrid.operators.versions import once_per_key
-from talentgrid.plans.views import clean_view, folder_tag, latest_profiles
+from talentgrid.plans.views import clean_view, folder_tag, input_fingerprint, latest_profiles
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_table
 
@@ -37,8 +37,9 @@ _MEMO: dict[tuple, object] = {}
 
 
 def memo(spark: SparkSession, base_dir: str, name: str, build):
-    """Build once per session and input folder, then reuse."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
+    """Build once per session and state of the input folder, then reuse."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name,
+           input_fingerprint(spark, base_dir))
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]

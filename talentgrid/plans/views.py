@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,9 @@ def input_fingerprint(spark: SparkSession, path: str) -> int:
 
 
 def _memo(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
+    """Build once per session and state of the profiles table, then reuse."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name,
+           input_fingerprint(spark, table_path(base_dir, "profiles")))
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
@@ -58,13 +61,18 @@ def _table_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     return scratch_path(spark, "tables", name, folder_tag(base_dir))
 
 
+def _new_table_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A folder that no other build or application writes to or reads from."""
+    return os.path.join(_table_dir(spark, name, base_dir), uuid.uuid4().hex)
+
+
 def ingested_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the ingested profile table and return it read back."""
     def build():
         raw = read_profiles(spark, base_dir)
         if raw.isEmpty():
             raise EmptyInputError(f"{table_path(base_dir, 'profiles')} has no rows")
-        out = _table_dir(spark, "profiles", base_dir)
+        out = _new_table_dir(spark, "profiles", base_dir)
         raw.dropDuplicates().write.mode("overwrite").parquet(out)
         return spark.read.schema(schemas.PROFILES).parquet(out)
     return _memo(spark, base_dir, "ingested", build)
@@ -87,7 +95,7 @@ def clean_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean profile table (documented columns) and return it."""
     def build():
         return clean_profiles(read_profiles(spark, base_dir), columns=CLEAN_COLUMNS,
-                              write_to=_table_dir(spark, "clean_profiles", base_dir))
+                              write_to=_new_table_dir(spark, "clean_profiles", base_dir))
     return _memo(spark, base_dir, "clean", build)
 
 

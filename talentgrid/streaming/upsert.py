@@ -23,6 +23,7 @@ and an older version never replaces a newer one.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from talentgrid.models.store import exists, read_json, write_json
+from talentgrid.models.store import delete_folder, exists, read_json, write_json
 from talentgrid.operators.versions import latest_per_key
 
 MIN_BUCKETS = 8
@@ -63,7 +64,7 @@ def read_current(spark: SparkSession, target: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(data).select(*schema.fieldNames())
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructType,
+def upsert_batch(batch: DataFrame, batch_id: int | str, target: str, schema: StructType,
                  key: str = "profile_id", order: Sequence[str] = ("submitted_at",),
                  buckets: int | None = None) -> None:
     """Merge one micro-batch into the bucketed target table.
@@ -112,6 +113,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, schema: StructTyp
         cached.unpersist()
     write(spark.read.parquet(staging), data, dynamic=True, n=n)
     write_json(spark, committed, {"batch": batch_id})
+    delete_folder(spark, staging)  # written by this call, and applied
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made this checkpoint.
+
+    Batches are counted from 0 again under a new checkpoint, so a batch is named by both.
+    """
+    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first()["value"])["id"]
 
 
 def stream_upserts(source: DataFrame, target: str, checkpoint: str, schema: StructType,
@@ -123,7 +133,8 @@ def stream_upserts(source: DataFrame, target: str, checkpoint: str, schema: Stru
     tables). The stream runs with ``availableNow`` and returns its handle.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, target, schema, key, order, buckets)
+        name = f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        upsert_batch(batch, name, target, schema, key, order, buckets)
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 

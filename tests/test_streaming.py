@@ -111,3 +111,25 @@ def test_upsert_batch_is_idempotent_and_keeps_newest(spark):
     upsert_batch(newer, 3, target, schema)
     got = sorted((r.profile_id, r.v) for r in read_current(spark, target, schema).collect())
     assert got == [(1, "b"), (2, "y"), (3, "z")]
+
+
+def test_new_checkpoint_and_new_files_are_not_skipped(spark, odd_dir):
+    from talentgrid.plans import analytics, views
+    from talentgrid.streaming.upsert import read_current, stream_upserts
+    raw = spark.read.schema(schemas.PROFILES).parquet(os.path.join(odd_dir, "profiles.parquet"))
+    half = F.pmod("profile_id", F.lit(2)) == 0
+    base, target = tempfile.mkdtemp(prefix="run-stream-"), tempfile.mkdtemp(prefix="run-upsert-")
+    table = os.path.join(base, "profiles.parquet")
+    os.makedirs(table)
+    write_part(raw.filter(half), table, "a")
+    before = analytics.dataset_summary(spark, base).first()
+    for part in ("a", "b"):
+        if part == "b":
+            write_part(raw.filter(~half), table, part)
+        query = stream_upserts(jobs.read_stream(spark, base, "profiles"), target,
+                               tempfile.mkdtemp(prefix="run-checkpoint-"), schemas.PROFILES)
+        query.awaitTermination()
+    want = raw.select("profile_id").distinct().count()
+    assert read_current(spark, target, schemas.PROFILES).count() == want
+    assert views.latest_profiles(spark, base).count() == want
+    assert analytics.dataset_summary(spark, base).first() != before
