@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,10 +91,16 @@ class Encoder:
         return ids, offsets
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder per Python worker, so tasks go on with the words of earlier ones."""
+    return Encoder(path)
+
+
 def encoded_slices(batches: Iterator[pa.RecordBatch], path: str, end_id: int
                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of batches with the ids of their texts, ``end_id`` after each text."""
-    encoder = Encoder(path)
+    encoder = _encoder(path)
     for batch in batch_slices(batches, limit=2 * SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ended = np.insert(ids, offsets[1:], end_id).astype(np.uint32)
