@@ -146,3 +146,13 @@ def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     spot = hashes & np.uint64(64 * len(bits) - 1)
     word = bits[(spot >> np.uint64(6)).astype(np.int64)]
     return ((word >> (spot & np.uint64(63))) & np.uint64(1)).astype(bool)
+
+
+def overlaps(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> np.ndarray:
+    """Whether each (start, end) shares a place with any of ``taken``."""
+    if not spans or not taken:
+        return np.zeros(len(spans), bool)
+    starts, ends = np.array(spans).T
+    first, last = np.array(sorted(taken)).T
+    reach = np.concatenate([[-1], np.maximum.accumulate(last)])
+    return reach[np.searchsorted(first, ends)] > starts

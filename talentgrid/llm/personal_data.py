@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.llm.buffers import batch_slices
+from talentgrid.llm.buffers import batch_slices, overlaps
 from talentgrid.llm.tables import text_rows
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -188,10 +188,10 @@ def _spans(text: str, field: SkipChainField) -> list[dict]:
     found = [(*span, "pattern") for span in pattern_spans(text)]
     nodes = read_nodes(text)
     if nodes.spans:
-        covered = sorted((a, b) for _, a, b, _ in found)
         chance = field.marginals(nodes)
-        for (start, end), label, sure in zip(nodes.spans, chance.argmax(axis=1), chance.max(axis=1)):
-            if label and sure >= SURE and not any(a < end and start < b for a, b in covered):
+        free = ~overlaps(nodes.spans, [(a, b) for _, a, b, _ in found])
+        for (start, end), label, sure, add in zip(nodes.spans, chance.argmax(axis=1), chance.max(axis=1), free):
+            if label and sure >= SURE and add:
                 found.append((LABELS[label], start, end, "field"))
     found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return [dict(zip(("kind", "start", "end", "found_by"), s)) for s in found]

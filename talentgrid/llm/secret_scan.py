@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.llm.buffers import batch_slices
+from talentgrid.llm.buffers import batch_slices, overlaps
 from talentgrid.llm.tables import text_rows
 
 KEYWORDS = "password|passwd|secret|token|api_?key"
@@ -90,11 +90,10 @@ def fit_randomness_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Ran
 def _spans(text: str, kinds: list[str], tokens: bool, model: RandomnessModel) -> list[dict]:
     found = [(start, end, kind, "pattern") for kind in kinds for start, end in pattern_spans(kind, text)]
     if tokens:
-        taken = sorted(found)
-        for m in TOKEN.finditer(text):
-            if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and model.is_random(m[0])
-                    and not any(a < m.end() and m.start() < b for a, b, *_ in taken)):
-                found.append((*m.span(), "random", "model"))
+        random = [m.span() for m in TOKEN.finditer(text) if re.search("[0-9]", m[0])
+                  and re.search("[A-Za-z]", m[0]) and model.is_random(m[0])]
+        taken = overlaps(random, [(a, b) for a, b, *_ in found])
+        found += [(*span, "random", "model") for span, known in zip(random, taken) if not known]
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return [dict(zip(("start", "end", "kind", "found_by"), s)) for s in found]
 

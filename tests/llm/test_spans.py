@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from talentgrid.llm import personal_data, secret_scan
+from talentgrid.llm.buffers import overlaps
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 PERSONAL = {
@@ -92,3 +93,8 @@ def test_every_row_has_a_result(spark):
     none = docs.limit(0)
     assert secret_scan.find_secrets(none, secret_scan.fit_randomness_model(none)).count() == 0
     assert personal_data.find_personal_data(none, personal_data.fit_personal_data_model(none)).count() == 0
+
+
+@given(*[st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6)).map(lambda s: (s[0], s[0] + s[1])))] * 2)
+def test_overlaps_match_a_plain_comparison(spans, taken):
+    assert list(overlaps(spans, taken)) == [any(a < end and start < b for a, b in taken) for start, end in spans]
