@@ -44,6 +44,16 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (both & np.uint64(WEIGHTS - 1)).astype(np.int64), 2 * firsts
 
 
+def _counted_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of each text: its distinct features and the bias, and their scaled counts."""
+    for batch in batch_slices(iter([pa.record_batch([texts], names=["text"])])):
+        found, offsets = features(batch["text"])
+        for a, b in zip(offsets, offsets[1:]):
+            at, n = np.unique(found[a:b], return_counts=True)
+            yield (np.append(at, WEIGHTS).astype(np.int32),
+                   np.append(n / np.sqrt(max(1, b - a)), 1.0).astype(np.float32))
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray
@@ -63,9 +73,7 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, rounds: int = 4, rate: floa
     ``rate`` scales the steps, ``l1`` is the strength a weight needs to leave zero and
     ``l2`` pulls weights back to it.
     """
-    found, offsets = features(texts)
-    rows = [np.unique(found[a:b], return_counts=True) for a, b in zip(offsets, offsets[1:])]
-    rows = [(np.append(i, WEIGHTS), np.append(n / np.sqrt(max(1, n.sum())), 1.0)) for i, n in rows]
+    rows = list(_counted_features(texts))
     lead, squares = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
 
     def weight(at: np.ndarray) -> np.ndarray:

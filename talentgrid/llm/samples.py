@@ -18,21 +18,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     """About ``per_label`` rows (text, label) of each label, or all where there are fewer.
 
     ``labels`` holds doc_id and the label. Rows are chosen by a hash of their doc_id, so
-    the choice is even over the table and repeatable, and only chosen texts are moved.
+    the choice is even over the table and repeatable. The chosen ids, a bounded number, go
+    to the texts, so only chosen texts are moved.
     """
     counts = labels.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    most = 2 * per_label * max(1, len(counts))
     share = F.lit(0)
     for value, n in counts:  # one row per label
         share = F.when(F.col(label) == F.lit(value), F.lit(int(_STEPS * min(1.0, per_label / n)))
                        ).otherwise(share)
-    widest = max((min(1.0, per_label / n) for _, n in counts), default=0.0)
-    chosen = labels.where(_dealt() < share).select("doc_id", F.col(label).alias("label"))
-    texts = docs.where((_dealt() < int(_STEPS * widest)) & F.col("text").isNotNull())
+    chosen = labels.where(_dealt() < share)
     if labels is docs:
-        return texts.where(_dealt() < share).select(
-            "text", F.col(label).alias("label")).limit(2 * per_label * max(1, len(counts))).toArrow()
-    return (texts.select("doc_id", "text").join(chosen.dropDuplicates(["doc_id"]), "doc_id")
-            .select("text", "label").limit(2 * per_label * max(1, len(counts))).toArrow())
+        return (chosen.where(F.col("text").isNotNull()).select("text", F.col(label).alias("label"))
+                .limit(most).toArrow())
+    ids = chosen.select("doc_id", F.col(label).alias("label")).dropDuplicates(["doc_id"]).limit(most)
+    return (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+            .select("text", "label").limit(most).toArrow())
 
 
 TRUSTED_SAMPLE = 20_000
