@@ -316,10 +316,11 @@ def skill_model_drift(spark: SparkSession, base_dir: str, folder: str | None = N
     """How the saved skill model fits recent submissions against earlier ones.
 
     Clean profiles submitted within ``recent_days`` of the latest submission
-    form the 'recent' segment, the rest 'earlier'. Both are scored with the
-    saved model (trained and saved first if none is) in one pass, and the
-    metrics of ``regression_metrics`` are computed per segment in one grouped
-    aggregate, with the mean label and prediction of each segment.
+    form the 'recent' segment, the rest 'earlier'. Only the held-out share of
+    both is scored with the saved model (trained and saved first if none is),
+    as a model fits the rows it has learned from too well to show drift. The
+    metrics are those of ``regression_metrics`` per segment, with the mean
+    label and prediction of each segment.
     """
     folder = folder or model_dir(spark, SKILL_TAG, base_dir)
     if load_skill_model(spark, folder) is None:
@@ -327,7 +328,7 @@ def skill_model_drift(spark: SparkSession, base_dir: str, folder: str | None = N
     _, model, _ = load_skill_model(spark, folder)
     clean = clean_view(spark, base_dir)
     latest = clean.agg(F.max("submitted_at")).first()[0]
-    data = (feat.with_model_features(clean)
+    data = (feat.with_model_features(clean.filter(reg.split_column("profile_id")))
             .select("profile_id", "submitted_at", feat.feature_array().alias("features"),
                     F.coalesce(F.col("skill_score"), F.lit(50.0)).alias("label"))
             .withColumn("vec", array_to_vector("features")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,9 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, written tables and stream state.
 
     It is read from ``spark.checkpoint.dir`` (the cluster's shared folder).
-    Only when the setting is absent, as in local tests, a fresh scratch
-    folder is made and used for the rest of the application (also as the
-    context's RDD checkpoint folder).
+    Only when the setting is absent and Spark runs in this one process, as
+    in local tests, a fresh scratch folder is made and used for the rest of
+    the application (also as the context's RDD checkpoint folder). A cluster
+    needs the setting: its machines do not see each other's folders.
     """
     app = spark.sparkContext.applicationId
     if app in _ROOTS:
@@ -62,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="talentgrid-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -212,7 +212,30 @@ def test_model_drift_segments_match_their_metrics(spark, sf_small):
     rows = {r.segment: r for r in skill_model_drift(spark, sf_small).collect()}
     assert set(rows) <= {"recent", "earlier"} and rows
     total = sum(r.samples_tested for r in rows.values())
-    from talentgrid.plans.views import clean_view
-    assert total == clean_view(spark, sf_small).count()
+    from talentgrid.plans.model_jobs import train_test_split
+    assert total == train_test_split(spark, sf_small).filter("is_test").count()
     for r in rows.values():
         assert r.rmse >= r.mae >= 0 and r.r2 <= 1
+
+
+def test_saved_domain_classifier_names_domains(spark, sf_small, tmp_path):
+    from talentgrid.plans import domain_classifier as dc
+    folder = str(tmp_path / "domain")
+    assert dc.load_domain_classifier(spark, folder) is None
+    dc.train_domain_classifier(spark, sf_small, rounds=1, folder=folder)
+    model, labels = dc.load_domain_classifier(spark, folder)
+    expected = {r.profile_id: r.predicted_class
+                for r in dc.classifier_test_predictions(spark, sf_small, rounds=1).collect()}
+    _, _, rows = dc._classifier(spark, sf_small, 1)
+    again = model.transform(rows.filter("is_test")).select("profile_id", "prediction").collect()
+    assert expected and {r.profile_id: labels[int(r.prediction)] for r in again} == expected
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from talentgrid.session import checkpoint_root
+    unset = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(applicationId="no-folder", master="spark://host:7077", getConf=lambda: unset)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf=unset))
