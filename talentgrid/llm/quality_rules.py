@@ -72,14 +72,16 @@ def _repeated_lines(text: Column) -> Column:
 def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with the log-ratio (trusted against raw) of every bucket, in order.
 
-    Counts cover every text of both tables and are summed before any shuffle.
+    Both counts cover every text they are about. They come from one pass and are summed
+    before any shuffle.
     """
-    counts = docs.select(F.explode(_features(F.col("text"))).alias("bucket")) \
-        .groupBy("bucket").agg(F.count("*").alias("raw"))
-    target = trusted.select(F.explode(_features(F.col("text"))).alias("bucket")) \
-        .groupBy("bucket").agg(F.count("*").alias("target"))
+    # The trusted ids grow with the corpus, so they are never sent whole to every task.
+    known = trusted.select(F.col("doc_id").alias("trusted_id")).distinct().hint("shuffle_hash")
+    counts = (docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("trusted_id"), "left")
+              .select("trusted_id", F.explode(_features(F.col("text"))).alias("bucket"))
+              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted_id").alias("target")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    both = (every.join(counts, "bucket", "left").join(target, "bucket", "left")
+    both = (every.join(counts, "bucket", "left")
             .select("bucket", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"),
                     (F.coalesce("target", F.lit(0)) + 1).alias("target")))
     return both.agg(
@@ -91,7 +93,7 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Counts, rule results and the verdict on every whole text.
 
-    ``docs`` has doc_id and text; ``trusted`` a text column of documents known to be
+    ``docs`` has doc_id and text; ``trusted`` the doc_id of all documents known to be
     good. Words are separated by white space. Returns doc_id, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, score, base_failed (fewer than 50 words, or
     more than half of them in repeated three-word windows) and kept (passes that rule

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from talentgrid.llm import (decontamination, jaccard_join, language, packing, personal_data, quality,
                             quality_rules, repeats, secret_scan, token_files)
-from talentgrid.llm.samples import trusted_texts
 from talentgrid.llm.tokens import tokenizer_path
 from talentgrid.session import scratch_path
 
@@ -100,9 +99,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the quality rules and read like documents labelled good?"""
-    docs = table(spark, sf_dir, "documents")
-    trusted = trusted_texts(docs, table(spark, sf_dir, "labels"))
-    return quality_rules.apply_quality_rules(docs, trusted)
+    trusted = table(spark, sf_dir, "labels").where("quality = 1")
+    return quality_rules.apply_quality_rules(table(spark, sf_dir, "documents"), trusted)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

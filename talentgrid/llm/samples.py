@@ -34,13 +34,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     ids = chosen.select("doc_id", F.col(label).alias("label")).dropDuplicates(["doc_id"]).limit(most)
     return (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
             .select("text", "label").limit(most).toArrow())
-
-
-TRUSTED_SAMPLE = 20_000
-
-
-def trusted_texts(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPLE) -> DataFrame:
-    """Texts of about ``sample`` documents labelled quality 1, or of all where fewer."""
-    good = labels.where("quality = 1").select("doc_id")
-    share = _dealt() < int(_STEPS * min(1.0, sample / max(1, good.count())))
-    return docs.where(share).select("doc_id", "text").join(good.where(share), "doc_id", "left_semi").select("text")
