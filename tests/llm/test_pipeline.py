@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from talentgrid.llm import stages
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -38,3 +39,18 @@ def test_empty_corpus(spark, tmp_path):
     documents(spark, rows=ODD_ROWS).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_are_judged_one_by_one(spark, tmp_path):
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30))
+    x, y, z, passage, clean, other = (text() for _ in range(6))
+    rows = [(3, x), (3, y), (1, y), (5, x), (None, z), (None, z), (None, y), (None, clean), (None, passage),
+            (7, other), (7, passage + " end")]
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, rows)
+    one_each = stages.keep_one_of_similar(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
+    assert len(one_each) == 6 and set(one_each) == {
+        (3, x), (1, y), (None, z), (None, clean), (7, other), (7, passage + " end")}
+    left = stages.drop_contaminated(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
+    assert len(left) == 9 and set(left) == {(i, t) for i, t in rows if passage not in t}
