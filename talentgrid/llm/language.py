@@ -120,9 +120,13 @@ def fit_network(texts: pa.Array, labels: list[str], rounds: int = 5, batch: int
     return net
 
 
+def has_letter(texts: pa.Array) -> pa.BooleanArray:
+    return pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
+
+
 def predict(net: ByteNetwork, texts: pa.Array, table: np.ndarray) -> tuple[list[str], np.ndarray]:
     """Language and score of each whole text: the mean over all its windows."""
-    lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(False)
+    lettered = has_letter(texts).to_numpy(False)
     if not net.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     data, offsets = text_bytes(texts)
@@ -167,12 +171,19 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language: not null, and with a letter."""
+    """The rows of ``docs`` whose text is in some language: not null, and with a letter.
+
+    This also holds for a network that has learned no language, as from a corpus without
+    any ``lang``: it cannot name the language of a text, but every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def keep(batches: Iterator[pa.RecordBatch]):
         table = shared.value.table()
         for batch in batch_slices(batches):
+            if not shared.value.languages:
+                yield batch.filter(has_letter(batch["text"]))
+                continue
             languages, _ = predict(shared.value, batch["text"], table)
             yield batch.filter(pa.array([x != UNDETERMINED for x in languages], pa.bool_()))
 

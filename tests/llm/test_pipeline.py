@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from talentgrid.llm import stages
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -54,3 +56,10 @@ def test_rows_are_judged_one_by_one(spark, tmp_path):
         (3, x), (1, y), (None, z), (None, clean), (7, other), (7, passage + " end")}
     left = stages.drop_contaminated(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
     assert len(left) == 9 and set(left) == {(i, t) for i, t in rows if passage not in t}
+
+
+def test_corpus_without_languages_stays(spark, tmp_path):
+    rows = [(1, "some words"), (2, "één"), (None, "no id"), (3, "12 #"), (4, ""), (5, None)]
+    docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    kept = stages.keep_languages(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
+    assert len(kept) == 3 and set(kept) == set(rows[:3])
