@@ -15,16 +15,19 @@ WINDOW_POINTS = 6
 TREND_DIVISOR = 6.0
 
 
+# The whole text must be one flat array: brackets only at its ends, JSON white space
+# around it, and none of the quotes and names (NaN, Infinity) that the parser would take.
+FLAT_ARRAY = r"""\A[ \t\n\r]*\[[^\[\]"'NI]*\][ \t\n\r]*\z"""
+
+
 def parse_history(c: str | Column) -> Column:
     """JSON array text to ARRAY<DOUBLE>; anything that is not an array is NULL.
 
-    ``from_json`` is native and vectorised per row; malformed or truncated
-    text parses to NULL in its permissive mode. Text that is valid JSON but
-    not an array (an object, a number) is ruled out explicitly.
+    ``from_json`` reads the first value of a text and ignores what follows, so the
+    outline of the text is tested first; truncated or malformed values parse to NULL.
     """
     c = col(c)
-    looks_like_array = F.ltrim(c).startswith("[")
-    return F.when(looks_like_array, F.from_json(c, HISTORY))
+    return F.when(c.rlike(FLAT_ARRAY), F.from_json(c, HISTORY))
 
 
 def velocity_columns(history: str | Column) -> dict[str, Column]:

@@ -11,6 +11,7 @@ from talentgrid import schemas
 from talentgrid.operators import indicators as ind
 from talentgrid.models.store import write_json
 from talentgrid.operators.versions import once_per_key
+from talentgrid.plans.views import folder_tag
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_table
 
@@ -51,7 +52,6 @@ def _report_dropped(spark: SparkSession, base_dir: str, name: str) -> dict:
 
 
 def _out_dir(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:
-    from talentgrid.plans.views import folder_tag
     return scratch_path(spark, "tables", name, folder_tag(base_dir), *parts)
 
 
@@ -100,8 +100,7 @@ def clean_indicators(spark: SparkSession, base_dir: str, out_dir: str | None = N
                      ) -> DataFrame:
     """Write the clean indicator table with its quarantine and return the
     kept rows read back from it."""
-    out_dir = out_dir or scratch_path(spark, "tables", "clean_indicators",
-                                      folder_tag(base_dir))
+    out_dir = out_dir or _out_dir(spark, "clean_indicators", base_dir)
     write_clean_indicators(raw_indicators(spark, base_dir), out_dir)
     return read_clean_indicators(spark, out_dir, "kept")
 

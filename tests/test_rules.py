@@ -17,11 +17,7 @@ FIVE = [  # state, domain, area, opportunity, access, learning_behavior, skill_s
     ("A", "Service Industry", "Urban", "High", "Limited", 90.0, 90.0),
     ("B", "Retail & Sales", "Semi-Urban", "Moderate", "Regular", 50.0, 50.0),
 ]
-DEMAND = [("Retail & Sales", 82.0), ("Manufacturing & Operations", 78.0),
-          ("Logistics & Delivery", 85.0), ("Agriculture & Allied", 75.0),
-          ("Construction & Skilled Trades", 80.0), ("Education & Training", 72.0),
-          ("Business & Administration", 70.0), ("Creative & Media", 65.0),
-          ("Service Industry", 88.0), ("Entrepreneurship", 76.0)]
+DEMAND = [("Retail & Sales", 71.0), ("Service Industry", 91.5), ("Glass Making", 57.0), ("Bee Keeping", 40.0)]
 
 
 def profile_rows(spark, rows, **overrides):
@@ -109,12 +105,9 @@ def test_policy(five, spark):
 def test_market_gap(spark, five):
     demand = spark.createDataFrame(DEMAND, schemas.DEMAND)
     gap = {r.domain: r for r in market.market_gap(demand, five).collect()}
-    assert len(gap) == 10
-    assert (gap["Retail & Sales"].supply_index, gap["Retail & Sales"].skill_gap,
-            gap["Retail & Sales"].status) == (63.3, 18.7, "Critical Shortage")
-    assert (gap["Service Industry"].supply_index, gap["Service Industry"].status) == \
-        (80.0, "Shortage")
-    assert gap["Entrepreneurship"].supply_index == 50.0
+    assert {d: (r.supply_index, r.skill_gap, r.status) for d, r in gap.items()} == {
+        "Retail & Sales": (63.3, 7.7, "Shortage"), "Service Industry": (80.0, 11.5, "Critical Shortage"),
+        "Glass Making": (50.0, 7.0, "Shortage"), "Bee Keeping": (50.0, -10.0, "Surplus")}
 
 
 def test_single_row_features(spark):
@@ -198,6 +191,15 @@ def test_history_velocity(spark):
     assert got[7].forecast_slope == pytest.approx((8 - 3) / 6)
 
 
+def test_history_must_be_one_json_array(spark):
+    texts = {"[1,2,3] junk": None, "[1,2,3]]": None, "[1,2": None, "[1,2,]": None, "[1],[2]": None, "[[1,2]]": None,
+             "[1, NaN]": None, "\n\t [1,2,3]\r\n": 3, "[1e1, -2.5]": 2, "[ ]": 0, "12": None, "": None,
+             "[" + "1.5," * 20_000 + "1]": 20_001}
+    df = spark.createDataFrame([(t, n) for t, n in texts.items()], "h string, want int")
+    found = df.select("want", velocity_columns("h")["points"].alias("points"), F.left("h", F.lit(20)).alias("h"))
+    assert found.where("not want <=> points").collect() == []
+
+
 def test_domain_without_history_is_stable(spark):
     df = profile_rows(spark, [{"domain": "X", "skill_history": "[5]"},
                               {"domain": "X", "skill_history": "oops"},
