@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.llm import (decontamination, jaccard_join, language, packing, personal_data, quality,
-                            quality_rules, repeats, secret_scan, token_files)
+                            quality_rules, repeats, search, secret_scan, token_files)
 from talentgrid.llm.tokens import tokenizer_path
 from talentgrid.session import scratch_path
 
@@ -111,3 +111,8 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of each document once strings of 200 bytes that occur twice are cut?"""
     return repeats.cut_repeats(table(spark, sf_dir, "documents"), length=200)
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which ten documents match each benchmark item best by their terms?"""
+    return search.rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=10)
