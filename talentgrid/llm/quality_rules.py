@@ -97,15 +97,15 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float
     good. Words are separated by white space. Returns doc_id, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, score, base_failed (fewer than 50 words, or
     more than half of them in repeated three-word windows) and kept (passes that rule
-    and scores at least ``least_score``). Null and empty texts have no words and are not
-    kept. Each row has its own result, also where doc_ids repeat or are null.
+    and scores at least ``least_score``). Null, empty and blank texts have no words, score 0
+    and are not kept. Each row has its own result, also where doc_ids repeat or are null.
     """
     # One number for each of a fixed number of buckets, as a constant of the next plan.
     (ratios,) = likeness_weights(docs, trusted).first()
     weights = F.split(F.lit(" ".join(map(repr, ratios))), " ").cast("array<double>")
     words = _words(F.col("text"))
-    score = _bind(_features(F.col("text")), lambda found: F.aggregate(
-        found, F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket)) / F.size(found))
+    score = _bind(_features(F.col("text")), lambda found: F.try_divide(F.aggregate(
+        found, F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket)), F.size(found)))
     counted = docs.select(
         "doc_id",
         _bind(words, lambda w: F.struct(
