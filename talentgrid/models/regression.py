@@ -9,7 +9,6 @@ Only model parameters and one-row metric tables reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
@@ -83,25 +82,23 @@ class SkillModels:
     feature_names: Sequence[str] = tuple(schemas.MODEL_FEATURES)
 
 
-def fit_all(train: DataFrame, test: DataFrame, rounds: int = 100, trees: int = 100,
-            depth: int = 3, rate: float = 0.1, seed: int = 42) -> SkillModels:
-    """Fit linear, forest and boosting on ``train`` (with a ``vec`` column),
-    score ``test`` and rank by rounded R^2 (ties in the listed order)."""
-    estimators = {
+def estimators(rounds: int = 100, trees: int = 100, depth: int = 3, rate: float = 0.1,
+               seed: int = 42) -> dict:
+    """The three regressors by name, in the order that breaks ties."""
+    return {
         "linear": linear_estimator(),
         "random_forest": forest_estimator(num_trees=trees, max_depth=depth, seed=seed),
         "gradient_boosting": boosting_estimator(rounds=rounds, rate=rate, max_depth=depth,
                                                 seed=seed),
     }
-    out = SkillModels()
-    # The three fits are independent Spark jobs: submitted from a small thread
-    # pool they share the cluster, so the total is about the slowest fit.
-    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
-        fitted = dict(zip(estimators, pool.map(lambda e: e.fit(train), estimators.values())))
+
+
+def rank_models(models: dict, test: DataFrame) -> SkillModels:
+    """Score ``test`` with each fitted model and rank them by rounded R^2, ties in the
+    order of ``models``."""
+    out = SkillModels(models=dict(models))
     rows = None
-    for order, name in enumerate(estimators):
-        model = fitted[name]
-        out.models[name] = model
+    for order, (name, model) in enumerate(models.items()):
         m = regression_metrics(model.transform(test)).select(
             F.lit(name).alias("model"), F.lit(order).alias("_order"), "*")
         rows = m if rows is None else rows.unionByName(m)
@@ -109,11 +106,19 @@ def fit_all(train: DataFrame, test: DataFrame, rounds: int = 100, trees: int = 1
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int"))
     collected = ranked.collect()
     out.chosen = next(r["model"] for r in collected if r["rank"] == 1)
-    spark = train.sparkSession
-    out.metrics = literal_table(spark, [tuple(r) for r in collected], ranked.schema).drop("_order")
+    out.metrics = literal_table(test.sparkSession, [tuple(r) for r in collected], ranked.schema).drop("_order")
     return out
 
 
+def in_fixed_order(df: DataFrame, parts: int, key: str = "profile_id") -> DataFrame:
+    """``df`` in ``parts`` partitions and an order that depend on its rows only.
+
+    Tree learners draw their samples by partition and place, so the same rows then give
+    the same model however they were stored.
+    """
+    return df.repartition(parts, key).sortWithinPartitions(key)
+
+
 def importances(model, names: Sequence[str] = schemas.MODEL_FEATURES) -> list[tuple]:
     """(feature, importance) of a fitted model: impurity importances for
     trees, signed coefficients for a linear model."""

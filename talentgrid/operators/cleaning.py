@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from talentgrid import schemas
 from talentgrid.functions.expressions import round_half_even
+from talentgrid.operators.medians import fit_medians
 from talentgrid.operators.versions import latest_per_key
 
 DEFAULT_EXCLUDED_DOMAINS = ("Healthcare",)
@@ -30,133 +31,7 @@ def exclude_domains(df: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DO
     return df.filter(~F.coalesce(F.col(column).isin(list(excluded)), F.lit(False)))
 
 
-# ---------------------------------------------------------------- medians
-
-def _middle_values(df: DataFrame, columns: Sequence[str], state: dict,
-                   restrict: bool) -> dict[str, float | None]:
-    """The median of each column from the two middle ranks k1, k2 (0-based):
-    the j-th smallest of m values (1-based) is percentile_disc at
-    (j - 0.5) / m, which leaves half a rank of margin against rounding.
-    With ``restrict`` only values inside each column's bracket are read."""
-    live = list(state)
-    cols = []
-    for i, c in enumerate(live):
-        x = F.col(c)
-        if restrict:
-            st = state[c]
-            x = F.when((x >= F.lit(st["lo"])) & (x <= F.lit(st["hi"])), x)
-        cols.append(x.alias(f"_in_{i}"))
-    picks = []
-    for i, c in enumerate(live):
-        st = state[c]
-        base, m = (st["below"], st["m"]) if restrict else (0, st["n"])
-        for tag, rank in (("a", st["k1"]), ("b", st["k2"])):
-            picks.append(F.expr(f"percentile_disc({(rank - base + 0.5) / m!r}) "
-                                f"WITHIN GROUP (ORDER BY _in_{i})").alias(f"{tag}_{i}"))
-    row = df.select(*cols).agg(*picks).first()
-    out: dict[str, float | None] = {c: None for c in columns}
-    for i, c in enumerate(live):
-        a, b = row[f"a_{i}"], row[f"b_{i}"]
-        out[c] = a if a == b else a + (b - a) * 0.5
-    return out
-
-
-def _median_from_bracket(df: DataFrame, columns: Sequence[str], accuracy: int,
-                         max_exact: int = 200_000, max_rounds: int = 6
-                         ) -> dict[str, float | None]:
-    """Exact medians without buffering whole columns in one task.
-
-    1. One pass: the non-null count n and an approximate bracket [lo, hi]
-       around the middle ranks (``percentile_approx`` has a rank error of at
-       most n / accuracy, so quantiles 0.5 -/+ 2/accuracy enclose both
-       middle values).
-    2. One pass: how many values lie below lo and inside the bracket. While
-       a bracket still holds more than ``max_exact`` values it is narrowed
-       by another approximate pass over the values inside it only (each
-       round divides its size by about accuracy / 6), so the exact step
-       below stays bounded however large the column is.
-    3. One pass: the two middle values, exactly, with ``percentile_disc``
-       over the bracket's values only.
-    Every pass is a partial aggregate; only per-column scalars reach the
-    driver.
-    """
-    delta = 2.0 / accuracy
-    probes = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
-    first = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                   *[F.percentile_approx(c, probes, accuracy).alias(f"b_{i}")
-                     for i, c in enumerate(columns)]).first()
-    state: dict[str, dict] = {}
-    for i, c in enumerate(columns):
-        n = first[f"n_{i}"]
-        if n:
-            lo, hi = first[f"b_{i}"]
-            state[c] = {"n": n, "lo": float(lo), "hi": float(hi),
-                        "k1": (n - 1) // 2, "k2": n // 2}   # 0-based middle ranks
-    out: dict[str, float | None] = {c: None for c in columns}
-    if not state:
-        return out
-
-    def inside(c):
-        return (F.col(c) >= F.lit(state[c]["lo"])) & (F.col(c) <= F.lit(state[c]["hi"]))
-
-    live = list(state)
-    for _ in range(max_rounds):
-        counts = df.agg(*[F.count_if(F.col(c) < F.lit(state[c]["lo"])).alias(f"below_{i}")
-                          for i, c in enumerate(live)],
-                        *[F.count_if(inside(c)).alias(f"in_{i}")
-                          for i, c in enumerate(live)]).first()
-        for i, c in enumerate(live):
-            st = state[c]
-            st["below"], st["m"] = counts[f"below_{i}"], counts[f"in_{i}"]
-            if not (st["below"] <= st["k1"] and st["k2"] < st["below"] + st["m"]):
-                raise RuntimeError(f"median bracket of {c} missed the middle rank")
-        wide = [c for c in live if state[c]["m"] > max_exact]
-        if not wide:
-            break
-        # Narrow the wide brackets with an approximate pass over their values.
-        exprs = []
-        for i, c in enumerate(wide):
-            st = state[c]
-            m = st["m"]
-            p_lo = max(0.0, (st["k1"] - st["below"] + 1) / m - delta)
-            p_hi = min(1.0, (st["k2"] - st["below"] + 1) / m + delta)
-            exprs.append(F.percentile_approx(F.when(inside(c), F.col(c)), [p_lo, p_hi],
-                                             accuracy).alias(f"r_{i}"))
-        narrowed = df.agg(*exprs).first()
-        for i, c in enumerate(wide):
-            lo, hi = narrowed[f"r_{i}"]
-            state[c]["lo"], state[c]["hi"] = float(lo), float(hi)
-
-    return _middle_values(df, columns, state, restrict=True)
-
-
-def fit_medians(df: DataFrame, columns: Sequence[str] = schemas.MEDIAN_FILLED,
-                exact: bool = True, accuracy: int = 10_000,
-                approx_accuracy: int = 10_000,
-                direct_limit: int = 200_000) -> dict[str, float | None]:
-    """Median of each column's non-null values (NULL when a column has none).
-
-    ``exact`` gives the middle value or the mean of the two middle values.
-    Columns with at most ``direct_limit`` values take it in one exact pass
-    (the percentile buffer then holds at most that many distinct values);
-    longer columns use the bracket method, whose exact step stays bounded.
-    Otherwise one ``percentile_approx`` pass returns a value whose rank is
-    within n/approx_accuracy of the middle (0.01% at the default).
-    """
-    cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    if not exact:
-        row = cast.agg(*[F.percentile_approx(c, 0.5, approx_accuracy).alias(c)
-                         for c in columns]).first()
-        return {c: (None if row[c] is None else float(row[c])) for c in columns}
-    counts = cast.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)]).first()
-    sizes = {c: counts[f"n_{i}"] for i, c in enumerate(columns)}
-    if max(sizes.values(), default=0) > direct_limit:
-        return _median_from_bracket(cast, list(columns), accuracy)
-    state = {c: {"n": n, "k1": (n - 1) // 2, "k2": n // 2} for c, n in sizes.items() if n}
-    if not state:
-        return {c: None for c in columns}
-    return _middle_values(cast, columns, state, restrict=False)
-
+# ------------------------------------------------------------- imputation
 
 def impute_with(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     """Replace NULL in each column by its fill value (a literal)."""
@@ -244,6 +119,10 @@ CLEAN_COLUMNS = [
 
 # Stand-in value ranges for columns a table lacks, by column kind.
 HEAL_CATEGORIES = {
+    "state": ["Maharashtra", "Karnataka", "Punjab", "Bihar", "Tamil Nadu", "Gujarat", "Kerala",
+              "Uttar Pradesh"],
+    "domain": ["Retail & Sales", "Manufacturing & Operations", "Agriculture & Allied",
+               "Construction & Skilled Trades"],
     "opportunity_level": ["High", "Moderate", "Low"],
     "digital_access": ["High", "Regular", "Limited", "Occasional"],
     "area_type": ["Urban", "Semi-Urban", "Rural"],

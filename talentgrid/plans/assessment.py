@@ -10,6 +10,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 from talentgrid import schemas
 from talentgrid.operators import evidence as ev
 from talentgrid.operators import questionnaire as qn
+from talentgrid.operators import requests as rq
 from talentgrid.operators import scoring
 from talentgrid.operators.versions import once_per_key
 from talentgrid.plans.views import folder_tag, input_fingerprint, latest_profiles
@@ -87,6 +88,12 @@ def unique_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return once_per_key(read_table(spark, base_dir, "assessment_requests"), "request_id")
 
 
+def complete_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request with its gaps filled from the worker's profile of that time."""
+    return rq.complete_requests(read_table(spark, base_dir, "assessment_requests"),
+                                read_table(spark, base_dir, "profiles"))
+
+
 def baseline_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-free score of every scoring request."""
     req = unique_requests(spark, base_dir)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from talentgrid import schemas
 from talentgrid.functions.expressions import literal_table, r2
 from talentgrid.models import regression as reg
-from talentgrid.models import store
+from talentgrid.models import store, tuning
 from talentgrid.models.isolation_forest import IsolationForest, flag
 from talentgrid.operators import features as feat
 from talentgrid.operators import scoring
@@ -71,24 +73,39 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return _training(spark, base_dir).select("profile_id", "is_test")
 
 
+def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows."""
+    data = _training(spark, base_dir)
+    return data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
+
+
+def _fitted(spark: SparkSession, base_dir: str, name: str):
+    """One fitted regressor; the others are not fitted for it."""
+    estimator = reg.estimators(SKILL_ROUNDS, SKILL_TREES, SKILL_DEPTH, SKILL_RATE)[name]
+    return memo(spark, base_dir, f"fit-{name}",
+                lambda: estimator.fit(_sides(spark, base_dir)[0]))
+
+
 def _fits(spark: SparkSession, base_dir: str) -> reg.SkillModels:
+    """All three regressors, compared on the test rows."""
     def build():
-        data = _training(spark, base_dir)
-        return reg.fit_all(data.filter(~F.col("is_test")), data.filter(F.col("is_test")),
-                           rounds=SKILL_ROUNDS, trees=SKILL_TREES, depth=SKILL_DEPTH,
-                           rate=SKILL_RATE)
+        _, test = _sides(spark, base_dir)
+        names = list(reg.estimators())
+        # Independent fits, submitted together so they share the cluster.
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            models = dict(zip(names, pool.map(lambda n: _fitted(spark, base_dir, n), names)))
+        return reg.rank_models(models, test)
     return memo(spark, base_dir, "fits", build)
 
 
 def _test_predictions(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    model = _fits(spark, base_dir).models[name]
-    test = _training(spark, base_dir).filter(F.col("is_test"))
-    return model.transform(test).select("profile_id", "label", "prediction")
+    model = _fitted(spark, base_dir, name)
+    return model.transform(_sides(spark, base_dir)[1]).select("profile_id", "label", "prediction")
 
 
 def fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares coefficients: intercept, then the 17 features."""
-    model = _fits(spark, base_dir).models["linear"]
+    model = _fitted(spark, base_dir, "linear")
     rows = [("intercept", float(model.intercept))] + reg.importances(model)
     return literal_table(spark, rows, StructType([StructField("term", StringType()),
                                                   StructField("weight", DoubleType())]))
@@ -194,6 +211,38 @@ def train_skill_model(spark: SparkSession, base_dir: str, folder: str | None = N
                           F.lit(version).alias("version"))
 
 
+DEFAULT_SETTINGS = (tuning.Setting(100, 0.1, 3), tuning.Setting(150, 0.08, 3), tuning.Setting(150, 0.1, 4))
+
+
+def tune_skill_model(spark: SparkSession, base_dir: str, test_share: float = 0.2,
+                     settings: Sequence[tuning.Setting] = DEFAULT_SETTINGS, seed: int = 42,
+                     folder: str | None = None) -> DataFrame:
+    """Train the boosted skill model with several settings, keep and save the best one.
+
+    ``test_share`` of the profiles is set aside first and only measures the saved model.
+    A fifth of the rest chooses the setting; the chosen one is then fitted on all of the
+    rest. Refuses stand-in scores. Metadata of the run is saved beside the model.
+    """
+    folder = folder or model_dir(spark, "tuned_skill", base_dir)
+    data = _training(spark, base_dir)
+    test = reg.split_column("profile_id", test_share, seed)
+    rest, held_out = data.where(~test), data.where(test)
+    scores = tuning.validation_scores(rest, settings, reg.split_column("profile_id", 0.2, seed + 1))
+    best = max(range(len(settings)), key=lambda i: scores[i])  # the first of equals
+    store.save_model(tuning.fit(rest, settings[best]), "gradient_boosting", os.path.join(folder, "regressor"))
+    model = store.load_model("gradient_boosting", os.path.join(folder, "regressor"))
+    measured = reg.regression_metrics(model.transform(held_out)).first()
+    rows = [(s.rounds, s.rate, s.depth, s.version, score, i == best, measured["r2"] if i == best else None,
+             measured["samples_tested"] if i == best else None) for i, (s, score) in enumerate(zip(settings, scores))]
+    result = literal_table(spark, rows, tuning.RESULT)
+    store.write_json(spark, os.path.join(folder, "metadata"), {
+        "kind": "gradient_boosting", "version": settings[best].version, "test_share": test_share,
+        "settings": [dict(zip(tuning.RESULT.fieldNames(), row)) for row in rows],
+        "features": list(schemas.MODEL_FEATURES), "train_rows": rest.count(), "test_rows": measured["samples_tested"],
+        "trained_at": dt.datetime.now(dt.timezone.utc).isoformat()})
+    return result
+
+
 def load_skill_model(spark: SparkSession, folder: str):
     """The saved metadata, regressor and forest, or None if none is saved."""
     meta = store.read_json(spark, os.path.join(folder, "metadata"))
@@ -237,16 +286,13 @@ def score_profiles(spark: SparkSession, base_dir: str, folder: str | None = None
 ROWS_PER_TREE_PARTITION = 1_000_000
 
 
-def sized_for_trees(df: DataFrame) -> DataFrame:
-    """Repartition training rows to about one partition per million rows.
+def sized_for_trees(df: DataFrame, key: str = "profile_id") -> DataFrame:
+    """Training rows in a fixed order, one partition per million rows.
 
-    Tree learners run several small jobs per round; on small inputs the
-    per-task overhead dominates, while large inputs keep one partition per
-    million rows so every executor gets work.
+    Tree learners run several small jobs per round, so many small partitions would
+    cost more than the work in them.
     """
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_TREE_PARTITION))
-    return df.repartition(parts) if parts < df.rdd.getNumPartitions() else df
+    return reg.in_fixed_order(df, max(1, -(-df.count() // ROWS_PER_TREE_PARTITION)), key)
 
 
 # ------------------------------------------------------ combined assessment

@@ -832,3 +832,23 @@ SELECT l.state, count(*) AS hidden_talent, count_if(v.verified) AS verified,
   {_r("100.0::DOUBLE * count_if(v.verified)::DOUBLE / count(*)::DOUBLE")} AS verified_pct
 FROM verified v LEFT JOIN latest l ON v.profile_id = l.profile_id
 GROUP BY l.state"""
+
+_OWN = [(c, f"CASE WHEN isnan(r.signals.{c}) THEN NULL ELSE r.signals.{c} END", "DOUBLE") for c in _BASE] + \
+    [(c, f"r.context.{c}", "VARCHAR") for c in ["state", "domain", "area_type", "digital_access",
+                                              "opportunity_level"]]
+
+COMPLETE_REQUESTS_SQL = f"""WITH req AS (
+  SELECT * FROM assessment_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at) = 1
+),
+raw AS (SELECT * REPLACE ({_NAN_FREE}) FROM profiles),
+pairs AS (
+  SELECT r.request_id AS id, p.* FROM req r JOIN raw p
+  ON p.profile_id = r.profile_id AND p.submitted_at <= r.requested_at
+  QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY p.submitted_at DESC) = 1
+)
+SELECT r.request_id, r.profile_id, r.requested_at,
+  {", ".join(f"coalesce({own}, CAST(p.{c} AS {kind})) AS {c}" for c, own, kind in _OWN)},
+  list_filter([{", ".join(f"CASE WHEN ({own}) IS NULL AND p.{c} IS NOT NULL THEN '{c}' END" for c, own, _ in _OWN)}],
+              lambda x: x IS NOT NULL) AS filled_fields,
+  p.submitted_at AS profile_submitted_at
+FROM req r LEFT JOIN pairs p ON p.id = r.request_id"""

@@ -46,7 +46,7 @@ def _indicator_training(spark: SparkSession, base_dir: str):
                                                   schemas.INDICATOR_FEATURES]))
                 .withColumn("vec", array_to_vector("features"))
                 .withColumnRenamed(schemas.INDICATOR_TARGET, "label"))
-        return sized_for_trees(data).persist(), stats
+        return sized_for_trees(data, "row_key").persist(), stats
     return memo(spark, base_dir, "indicator-training", build)
 
 

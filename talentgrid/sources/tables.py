@@ -75,20 +75,3 @@ def read_profiles(spark: SparkSession, base_dir: str,
     stored = spark.read.parquet(path).schema
     require_columns(stored, required or schemas.REQUIRED_PROFILE_COLUMNS, "profiles")
     return nan_as_null(spark.read.schema(schemas.PROFILES).parquet(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType,
-             require_rows: bool = True) -> DataFrame:
-    """Read CSV files with a header, casting by column name.
-
-    Columns are matched by header name (not position); a missing file is an
-    error from Spark and, when ``require_rows`` is set, so is an empty table.
-    """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    require_columns(raw.schema, [f.name for f in schema.fields], path)
-    by_lower = {f.name.lower(): f.name for f in raw.schema.fields}
-    df = raw.select([F.col(f"`{by_lower[f.name.lower()]}`").try_cast(f.dataType).alias(f.name)
-                     for f in schema.fields])
-    if require_rows and df.isEmpty():
-        raise EmptyInputError(f"{path} has no rows")
-    return df

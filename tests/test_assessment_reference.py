@@ -13,6 +13,7 @@ CASES = {
     "migration_risk": (assessment, reference_sql.MIGRATION_RISK_SQL),
     "workforce_assessment": (assessment, reference_sql.WORKFORCE_ASSESSMENT_SQL),
     "explain_factors": (assessment, reference_sql.EXPLAIN_FACTORS_SQL),
+    "complete_requests": (assessment, reference_sql.COMPLETE_REQUESTS_SQL),
     "baseline_score": (assessment, reference_sql.BASELINE_SCORE_SQL),
     "proof_of_work_score": (assessment, reference_sql.PROOF_OF_WORK_SCORE_SQL),
     "latest_proof_of_work": (assessment, reference_sql.LATEST_PROOF_OF_WORK_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import schemas
 from talentgrid.models import regression as reg
-from talentgrid.models import store
+from talentgrid.models import store, tuning
 from talentgrid.models.isolation_forest import IsolationForest, flag
 from talentgrid.operators import cleaning, trends
 from talentgrid.models.classification import classification_report
@@ -239,3 +239,32 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(applicationId="no-folder", master="spark://host:7077", getConf=lambda: unset)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf=unset))
+
+
+def test_settings_share_fits_and_test_rows_do_not_choose(spark, monkeypatch):
+    df, _ = synthetic(spark, n=500, nonlinear=True)
+    settings = [tuning.Setting(3, 0.3, 2), tuning.Setting(8, 0.3, 2), tuning.Setting(4, 0.2, 3)]
+    validation = reg.split_column("profile_id", 0.3, 5)
+    fitted, fit = [], tuning.fit
+    monkeypatch.setattr(tuning, "fit", lambda rows, s: fitted.append(s) or fit(rows, s))
+    scores = tuning.validation_scores(df, settings, validation)
+    assert sorted(fitted) == [(4, 0.2, 3), (8, 0.3, 2)]
+    for setting, score in zip(settings, scores):  # as if each had been fitted on its own
+        own = reg.regression_metrics(fit(df.where(~validation), setting).transform(df.where(validation))).first()
+        assert score == pytest.approx(own.r2, abs=2e-4)
+
+
+def test_forest_depends_on_the_rows_not_their_partitions(spark):
+    df, _ = synthetic(spark, n=600, nonlinear=True)
+    stored = [df.repartition(3), df.repartition(7, "label").orderBy(F.desc("label"))]
+    models = [reg.forest_estimator(num_trees=5).fit(reg.in_fixed_order(x, 2)) for x in stored]
+    a, b = ([r.prediction for r in m.transform(df).orderBy("profile_id").collect()] for m in models)
+    assert a == b
+
+
+def test_equal_models_rank_in_their_order(spark):
+    df, _ = synthetic(spark, n=200)
+    model = reg.linear_estimator().fit(df)
+    ranked = reg.rank_models({"b": model, "a": model}, df)
+    assert [(r.model, r["rank"]) for r in ranked.metrics.orderBy("rank").collect()] == [("b", 1), ("a", 2)]
+    assert ranked.chosen == "b"

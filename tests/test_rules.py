@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from talentgrid import schemas
 from talentgrid.functions.history import velocity_columns
-from talentgrid.operators import (cleaning, evidence, features, indicators, market, policy,
-                                  regional, scoring, trends)
+from talentgrid.operators import (cleaning, evidence, features, indicators, market, medians, policy,
+                                  regional, scoring, trends, versions)
 
 FIVE = [  # state, domain, area, opportunity, access, learning_behavior, skill_score
     ("A", "Retail & Sales", "Rural", "Low", "Limited", 30.0, 80.0),
@@ -224,7 +227,6 @@ def test_median_and_mode(spark):
 
 
 def test_exact_median_matches_sorting(spark):
-    import random
     rng = random.Random(7)
     values = [rng.choice([rng.gauss(50, 20), 3.0, 3.0, None]) for _ in range(5001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
@@ -232,7 +234,6 @@ def test_exact_median_matches_sorting(spark):
     n = len(xs)
     want = xs[n // 2] if n % 2 else xs[n // 2 - 1] + (xs[n // 2] - xs[n // 2 - 1]) * 0.5
     assert cleaning.fit_medians(df, ["x"])["x"] == want
-    assert cleaning.fit_medians(df, ["x"], accuracy=100, direct_limit=0)["x"] == want
 
 
 def test_constant_columns(spark):
@@ -280,15 +281,35 @@ def test_recommendations_order(spark):
     assert [(r.category, r.priority) for r in rows if r.profile_id == 2] == [("growth", "low")]
 
 
-def test_exact_median_refines_wide_brackets(spark):
-    import random
+def test_medians_take_few_passes_whatever_the_values(spark, monkeypatch):
     rng = random.Random(11)
-    values = [rng.random() * 1000 for _ in range(20001)] + [None] * 10
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    from talentgrid.operators.cleaning import _median_from_bracket
-    got = _median_from_bracket(df, ["x"], accuracy=50, max_exact=100)["x"]
-    xs = sorted(v for v in values if v is not None)
-    assert got == xs[len(xs) // 2]
+    columns = {
+        "even": [rng.random() * 1000 for _ in range(3000)], "tied": [7.25] * 2990 + [float(i) for i in range(10)],
+        "two": [1.0, 1.0 + 2 ** -52] * 1500, "wide": [rng.choice([-1, 1]) * 10.0 ** rng.randrange(-300, 300) for _ in range(3000)],
+        "zeros": [0.0, -0.0, 5e-324] * 1000, "large": [1.7e308, -1.7e308] * 1500, "empty": [None] * 3000}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    passes, count = [], medians.count_ranges
+    monkeypatch.setattr(medians, "count_ranges", lambda *a: passes.append(1) or count(*a))
+    got = medians.fit_medians(df, list(columns))
+    assert len(passes) <= 6
+    for name, values in columns.items():
+        low, high = sorted(values)[1499:1501] if name != "empty" else (None, None)
+        assert got[name] == (None if low is None else low + (high - low) * 0.5), name
+
+
+def test_rows_meet_the_latest_version_of_their_time(spark, monkeypatch):
+    monkeypatch.setattr(versions, "SLICE_SECONDS", 50)
+    rng = random.Random(2)
+    stamp = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
+    known = [(rng.choice([1, 1, 1, 2, 3]), stamp(i * 7 % 1000), i) for i in range(140)] + [(None, stamp(1), -1)]
+    rows = [(i, rng.choice([1, 2, 3, 4, None]), stamp(rng.randrange(1100))) for i in range(200)] + [(500, 1, None)]
+    got = versions.latest_as_of(spark.createDataFrame(rows, "id int, worker int, at timestamp"),
+                                spark.createDataFrame(known, "worker int, since timestamp, v int"), "worker", "at", "since")
+    want = {}
+    for i, worker, at in rows:
+        seen = [(since, v) for w, since, v in known if w == worker and w and at and since <= at]
+        want[i] = max(seen, default=None)
+    assert {r.id: r.version and (r.version.since, r.version.v) for r in got.collect()} == want
 
 
 def test_explanation_and_confidence_variants(spark):

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from talentgrid import schemas
+from talentgrid.models.store import read_json
+from talentgrid.operators import cleaning
 from talentgrid.sources import export, preview
-from talentgrid.sources.tables import (EmptyInputError, MissingColumnsError, read_csv,
-                                       read_profiles)
+from talentgrid.sources.tables import EmptyInputError, MissingColumnsError, read_profiles
+from talentgrid.sources.uploads import import_profile_csv
 
 
 def test_missing_columns_are_named(spark, sf_small):
@@ -65,19 +69,49 @@ def test_csv_and_json_round_trip(spark):
     assert export.read_exported_csv(spark, paths["csv"], df.schema).count() == 1
 
 
-def test_read_csv_by_header_name(spark):
-    folder = tempfile.mkdtemp(prefix="run-csv-")
-    path = os.path.join(folder, "demand.csv")
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("demand_index,Domain\n82,Retail & Sales\nn/a,Care Work\n")
-    df = read_csv(spark, path, schemas.DEMAND)
-    assert sorted(tuple(r) for r in df.collect()) == [("Care Work", None),
-                                                     ("Retail & Sales", 82.0)]
-    empty = os.path.join(folder, "empty.csv")
-    with open(empty, "w", encoding="utf-8") as fh:
-        fh.write("domain,demand_index\n")
-    with pytest.raises(EmptyInputError):
-        read_csv(spark, empty, schemas.DEMAND)
+UPLOAD = """skill_score,Profile_ID,submitted_at,projects,area_type,note,skill_history
+61.5,1,2024-05-01 10:00:00.123456,3," Rural, ""far""
+out ",x,"[1, 2]"
+61.5,1,2024-05-01 10:00:00.123456,3," Rural, ""far""
+out ",x,"[1, 2]"
+NaN,2,2024-05-02T00:00:00Z,,"",é,
+70,3,2024-05-02 00:00:00,tbd,Urban,"two
+lines",[]
+70,4,2024-05-02 00:00:00,1,Urban
+70,5,yesterday,1,Urban,x,[]
+"""  # made up for the test
+
+
+def test_upload_is_typed_healed_and_quarantined(spark, tmp_path):
+    path = tmp_path / "upload.csv"
+    path.write_text(UPLOAD, encoding="utf-8")
+    got = import_profile_csv(spark, str(path), str(tmp_path / "out"))
+    assert got.columns == [*schemas.PROFILES.fieldNames(), "healed_columns"]
+    assert [f.dataType for f in got.schema.fields][:-1] == [f.dataType for f in schemas.PROFILES.fields]
+    one, two = got.orderBy("profile_id").collect()
+    assert (one.profile_id, one.skill_score, one.projects, one.area_type, one.skill_history, one.submitted_at) == (
+        1, 61.5, 3, ' Rural, "far"\nout ', "[1, 2]", dt.datetime(2024, 5, 1, 10, 0, 0, 123456))
+    assert (two.profile_id, two.skill_score, two.projects, two.area_type, two.skill_history) == (2, None, None, None, None)
+    healed = sorted(set(schemas.REQUIRED_PROFILE_COLUMNS) - {"skill_score", "projects", "area_type"})
+    assert one.healed_columns == two.healed_columns == healed and one.state in cleaning.HEAL_CATEGORIES["state"]
+    assert None not in [one[c] for c in healed] and one.infrastructure_score is None
+    assert cleaning.is_healed(got, "state") and not cleaning.is_healed(got, "skill_score")
+    kept = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert sorted(r.record.strip() for r in kept) == [
+        '70,3,2024-05-02 00:00:00,tbd,Urban,"two\nlines",[]', "70,4,2024-05-02 00:00:00,1,Urban", "70,5,yesterday,1,Urban,x,[]"]
+    report = read_json(spark, str(tmp_path / "out/report"))
+    assert report == {"rows": 6, "quarantined": 3, "healed_columns": healed}
+    again = import_profile_csv(spark, str(path), str(tmp_path / "again"))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, got.collect()))
+
+
+def test_uploads_that_cannot_be_used(spark, tmp_path):
+    for text, error in (("profile_id,state\n", EmptyInputError), ("state\nx\n", MissingColumnsError)):
+        (tmp_path / "bad.csv").write_text(text)
+        with pytest.raises(error):
+            import_profile_csv(spark, str(tmp_path / "bad.csv"), str(tmp_path / "out"))
+    with pytest.raises(AnalysisException):
+        import_profile_csv(spark, str(tmp_path / "absent.csv"), str(tmp_path / "out"))
 
 
 def test_nan_becomes_null(spark):
