@@ -75,23 +75,18 @@ def impute_mode(df: DataFrame, columns: Sequence[str] = schemas.CATEGORICALS,
 
 # ------------------------------------------------------------ clean view
 
-def clean_profiles(raw: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DOMAINS,
-                   exact_median: bool = True, write_to: str | None = None,
-                   columns: Sequence[str] | None = None) -> DataFrame:
-    """The clean profile view that analytics and training read.
-
-    Latest version per worker, excluded domains dropped (NULL kept), the ten
-    base features and the score filled with exact medians, categoricals with
-    modes. ``projects`` becomes DOUBLE; other columns are unchanged.
-
-    The deduplicated rows are persisted while the fill statistics are
-    fitted, so the version shuffle runs once rather than once per pass. With
-    ``write_to``, the result is written there as Parquet, the cached rows are
-    released and the written table is returned (which also cuts the lineage).
+def clean_latest(latest: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DOMAINS,
+                 exact_median: bool = True, write_to: str | None = None,
+                 columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean profile view that analytics and training read, from one row per worker.
+
+    Excluded domains dropped (NULL kept), the ten base features and the score filled with
+    exact medians, categoricals with modes. ``projects`` becomes DOUBLE; other columns are
+    unchanged. ``latest`` is read several times, a few columns each. With ``write_to``, the
+    result is written there as Parquet and the written table is returned.
     """
-    current = exclude_domains(latest_per_key(raw), excluded)
+    current = exclude_domains(latest, excluded)
     current = current.withColumn("projects", F.col("projects").cast("double"))
-    current = current.persist()
     medians = fit_medians(current, schemas.MEDIAN_FILLED, exact=exact_median)
     modes = fit_modes(current, schemas.CATEGORICALS)
     clean = impute_with(current, {**medians, **modes})
@@ -103,8 +98,22 @@ def clean_profiles(raw: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DO
     # then let a region filter skip most of a file, without one folder per
     # region (and its many small files).
     clean.sortWithinPartitions("state").write.mode("overwrite").parquet(write_to)
-    current.unpersist()
-    return raw.sparkSession.read.parquet(write_to)
+    return latest.sparkSession.read.parquet(write_to)
+
+
+def clean_profiles(raw: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED_DOMAINS,
+                   exact_median: bool = True, write_to: str | None = None,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """``clean_latest`` of submissions that may hold several versions of a worker.
+
+    The latest versions are persisted while the fill values are fitted, so the version
+    shuffle runs once.
+    """
+    current = latest_per_key(raw).persist()
+    clean = clean_latest(current, excluded, exact_median, write_to, columns)
+    if write_to is not None:
+        current.unpersist()
+    return clean
 
 
 CLEAN_COLUMNS = [

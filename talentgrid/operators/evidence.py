@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from talentgrid import schemas
 from talentgrid.functions.expressions import strip_unicode
+from talentgrid.operators.versions import latest_per_key
+from talentgrid.streaming.upsert import read_current, upsert_batch
 
 POINTS_PER_DOCUMENT = 20
 # Bonus points for business details that are non-blank after stripping.
@@ -18,6 +24,12 @@ NO_PLATFORM = ("", "none")
 OTHER_PLATFORM_BONUS = 2
 MAX_SCORE = 100
 
+WORKER_SCHEMA = StructType([
+    StructField("profile_id", LongType()), StructField("evidence_id", LongType()),
+    StructField("submitted_at", TimestampType()), StructField("score", IntegerType()),
+    StructField("level", StringType()), StructField("submissions", LongType())])
+WORKER_ORDER = ("submissions", "submitted_at", "evidence_id")
+
 
 def _doc_count() -> Column:
     flags = [F.coalesce(F.col(f"documents.{d}"), F.lit(False)).cast("int")
@@ -77,6 +89,25 @@ def latest_proof_of_work(scored: DataFrame) -> DataFrame:
                          "_l.level", "submissions")
 
 
+def merge_submissions(scored: DataFrame, name: int | str, target: str) -> None:
+    """Merge a batch of scored submissions into the workers' table by profile_id.
+
+    The batch is kept with those before it; only workers who occur in it get a new row, from
+    all their submissions so far. Batches may come in any order or twice.
+    """
+    spark, submissions = scored.sparkSession, os.path.join(target, "submissions")
+    upsert_batch(scored, name, submissions, "evidence_id")
+    touched = spark.read.parquet(os.path.join(submissions, f"batch={name}")).select("profile_id").distinct()
+    known = spark.read.schema(scored.schema).parquet(submissions).select(*scored.columns)
+    theirs = latest_per_key(known.join(touched, "profile_id", "left_semi"), "evidence_id")
+    upsert_batch(latest_proof_of_work(theirs), name, os.path.join(target, "workers"), order=WORKER_ORDER)
+
+
+def read_workers(spark: SparkSession, target: str) -> DataFrame:
+    """One row per worker of the merged table: their row that knows the most submissions."""
+    return read_current(spark, os.path.join(target, "workers"), WORKER_SCHEMA, order=WORKER_ORDER)
+
+
 def verified_hidden_talent(flags: DataFrame, proof: DataFrame) -> DataFrame:
     """Hidden-talent workers with their latest proof-of-work score and level."""
     hidden = flags.filter(F.col("is_hidden_talent")).select("profile_id", "reason")

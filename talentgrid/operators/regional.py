@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentgrid.functions.expressions import (band, count_true, eq_exact, in_exact, pct,
-                                              r1, round_half_even)
+                                              r1, round_half_even, strip_unicode)
 
 # Risk weights of the three factors and the level thresholds.
 RISK_WEIGHTS = {"digital_divide": 0.4, "skill_deficit": 0.4, "migration": 0.2}
@@ -275,3 +275,26 @@ def national_overview_single_pass(clean: DataFrame, trend_slope: Column) -> Data
         "stability_index", "critical_zones", "hidden_talent_rate", "skill_velocity",
         "hidden_talent_count",
         r1(F.col("hidden_talent_count") * F.lit(HIDDEN_TALENT_VALUE)).alias("economic_impact"))
+
+
+def region_name(state: str) -> Column:
+    """A region without the case and outer white space it was typed with."""
+    return F.lower(strip_unicode(F.col(state)))
+
+
+def region_skill_and_jobs(indicators: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each region's latest unemployment and training beside its workers' skill.
+
+    ``indicators`` are clean measurements: of a region's last year, rows that are equal but
+    for the spelling of the region count once. A region may be in one table only: it then has
+    null figures from the other, and 0 workers. Nothing is rounded.
+    """
+    measured = indicators.withColumn("region", region_name("State")).drop("State").distinct()
+    yearly = measured.groupBy("region", "Year").agg(
+        F.avg("Unemployment_Rate").alias("unemployment_rate"), F.avg("Skill_Training_Count").alias("training_count"))
+    latest = yearly.groupBy("region").agg(F.max_by(F.struct(
+        F.col("Year").alias("year"), "unemployment_rate", "training_count"), "Year").alias("last"))
+    skill = clean.groupBy(region_name("state").alias("region")).agg(
+        F.count("*").alias("workers"), F.avg("skill_score").alias("avg_skill"), pct(hidden_talent_predicate()).alias("hidden_talent_rate"))
+    return latest.join(skill, "region", "full_outer").select(
+        "region", "last.*", F.coalesce("workers", F.lit(0).cast("long")).alias("workers"), "avg_skill", "hidden_talent_rate")

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentgrid import schemas
-from talentgrid.operators import (cleaning, features, market, policy, regional,
+from talentgrid.operators import (cleaning, features, labels, market, policy, regional,
                                   trends)
-from talentgrid.plans.views import clean_view, ingested_profiles, latest_profiles
+from talentgrid.plans.indicator_jobs import kept_indicators
+from talentgrid.plans.views import clean_view, folder_tag, ingested_profiles, latest_profiles
+from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_table
 
 
@@ -231,3 +233,21 @@ def market_with_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_period_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional risk per month of submission and its change month to month."""
     return regional.state_risk_by_month(clean_view(spark, base_dir))
+
+
+def unify_labels(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Which label does each typed region, domain and other category stand for?
+
+    Writes the latest profiles with every value replaced by its label to ``out``.
+    """
+    folder = out or scratch_path(spark, "tables", "unified_profiles", folder_tag(base_dir))
+    latest = latest_profiles(spark, base_dir)
+    labels.common_labels(latest).write.mode("overwrite").parquet(f"{folder}/labels")
+    known = spark.read.parquet(f"{folder}/labels")
+    labels.with_common_labels(latest, known).write.mode("overwrite").parquet(f"{folder}/profiles")
+    return known
+
+
+def region_skill_and_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where do skilled people lack work? Unemployment beside skill per region."""
+    return regional.region_skill_and_jobs(kept_indicators(spark, base_dir), clean_view(spark, base_dir))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
 
 from talentgrid import schemas
 from talentgrid.operators import evidence as ev
@@ -16,7 +14,6 @@ from talentgrid.operators.versions import once_per_key
 from talentgrid.plans.views import folder_tag, input_fingerprint, latest_profiles
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_table, table_path
-from talentgrid.streaming.upsert import read_current, upsert_batch
 
 
 def _scored_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,28 +123,16 @@ def proof_of_work_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.proof_of_work_score(evid)
 
 
-SCORED_EVIDENCE_SCHEMA = StructType([
-    StructField("evidence_id", LongType()), StructField("profile_id", LongType()),
-    StructField("documents", IntegerType()), StructField("score", IntegerType()),
-    StructField("level", StringType()), StructField("source_verified", BooleanType()),
-    StructField("business_info_provided", BooleanType()),
-    StructField("submitted_at", TimestampType())])
-
-
 def latest_proof_of_work(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each worker's current proof of work.
+    """Each worker's current proof of work and number of submissions.
 
-    Scored submissions are merged by evidence_id into a bucketed table (a
-    repeated or re-applied batch changes nothing, batches in any order give
-    the same table); the most recent submission per worker is then taken
-    from the merged table, so an older submission never replaces a newer one.
+    Scored submissions are merged into a table per worker, so an older submission never
+    replaces a newer one and merging the same input again changes nothing.
     """
-    target = scratch_path(spark, "tables", "scored_evidence", folder_tag(base_dir))
-    scored = ev.proof_of_work_score(read_table(spark, base_dir, "evidence"),
-                                    keep=("submitted_at",))
-    upsert_batch(scored, input_fingerprint(spark, table_path(base_dir, "evidence")), target,
-                 SCORED_EVIDENCE_SCHEMA, key="evidence_id", order=("submitted_at",))
-    return ev.latest_proof_of_work(read_current(spark, target, SCORED_EVIDENCE_SCHEMA))
+    target = scratch_path(spark, "tables", "proof_of_work", folder_tag(base_dir))
+    scored = ev.proof_of_work_score(read_table(spark, base_dir, "evidence"), keep=("submitted_at",))
+    ev.merge_submissions(scored, input_fingerprint(spark, table_path(base_dir, "evidence")), target)
+    return ev.read_workers(spark, target)
 
 
 def verified_hidden_talent(spark: SparkSession, base_dir: str) -> DataFrame:

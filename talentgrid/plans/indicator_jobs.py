@@ -40,14 +40,13 @@ def drop_incomplete_observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return ind.drop_incomplete(observed), obs
 
 
-def _report_dropped(spark: SparkSession, base_dir: str, name: str) -> dict:
-    """Count read and dropped indicator rows (one small aggregate) and write
-    the counts as a JSON report next to the job's other outputs."""
-    typed = coerce_numeric(spark, base_dir)
+def _report_dropped(typed: DataFrame, path: str) -> dict:
+    """Count typed indicator rows and the incomplete ones (one small aggregate)
+    and write the counts as a JSON report."""
     row = typed.agg(F.count(F.lit(1)).alias("rows"),
                     F.count_if(ind.incomplete()).alias("dropped")).first()
     report = {"rows": row["rows"], "dropped": row["dropped"], "kept": row["rows"] - row["dropped"]}
-    write_json(spark, _out_dir(spark, name, base_dir, "report"), report)
+    write_json(typed.sparkSession, path, report)
     return report
 
 
@@ -57,8 +56,9 @@ def _out_dir(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete indicator rows; the dropped-row count is written as a report."""
-    _report_dropped(spark, base_dir, "drop_incomplete")
-    return ind.drop_incomplete(coerce_numeric(spark, base_dir))
+    typed = coerce_numeric(spark, base_dir)
+    _report_dropped(typed, _out_dir(spark, "drop_incomplete", base_dir, "report"))
+    return ind.drop_incomplete(typed)
 
 
 def write_clean_indicators(raw: DataFrame, out_dir: str) -> dict:
@@ -131,29 +131,31 @@ def scaled_requests(spark: SparkSession, base_dir: str, stats: DataFrame | None
     return ind.apply_minmax(req, stats, ind.REQUEST_TO_FEATURE)
 
 
-def kept_scaling(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Fit the min/max scaling on the kept indicator rows, keep it as a
-    reusable one-row table and return that table."""
-    path = _out_dir(spark, name, base_dir, "scaling")
-    indicator_scaling(spark, base_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def kept_scaling(kept: DataFrame, path: str) -> DataFrame:
+    """Fit the min/max scaling on kept indicator rows, keep it as a reusable
+    one-row table and return that table."""
+    ind.fit_minmax(kept).write.mode("overwrite").parquet(path)
+    return kept.sparkSession.read.parquet(path)
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests scaled with the min and max fitted on clean indicators; the
     fitted table is kept for reuse."""
-    stats = kept_scaling(spark, base_dir, "minmax_scale")
+    stats = kept_scaling(kept_indicators(spark, base_dir), _out_dir(spark, "minmax_scale", base_dir, "scaling"))
     return scaled_requests(spark, base_dir, stats).select("request_id",
                                                           *schemas.REQUEST_INDICATORS)
 
 
 def prepare_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept rows with region codes and 0-1 scaled features (the target stays
-    unscaled). The dropped-row count and the fitted min/max are kept as
-    tables for scoring."""
-    _report_dropped(spark, base_dir, "prepare_indicators")
-    kept = kept_indicators(spark, base_dir)
-    stats = kept_scaling(spark, base_dir, "prepare_indicators")
+    unscaled). The raw text is parsed once, into a typed table; the dropped-row
+    count and the fitted min/max are kept beside it for scoring."""
+    folder = _out_dir(spark, "prepare_indicators", base_dir)
+    coerce_numeric(spark, base_dir).write.mode("overwrite").parquet(os.path.join(folder, "typed"))
+    typed = spark.read.parquet(os.path.join(folder, "typed"))
+    _report_dropped(typed, os.path.join(folder, "report"))
+    kept = ind.drop_incomplete(typed)
+    stats = kept_scaling(kept, os.path.join(folder, "scaling"))
     coded = ind.add_state_codes(kept)
     out = ind.apply_minmax(coded, stats, {c: c for c in schemas.INDICATOR_FEATURES})
     return out.select("State", "District", "Year", "state_code", *schemas.INDICATOR_MEASURES)

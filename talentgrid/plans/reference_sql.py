@@ -852,3 +852,33 @@ SELECT r.request_id, r.profile_id, r.requested_at,
               lambda x: x IS NOT NULL) AS filled_fields,
   p.submitted_at AS profile_submitted_at
 FROM req r LEFT JOIN pairs p ON p.id = r.request_id"""
+
+_TYPED = "\nUNION ALL ".join(f"SELECT '{c}' AS field, {c} AS value FROM latest WHERE {c} IS NOT NULL"
+                            for c in ["state", "domain", "area_type", "digital_access", "opportunity_level"])
+
+UNIFY_LABELS_SQL = f"""WITH {LATEST_PROFILES_CTE},
+typed AS ({_TYPED}),
+counts AS (SELECT field, value, {_trim("value")} AS spelling, count(*) AS profiles FROM typed GROUP BY field, value),
+spellings AS (SELECT field, spelling, sum(profiles) AS n FROM counts GROUP BY field, spelling),
+labels AS (
+  SELECT field, lower(spelling) AS form, spelling AS label FROM spellings
+  QUALIFY row_number() OVER (PARTITION BY field, lower(spelling) ORDER BY n DESC, spelling) = 1
+)
+SELECT c.field, c.value, nullif(l.label, '') AS label, c.profiles
+FROM counts c JOIN labels l ON l.field = c.field AND l.form = lower(c.spelling)"""
+
+REGION_SKILL_AND_JOBS_SQL = f"""WITH {CLEAN_PROFILES_CTE},
+ind AS (
+  SELECT DISTINCT lower({_trim("State")}) AS region, * EXCLUDE (State) FROM ({CLEAN_INDICATORS_SQL})
+),
+jobs AS (
+  SELECT region, Year AS year, avg(Unemployment_Rate) AS unemployment_rate, avg(Skill_Training_Count) AS training_count
+  FROM ind GROUP BY region, Year QUALIFY row_number() OVER (PARTITION BY region ORDER BY Year DESC) = 1
+),
+skill AS (
+  SELECT lower({_trim("state")}) AS region, count(*) AS workers, avg(skill_score) AS avg_skill,
+    {_pct(_HIDDEN)} AS hidden_talent_rate
+  FROM clean GROUP BY 1
+)
+SELECT region, year, unemployment_rate, training_count, coalesce(workers, 0) AS workers, avg_skill, hidden_talent_rate
+FROM jobs FULL OUTER JOIN skill USING (region)"""

@@ -1,10 +1,8 @@
 """Shared tables that many jobs start from, written once per session and folder.
 
 * ``ingested``: schema-checked profile rows, exact repeats once, NaN as NULL.
-* ``latest``: the latest version per profile, kept by a merge into a
-  bucketed table (see ``talentgrid.streaming.upsert``), so re-running with
-  the same input changes nothing and an older version never replaces a
-  newer one.
+* ``latest``: the latest version per profile, merged by profile_id (see
+  ``talentgrid.streaming.upsert``).
 * ``clean``: the clean profile view that regional reports and training read.
 
 Each table is written under the session's shared checkpoint folder and read
@@ -20,11 +18,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentgrid import schemas
-from talentgrid.operators.cleaning import CLEAN_COLUMNS, clean_profiles
+from talentgrid.operators.cleaning import CLEAN_COLUMNS, clean_latest
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import EmptyInputError, read_profiles, table_path
+from talentgrid.streaming.upsert import upsert_batch
 
 _CACHE: dict[tuple, DataFrame] = {}
 
@@ -34,18 +34,11 @@ def folder_tag(base_dir: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> int:
-    """A number identifying the current files of a table (names, sizes and
-    modification times), used as the batch id of a merge."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    digest = hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
-    return int(digest[:12], 16)
+    """A number for the current files of a table: their names, sizes and
+    modification times. Spark lists the files and opens none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return int(files.agg(F.sum(mark)).first()[0] or 0)
 
 
 def _memo(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
@@ -79,23 +72,21 @@ def ingested_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest version of every profile (NaN as NULL), not imputed, merged
-    into the current-profile table by profile_id."""
-    from talentgrid.streaming.upsert import read_current, upsert_batch
-
+    """Latest version of every profile (NaN as NULL), not imputed, merged by
+    profile_id into a table that holds one row per worker."""
     def build():
-        target = _table_dir(spark, "current_profiles", base_dir)
-        batch_id = input_fingerprint(spark, table_path(base_dir, "profiles"))
-        upsert_batch(read_profiles(spark, base_dir), batch_id, target, schemas.PROFILES)
-        return read_current(spark, target, schemas.PROFILES)
+        batches = _new_table_dir(spark, "current_profiles", base_dir)
+        upsert_batch(read_profiles(spark, base_dir), "all", batches)
+        # A single batch is already reduced to one row per worker.
+        return spark.read.schema(schemas.PROFILES).parquet(os.path.join(batches, "batch=all"))
     return _memo(spark, base_dir, "latest", build)
 
 
 def clean_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean profile table (documented columns) and return it."""
     def build():
-        return clean_profiles(read_profiles(spark, base_dir), columns=CLEAN_COLUMNS,
-                              write_to=_new_table_dir(spark, "clean_profiles", base_dir))
+        return clean_latest(latest_profiles(spark, base_dir), columns=CLEAN_COLUMNS,
+                            write_to=_new_table_dir(spark, "clean_profiles", base_dir))
     return _memo(spark, base_dir, "clean", build)
 
 

@@ -76,7 +76,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # Version of the on-disk layout of written tables, models and stream state.
 # A change of layout takes a new folder, so state left by an older layout is
 # never read back as if it were current.
-STORAGE_LAYOUT = "layout-3"
+STORAGE_LAYOUT = "layout-4"
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

@@ -55,43 +55,43 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def run_profile_upserts(spark: SparkSession, base_dir: str, root: str,
-                        after_batch=None) -> str:
-    """Stream profile submissions into the latest-version table at
-    ``root/current``; returns that path."""
+def run_profile_upserts(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Stream profile submissions into the latest-version table at ``root/current``;
+    returns that table."""
     target = os.path.join(root, "current")
     source = nan_as_null(read_stream(spark, base_dir, "profiles"))
-    _run(stream_upserts(source, target, os.path.join(root, "checkpoint"), schemas.PROFILES,
-                        after_batch=after_batch))
-    return target
+    _run(stream_upserts(source, target, os.path.join(root, "checkpoint")))
+    return read_current(spark, target, schemas.PROFILES)
 
 
 def stream_profile_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of every profile, maintained by a restartable stream."""
-    target = run_profile_upserts(spark, base_dir, stream_root(spark, "profile_upserts",
-                                                              base_dir))
-    return read_current(spark, target, schemas.PROFILES)
+    return run_profile_upserts(spark, base_dir, stream_root(spark, "profile_upserts", base_dir))
 
 
 def stream_state_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional risk kept current as profile submissions stream in.
 
-    After each merged micro-batch the clean view of the current table is
-    rebuilt (its medians and modes are global, so the risk cannot be updated
-    row by row) and the small per-region risk table is rewritten.
+    The medians and modes behind it are global, so the risk cannot be updated row by row:
+    once a run has taken in all new submissions, the clean view of the current table is
+    rebuilt and the small table per region is rewritten.
     """
     root = stream_root(spark, "state_risk", base_dir)
-    risk_path = os.path.join(root, "risk")
-    target = os.path.join(root, "current")
+    current = run_profile_upserts(spark, base_dir, root)
+    clean = clean_profiles(current, columns=CLEAN_COLUMNS, write_to=os.path.join(root, "clean"))
+    risk = os.path.join(root, "risk")
+    regional.state_risk(clean).coalesce(1).write.mode("overwrite").parquet(risk)
+    return spark.read.parquet(risk)
 
-    def refresh(session: SparkSession, batch_id: int) -> None:
-        current = read_current(session, target, schemas.PROFILES)
-        clean = clean_profiles(current, columns=CLEAN_COLUMNS,
-                               write_to=os.path.join(root, "clean"))
-        regional.state_risk(clean).coalesce(1).write.mode("overwrite").parquet(risk_path)
 
-    run_profile_upserts(spark, base_dir, root, after_batch=refresh)
-    return spark.read.parquet(risk_path)
+def _stateful(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on disk, so it may outgrow memory."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return session
 
 
 def stream_request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def stream_request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = stream_root(spark, "request_scoring", base_dir)
     out = os.path.join(root, "scored")
-    source = read_stream(spark, base_dir, "assessment_requests").dropDuplicates(["request_id"])
+    source = read_stream(_stateful(spark), base_dir, "assessment_requests").dropDuplicates(["request_id"])
     query = (score_requests_by_rules(source).writeStream.format("parquet")
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start(out))
@@ -115,7 +115,7 @@ def stream_evidence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Proof-of-work scores of evidence submissions, each evidence_id once."""
     root = stream_root(spark, "evidence_scores", base_dir)
     out = os.path.join(root, "scored")
-    source = read_stream(spark, base_dir, "evidence").dropDuplicates(["evidence_id"])
+    source = read_stream(_stateful(spark), base_dir, "evidence").dropDuplicates(["evidence_id"])
     query = (ev.proof_of_work_score(source).writeStream.format("parquet")
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start(out))

@@ -1,24 +1,9 @@
-"""Latest-version upserts into a bucketed Parquet table, per micro-batch.
-
-The target table is partitioned by ``bucket = pmod(xxhash64(key), B)``, with
-B fixed when the table is created (about one bucket per two million rows of
-the first batch, at least eight) and kept in the table's metadata. A
-micro-batch only rewrites the buckets its keys fall in:
-
-  1. The batch is reduced to its latest version per key (a partial
-     ``max_by`` aggregate, so a hot key is cut down map-side).
-  2. For the touched buckets, the batch rows and the stored rows are merged,
-     again keeping the latest version per key; the merged buckets are
-     written to a staging folder named after the batch id.
-  3. The staged buckets replace the stored ones with a dynamic partition
-     overwrite, so untouched buckets are never read or rewritten.
-
-A batch that is replayed after a failure finds its complete staging folder
-(marked by Spark's ``_SUCCESS``) and only repeats step 3, so no stored row
-is lost even if the failure hit the middle of the overwrite. A small commit
-marker written after step 3 lets a batch that was fully applied be skipped. Merging is
-idempotent (greatest version wins), so re-applying a batch changes nothing
-and an older version never replaces a newer one.
+"""Tables of the latest version per key, kept as one Parquet folder per batch.
+
+A batch is reduced to its latest version per key and written to a folder of its own, so
+what is written follows the size of the batch, not of the table. Reading takes the latest
+version over all folders with the same aggregate. Batches may therefore come in any order;
+one that is written again after a failure replaces its own folder and changes nothing.
 """
 
 from __future__ import annotations
@@ -28,92 +13,34 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from talentgrid.models.store import delete_folder, exists, read_json, write_json
+from talentgrid.models.store import exists
 from talentgrid.operators.versions import latest_per_key
 
-MIN_BUCKETS = 8
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _bucket_count(spark: SparkSession, target: str, incoming_rows: int,
-                  requested: int | None) -> int:
-    """The table's bucket count: read from its metadata once the table exists,
-    otherwise ``requested`` or about one bucket per two million rows of the
-    first batch (at least eight), recorded for every later merge."""
-    meta_path = os.path.join(target, "_meta")
-    meta = read_json(spark, meta_path)
-    if meta is not None:
-        return int(meta["buckets"])
-    buckets = requested or max(MIN_BUCKETS, -(-incoming_rows // ROWS_PER_BUCKET))
-    write_json(spark, meta_path, {"buckets": buckets})
-    return buckets
 
+def upsert_batch(batch: DataFrame, name: int | str, target: str, key: str = "profile_id",
+                 order: Sequence[str] = ("submitted_at",)) -> None:
+    """Add one batch to the table; ``name`` tells it from all others."""
+    latest_per_key(batch, key, order).write.mode("overwrite").parquet(os.path.join(target, f"batch={name}"))
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
-
-def read_current(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The stored table (without the bucket column); empty if none yet."""
-    data = os.path.join(target, "data")
-    if not exists(spark, data):
+def read_current(spark: SparkSession, target: str, schema: StructType, key: str = "profile_id",
+                 order: Sequence[str] = ("submitted_at",)) -> DataFrame:
+    """The latest version per key over all batches; no rows if there are none yet."""
+    if not exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(data).select(*schema.fieldNames())
+    stored = spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    return latest_per_key(stored, key, order)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int | str, target: str, schema: StructType,
-                 key: str = "profile_id", order: Sequence[str] = ("submitted_at",),
-                 buckets: int | None = None) -> None:
-    """Merge one micro-batch into the bucketed target table.
+def compact(spark: SparkSession, target: str, new_target: str, schema: StructType, key: str = "profile_id",
+            order: Sequence[str] = ("submitted_at",)) -> None:
+    """Start a new table with what is current in one that has gathered many batches.
 
-    Rows are repartitioned by bucket before each write, so every bucket is
-    written as one file per batch instead of one per task and bucket.
+    Later batches go to ``new_target``; the old folder is left to its owner.
     """
-    spark = batch.sparkSession
-    data = os.path.join(target, "data")
-    staging = os.path.join(target, "_staging", f"batch={batch_id}")
-    committed = os.path.join(target, "_committed", f"batch={batch_id}")
-    if exists(spark, committed):
-        return          # this batch was fully applied before
-
-    def write(df: DataFrame, path: str, dynamic: bool, n: int) -> None:
-        writer = df.repartition(n, "bucket").write.mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket").parquet(path)
-
-    if exists(spark, os.path.join(staging, "_SUCCESS")):
-        n = _bucket_count(spark, target, 0, buckets)
-        write(spark.read.parquet(staging), data, dynamic=True, n=n)
-        write_json(spark, committed, {"batch": batch_id})
-        return
-    cached = latest_per_key(batch.select(*schema.fieldNames()), key, order).persist()
-    try:
-        rows = cached.count()
-        if rows == 0:
-            return
-        n = _bucket_count(spark, target, rows, buckets)
-        incoming = cached.withColumn("bucket", bucket_of(key, n))
-        if not exists(spark, data):
-            # Nothing stored yet, so nothing can be lost: write directly.
-            # A replay re-merges whatever part of this batch was written.
-            write(incoming, data, dynamic=True, n=n)
-            write_json(spark, committed, {"batch": batch_id})
-            return
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType())])
-        stored = (spark.read.schema(with_bucket).parquet(data)
-                  .filter(F.col("bucket").isin(touched)))
-        merged = latest_per_key(stored.unionByName(incoming), key, order)
-        write(merged, staging, dynamic=False, n=n)
-    finally:
-        cached.unpersist()
-    write(spark.read.parquet(staging), data, dynamic=True, n=n)
-    write_json(spark, committed, {"batch": batch_id})
-    delete_folder(spark, staging)  # written by this call, and applied
+    upsert_batch(read_current(spark, target, schema, key, order), "compacted", new_target, key, order)
 
 
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -124,19 +51,11 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first()["value"])["id"]
 
 
-def stream_upserts(source: DataFrame, target: str, checkpoint: str, schema: StructType,
-                   key: str = "profile_id", order: Sequence[str] = ("submitted_at",),
-                   buckets: int | None = None, after_batch=None):
-    """Start a streaming query that upserts every micro-batch into ``target``.
-
-    ``after_batch(spark, batch_id)`` runs after each merge (for derived
-    tables). The stream runs with ``availableNow`` and returns its handle.
-    """
+def stream_upserts(source: DataFrame, target: str, checkpoint: str, key: str = "profile_id",
+                   order: Sequence[str] = ("submitted_at",)):
+    """Start a streaming query that adds every micro-batch to ``target``; returns its handle."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
-        upsert_batch(batch, name, target, schema, key, order, buckets)
-        if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
+        upsert_batch(batch, f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}", target, key, order)
 
     return (source.writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint)

@@ -13,6 +13,8 @@ CASES = {
     "ingest_profiles": reference_sql.INGEST_PROFILES_SQL,
     "exclude_domains": reference_sql.EXCLUDE_DOMAINS_SQL,
     "impute_median": reference_sql.IMPUTE_MEDIAN_SQL,
+    "unify_labels": reference_sql.UNIFY_LABELS_SQL,
+    "region_skill_and_jobs": reference_sql.REGION_SKILL_AND_JOBS_SQL,
     "impute_mode": reference_sql.IMPUTE_MODE_SQL,
     "normalize_0_100": reference_sql.NORMALIZE_0_100_SQL,
     "label_encode": reference_sql.LABEL_ENCODE_SQL,

@@ -351,3 +351,16 @@ def test_dashboard_gap_is_not_rounded(spark):
     df = profile_rows(spark, [{"state": "A", "skill_score": x} for x in (80.0, 81.0, 81.0)])
     (row,) = regional.state_dashboard_single_pass(df).collect()
     assert abs(row.skill_gap - (75 - 242 / 3)) < 1e-9
+
+
+def test_labels_that_differ_in_case_and_padding_become_one(spark):
+    from talentgrid.operators.labels import common_labels, with_common_labels
+    values = ["Pune", " pune", "PUNE\t", "PUNE", "Goa", "Góa", " ", None, "new  town", "New  Town "]
+    df = spark.createDataFrame([(i, v, "x") for i, v in enumerate(values)], "id int, state string, label string")
+    found = common_labels(df, ["state"]).cache()
+    assert {r.value: r.label for r in found.collect()} == {
+        "Pune": "PUNE", " pune": "PUNE", "PUNE\t": "PUNE", "PUNE": "PUNE", "Goa": "Goa", "Góa": "Góa", " ": None,
+        "new  town": "New  Town", "New  Town ": "New  Town"}
+    unified = with_common_labels(df, found)
+    assert unified.columns == df.columns and unified.count() == len(values)
+    assert all(r.value == r.label for r in common_labels(unified, ["state"]).collect())

@@ -96,21 +96,39 @@ def test_request_stream_matches_reference_sql(spark, sf_mid):
 def test_upsert_batch_is_idempotent_and_keeps_newest(spark):
     from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-    from talentgrid.streaming.upsert import read_current, upsert_batch
+    from talentgrid.streaming.upsert import compact, read_current, upsert_batch
     schema = StructType([StructField("profile_id", LongType()),
                          StructField("submitted_at", TimestampType()),
                          StructField("v", StringType())])
     t = [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
     target = tempfile.mkdtemp(prefix="run-upsert-")
     first = spark.createDataFrame([(1, t[1], "b"), (2, t[0], "x"), (1, t[0], "a")], schema)
-    upsert_batch(first, 1, target, schema)
-    upsert_batch(first, 1, target, schema)                 # replay: skipped
+    upsert_batch(first, 1, target)
+    upsert_batch(first, 1, target)                         # replay: changes nothing
     late_old = spark.createDataFrame([(1, t[0], "a"), (3, t[2], "z")], schema)
-    upsert_batch(late_old, 2, target, schema)              # older version never wins
+    upsert_batch(late_old, 2, target)              # older version never wins
     newer = spark.createDataFrame([(2, t[2], "y")], schema)
-    upsert_batch(newer, 3, target, schema)
+    upsert_batch(newer, 3, target)
     got = sorted((r.profile_id, r.v) for r in read_current(spark, target, schema).collect())
     assert got == [(1, "b"), (2, "y"), (3, "z")]
+    # A batch writes its own rows only, and a compacted table holds the same rows.
+    assert spark.read.parquet(f"{target}/batch=3").count() == 1
+    moved = tempfile.mkdtemp(prefix="run-upsert-")
+    compact(spark, target, moved, schema)
+    assert sorted((r.profile_id, r.v) for r in read_current(spark, moved, schema).collect()) == got
+
+
+def test_evidence_merges_by_worker_in_any_order(spark, odd_dir):
+    raw = spark.read.schema(schemas.EVIDENCE).parquet(os.path.join(odd_dir, "evidence.parquet"))
+    scored = ev.proof_of_work_score(raw, keep=("submitted_at",))
+    parts = [scored.where(F.pmod(F.xxhash64("evidence_id"), F.lit(3)) == i) for i in range(3)]
+    parts[1] = parts[1].union(parts[0].limit(20))  # delivered again with a later batch
+    want = sorted(map(tuple, ev.latest_proof_of_work(scored.dropDuplicates(["evidence_id"])).collect()))
+    for order in ([0, 1, 2], [2, 1, 0, 1]):
+        target = tempfile.mkdtemp(prefix="run-evidence-")
+        for i in order:
+            ev.merge_submissions(parts[i], i, target)
+        assert sorted(map(tuple, ev.read_workers(spark, target).collect())) == want
 
 
 def test_new_checkpoint_and_new_files_are_not_skipped(spark, odd_dir):
@@ -127,7 +145,7 @@ def test_new_checkpoint_and_new_files_are_not_skipped(spark, odd_dir):
         if part == "b":
             write_part(raw.filter(~half), table, part)
         query = stream_upserts(jobs.read_stream(spark, base, "profiles"), target,
-                               tempfile.mkdtemp(prefix="run-checkpoint-"), schemas.PROFILES)
+                               tempfile.mkdtemp(prefix="run-checkpoint-"))
         query.awaitTermination()
     want = raw.select("profile_id").distinct().count()
     assert read_current(spark, target, schemas.PROFILES).count() == want
