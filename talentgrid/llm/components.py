@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.llm.tables import stored
+from talentgrid.llm.tables import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,5 +31,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                   .select(F.col("to").alias("node"), F.least("node", "least").alias("to")).distinct())
         least = larger.groupBy("node").agg(F.min("to").alias("least"))
         moved = larger.join(least, "node")
-        stars = stored(moved.select("node", F.col("least").alias("to"))
-                       .union(moved.where("to != least").select("to", "least")).distinct())
+        before, stars = stars, stored(moved.select("node", F.col("least").alias("to"))
+                                      .union(moved.where("to != least").select("to", "least")).distinct())
+        discard(before)

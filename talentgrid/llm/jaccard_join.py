@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from talentgrid.llm.buffers import (LOWER, NOT_WHITE_SPACE, SpanHasher, batch_slices, gram_hashes,
                                     may_contain, mix, text_bytes, word_spans)
 from talentgrid.llm.components import connected_components
-from talentgrid.llm.tables import membership_filter, only_members, stored, text_rows
+from talentgrid.llm.tables import discard, filter_bits, membership_filter, only_members, stored, text_rows
 
 COUNTERS = 1 << 22  # for the frequency of n-grams: a fixed number, shared by their hashes
 COUNTER_BLOCKS = 256  # parts in which tasks hand on their counts
+SUM_PARTS = 512  # groups of tasks whose counts are summed first
 SKETCH_NUMBERS = 4  # 64 bits each, for a first look at a pair
 HASH_FRAGMENTS = 8  # of ordinary n-grams; each class of frequent ones is a fragment too
 
@@ -55,23 +56,28 @@ def _count(batches: Iterator[pa.RecordBatch], n: int):
         counts[used] = np.minimum(counts[used] + times, 65535)
     blocks = counts.reshape(COUNTER_BLOCKS, -1)
     yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_BLOCKS), pa.int32()),
-                                      pa.array([x.tobytes() for x in blocks], pa.binary())],
+                                      pa.array([x.astype(np.uint32).tobytes() for x in blocks], pa.binary())],
                                      names=["block", "counts"])
 
 
 def _sum_counts(parts: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, np.uint16).astype(np.uint32) for x in parts["counts"])
-    return pd.DataFrame({"block": parts["block"][:1], "counts": [total.tobytes()]})
+    total = sum(np.frombuffer(x, np.uint32) for x in parts["counts"])
+    return pd.DataFrame({"block": parts["block"][:1], "part": parts["part"][:1], "counts": [total.tobytes()]})
 
 
 def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     """A class for each counter: 0 for usual counts, one more for each doubling.
 
     However large the corpus is, tasks hand on ``COUNTERS`` small numbers each, and as
-    many come to the driver.
+    many come to the driver. They are summed in two steps, so no group holds those of all
+    tasks.
     """
-    blocks = (texts.mapInArrow(lambda b: _count(b, n), "block int, counts binary")
-              .groupBy("block").applyInPandas(_sum_counts, "block int, counts binary").toPandas())
+    kind = "block int, part int, counts binary"
+    blocks = texts.mapInArrow(lambda b: _count(b, n), "block int, counts binary").withColumn(
+        "part", F.spark_partition_id())
+    for parts in (SUM_PARTS, 1):
+        blocks = blocks.withColumn("part", F.col("part") % parts).groupBy("block", "part").applyInPandas(_sum_counts, kind)
+    blocks = blocks.toPandas()
     table = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS))
     for block, counts in zip(blocks["block"], blocks["counts"]):
         table[block] = np.frombuffer(counts, np.uint32)
@@ -111,30 +117,63 @@ def _promising(batches: Iterator[pa.RecordBatch], percent: int):
         yield batch.filter(pa.array(100 * most >= percent * union)).select(["a", "b", "a_n", "b_n"])
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequency: np.ndarray):
-    """Size and digest of each set, and the first n-grams of its global order."""
+def _sizes(batches: Iterator[pa.RecordBatch], n: int):
+    """Size and digest of each set."""
     for batch, sets in _sets(batches, n):
-        digests, prefixes, bitmaps, sketches = [], [], [], []
+        digests = [mix(found).sum(dtype=np.uint64).astype(np.int64) for found in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch["uid"], batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64())],
+            names=["uid", "doc_id", "n", "digest"])
+
+
+def _wanted(batches: Iterator[pa.RecordBatch], uids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows whose uid may be in a filter, repeated ones once in a task."""
+    seen: set[int] = set()
+    for batch in batches:
+        some = may_contain(uids, batch["uid"].to_numpy().view(np.uint64))
+        for row in np.flatnonzero(some):
+            uid = batch["uid"][row].as_py()
+            some[row] = uid not in seen
+            seen.add(uid)
+        yield batch.filter(pa.array(some))
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequency: np.ndarray, uids: np.ndarray):
+    """The first n-grams of the global order of each wanted set, and its bitmaps."""
+    for batch, sets in _sets(_wanted(batches, uids), n):
+        prefixes, bitmaps, sketches = [], [], []
         for found in sets:
             order = np.argsort(_classes(found, frequency), kind="stable")
             least = -(-percent * len(found) // 100)  # n-grams that any similar set shares
             prefixes.append(found[order[:len(found) - least + 1]].view(np.int64) if len(found) else [])
-            digests.append(mix(found).sum(dtype=np.uint64).astype(np.int64))
             bitmaps.append(bitmap(found).tobytes())
             sketches.append(bitmap(found, 64 * SKETCH_NUMBERS).view(np.int64))
         yield pa.RecordBatch.from_arrays([
-            batch["uid"], batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-            pa.array(digests, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary()),
-            pa.array(sketches, pa.list_(pa.int64()))],
-            names=["uid", "doc_id", "n", "digest", "prefix", "bits", "sketch"])
+            batch["uid"], pa.array([len(s) for s in sets], pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+            pa.array(bitmaps, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+            names=["uid", "n", "prefix", "bits", "sketch"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch], shared: np.ndarray):
+    """A row for each prefix n-gram that more than one set may have, with the one before it."""
+    for batch in batches:
+        prefix = batch["prefix"]
+        grams, firsts = prefix.flatten().to_numpy(), prefix.offsets.to_numpy().astype(np.int64)
+        firsts = firsts - firsts[0]
+        rows = np.repeat(np.arange(batch.num_rows), np.diff(firsts))
+        at = np.flatnonzero(may_contain(shared, grams.view(np.uint64)))
+        rows, place = rows[at], at - firsts[rows[at]]
+        numbers = batch["sketch"].flatten().to_numpy().reshape(-1, SKETCH_NUMBERS)[rows]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(grams[at]), batch["uid"].take(pa.array(rows)), batch["n"].take(pa.array(rows)),
+             pa.array(place, pa.int32()), pa.array(grams[at - (place > 0)], mask=place == 0),
+             *(pa.array(numbers[:, i]) for i in range(SKETCH_NUMBERS))],
+            names=["gram", "uid", "n", "place", "previous", *(f"s{i}" for i in range(SKETCH_NUMBERS))])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], n: int, frequency: np.ndarray, wanted: np.ndarray):
     """The sets of wanted documents, cut at fixed places of the global order."""
-    def chosen():
-        for batch in batches:
-            yield batch.filter(pa.array(may_contain(wanted, batch["uid"].to_numpy().view(np.uint64))))
-    for batch, sets in _sets(chosen(), n):
+    for batch, sets in _sets(_wanted(batches, wanted), n):
         uids, numbers, parts = [], [], []
         for uid, found in zip(batch["uid"].to_pylist(), sets):
             classes = _classes(found, frequency).astype(np.int64)
@@ -155,23 +194,26 @@ def _similar(pairs: DataFrame, bitmaps: DataFrame, texts: DataFrame, n: int, per
 
     Most pairs are ruled out by their bitmaps; only documents of the others are read again.
     """
-    compared = membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("uid")), "uid")
-    bitmaps = only_members(bitmaps.select("uid", "n", "bits"), "uid", compared)
+    def members(of: DataFrame) -> np.ndarray:
+        return membership_filter(of.select(F.explode(F.array("a", "b")).alias("uid")), "uid", filter_bits(of))
+
+    bitmaps = only_members(bitmaps.select("uid", "n", "bits"), "uid", members(pairs)).dropDuplicates(["uid"])
     sides = [bitmaps.select(F.col("uid").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits"))
              for x in ("a", "b")]
-    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
+    likely = stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
         lambda b: _promising(b, percent), "a bigint, b bigint, a_n bigint, b_n bigint"))
-    wanted = texts.sparkSession.sparkContext.broadcast(
-        membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("uid")), "uid"))
+    wanted = texts.sparkSession.sparkContext.broadcast(members(likely))
     fragments = stored(texts.mapInArrow(lambda b: _fragments(b, n, frequency.value, wanted.value),
                                         "uid bigint, fragment int, grams array<bigint>")
                        .dropDuplicates(["uid", "fragment"]))
     left = fragments.select(F.col("uid").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = fragments.select(F.col("uid").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
+    partial = (likely.join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")))
-    return (partial.groupBy("a", "b", "a_n", "b_n").agg(F.sum("shared").alias("shared"))
-            .where(f"100 * shared >= {percent} * (a_n + b_n - shared)").select("a", "b"))
+    links = stored(partial.groupBy("a", "b", "a_n", "b_n").agg(F.sum("shared").alias("shared"))
+                   .where(f"100 * shared >= {percent} * (a_n + b_n - shared)").select("a", "b"))
+    discard(likely, fragments)
+    return links
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -188,20 +230,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts = text_rows(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("uid")),
                       "uid", "doc_id", "text")
     frequency = docs.sparkSession.sparkContext.broadcast(frequency_classes(texts, n))
-    sets = stored(texts.mapInArrow(
-        lambda b: _prefixes(b, n, percent, frequency.value),
-        f"uid bigint, doc_id {key_type}, n bigint, digest bigint, prefix array<bigint>, "
-        "bits binary, sketch array<bigint>"))
-
+    sets = stored(texts.mapInArrow(lambda b: _sizes(b, n), f"uid bigint, doc_id {key_type}, n bigint, digest bigint"))
     classes = stored(sets.where("n > 0").groupBy("digest", "n").agg(
         F.min("uid").alias("uid"), F.min("doc_id").alias("first_id")))
-    prefixes = stored(sets.join(classes.select("uid"), "uid", "left_semi").where("n > 0")
-                      .dropDuplicates(["uid"]).select("uid", "n", "prefix", "bits", "sketch"))
-    keys = prefixes.select("uid", "n", F.posexplode("prefix").alias("place", "gram"), "prefix",
-                           *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_NUMBERS))) \
-        .withColumn("previous", F.get("prefix", F.col("place") - 1)).drop("prefix")
-    common = keys.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
-    keys = stored(keys.join(common, "gram"))
+    chosen = docs.sparkSession.sparkContext.broadcast(membership_filter(classes, "uid", filter_bits(classes)))
+    prefixes = stored(texts.mapInArrow(
+        lambda b: _prefixes(b, n, percent, frequency.value, chosen.value),
+        "uid bigint, n bigint, prefix array<bigint>, bits binary, sketch array<bigint>"))
+    # Most n-grams of a prefix are in no other one; their rows are never moved.
+    common = stored(prefixes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count("*").alias("times"))
+                    .where("times > 1").select("gram"))
+    shared = docs.sparkSession.sparkContext.broadcast(membership_filter(common, "gram", filter_bits(common)))
+    keys = stored(prefixes.select("uid", "n", "prefix", "sketch").mapInArrow(
+        lambda b: _keys(b, shared.value), "gram bigint, uid bigint, n bigint, place int, previous bigint, "
+        + ", ".join(f"s{i} bigint" for i in range(SKETCH_NUMBERS))))
+    discard(common)
 
     # At the first n-gram that two similar sets share, what follows must hold their whole
     # overlap; and neither set may have too many n-grams in fragments that the other has none in.
@@ -216,20 +259,24 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def linked(p: DataFrame, q: DataFrame, condition: str = "true") -> DataFrame:
         pairs = (p.alias("p").join(q.alias("q"), "gram").where("p.uid != q.uid").where(possible).where(condition)
                  .select(F.expr("least(p.uid, q.uid)").alias("a"), F.expr("greatest(p.uid, q.uid)").alias("b")))
-        return _similar(stored(pairs.distinct()), prefixes, texts, n, percent, frequency)
+        pairs = stored(pairs.distinct())
+        links = _similar(pairs, prefixes, texts, n, percent, frequency)
+        discard(pairs)
+        return links
 
     # First each set is compared with the one of its n-gram that has the fewest others before.
     row = F.struct((F.col("place") / F.col("n")).alias("share"), *(F.col(c) for c in keys.columns if c != "gram"))
-    links = stored(linked(keys, keys.groupBy("gram").agg(F.min(row).alias("x")).select("gram", "x.*")))
-    groups = connected_components(links)
+    near = linked(keys, keys.groupBy("gram").agg(F.min(row).alias("x")).select("gram", "x.*"))
+    groups = connected_components(near)
     # Then all that are not in one group yet. Sets that share the n-gram before too have met there.
-    keys = (keys.join(groups.withColumnRenamed("node", "uid"), "uid", "left")
-            .withColumn("component", F.coalesce("component", "uid")))
-    split = keys.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    keys = stored(keys.join(split.where("low != high").select("gram"), "gram"))
-    links = links.union(linked(keys, keys, "p.component != q.component and p.uid < q.uid and "
-                                           "(p.previous is null or not p.previous <=> q.previous)"))
-    groups = connected_components(links)
+    grouped = (keys.join(groups.withColumnRenamed("node", "uid"), "uid", "left")
+               .withColumn("component", F.coalesce("component", "uid")))
+    split = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = stored(grouped.join(split.where("low != high").select("gram"), "gram"))
+    far = linked(apart, apart, "p.component != q.component and p.uid < q.uid and "
+                               "(p.previous is null or not p.previous <=> q.previous)")
+    groups = connected_components(near.union(far))
+    discard(prefixes, keys, apart, near, far)
     named = classes.join(groups.withColumnRenamed("node", "uid"), "uid", "left") \
         .withColumn("component", F.coalesce("component", "uid"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.llm import decontamination, jaccard_join, language, packing, secret_scan
@@ -39,11 +39,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     one document.
     """
     groups = jaccard_join.similar_groups(_keyed(docs))
-    kept = _without(docs, groups.where("component_id != doc_id").select("doc_id"))
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    number = "number of the repeated row"
-    return (kept.select(*docs.columns, F.row_number().over(same).alias(number))
-            .where(F.col(number) == 1).drop(number))
+    return _without(docs, groups.where("component_id != doc_id").select("doc_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentgrid.llm.buffers import may_contain
+from talentgrid.models.store import delete_folder
 from talentgrid.session import scratch_path, ship_package
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps then neither repeat its work nor depend on the executors that did
-    it. Each table has a folder of its own; the retention rule of the checkpoint
-    folder removes it.
+    it. Each table has a folder of its own. ``discard`` deletes those that no result
+    reads; the others stay until the checkpoint folder is cleared.
     """
     path = scratch_path(df.sparkSession, "corpus", uuid.uuid4().hex)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has written, after their last use."""
+    for table in tables:
+        delete_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
 def text_rows(df: DataFrame, *columns: str) -> DataFrame:
@@ -33,6 +45,12 @@ def text_rows(df: DataFrame, *columns: str) -> DataFrame:
 
 
 FILTER_BITS = 1 << 22
+MOST_FILTER_BITS = 1 << 28  # 32 MB
+
+
+def filter_bits(table: DataFrame) -> int:
+    """Bits for a membership filter over a stored table that lets few others pass."""
+    return min(MOST_FILTER_BITS, max(1 << 16, 1 << (16 * table.count()).bit_length()))
 
 
 def membership_filter(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
