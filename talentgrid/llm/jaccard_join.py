@@ -28,7 +28,7 @@ from talentgrid.llm.tables import discard, filter_bits, membership_filter, only_
 
 COUNTERS = 1 << 22  # for the frequency of n-grams: a fixed number, shared by their hashes
 COUNTER_BLOCKS = 256  # parts in which tasks hand on their counts
-SUM_PARTS = 512  # groups of tasks whose counts are summed first
+SUM_TASKS = 1000  # whose counts are summed at once
 SKETCH_NUMBERS = 4  # 64 bits each, for a first look at a pair
 HASH_FRAGMENTS = 8  # of ordinary n-grams; each class of frequent ones is a fragment too
 
@@ -56,12 +56,13 @@ def _count(batches: Iterator[pa.RecordBatch], n: int):
         counts[used] = np.minimum(counts[used] + times, 65535)
     blocks = counts.reshape(COUNTER_BLOCKS, -1)
     yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_BLOCKS), pa.int32()),
-                                      pa.array([x.astype(np.uint32).tobytes() for x in blocks], pa.binary())],
+                                      pa.array([x.tobytes() for x in blocks], pa.binary())],
                                      names=["block", "counts"])
 
 
 def _sum_counts(parts: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, np.uint32) for x in parts["counts"])
+    size = COUNTERS // COUNTER_BLOCKS  # tasks give two bytes a counter, sums have four
+    total = sum(np.frombuffer(x, f"u{len(x) // size}").astype(np.uint32) for x in parts["counts"])
     return pd.DataFrame({"block": parts["block"][:1], "part": parts["part"][:1], "counts": [total.tobytes()]})
 
 
@@ -75,12 +76,13 @@ def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     kind = "block int, part int, counts binary"
     blocks = texts.mapInArrow(lambda b: _count(b, n), "block int, counts binary").withColumn(
         "part", F.spark_partition_id())
-    for parts in (SUM_PARTS, 1):
-        blocks = blocks.withColumn("part", F.col("part") % parts).groupBy("block", "part").applyInPandas(_sum_counts, kind)
+    for _ in range(2):
+        blocks = (blocks.withColumn("part", F.floor(F.col("part") / SUM_TASKS).cast("int"))
+                  .groupBy("block", "part").applyInPandas(_sum_counts, kind))
     blocks = blocks.toPandas()
     table = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS))
-    for block, counts in zip(blocks["block"], blocks["counts"]):
-        table[block] = np.frombuffer(counts, np.uint32)
+    for block, counts in zip(blocks["block"], blocks["counts"]):  # one row a block, up to a million tasks
+        table[block] += np.frombuffer(counts, np.uint32)
     usual = max(1.0, float(np.median(table)))
     return np.log2(np.maximum(1, table.reshape(-1) / usual / 1.2)).astype(np.uint8)
 

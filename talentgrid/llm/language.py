@@ -8,7 +8,7 @@ only and are read from a table. The network is fitted in numpy on a bounded samp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -170,11 +170,12 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
         score, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language: not null, and with a letter.
+def keep_identified(docs: DataFrame, net: ByteNetwork, languages: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages``, by default in any.
 
-    This also holds for a network that has learned no language, as from a corpus without
-    any ``lang``: it cannot name the language of a text, but every text with a letter stays.
+    A null ``lang`` becomes the predicted one; given ones stay. Null texts and texts without
+    a letter are in no language and go. A network that has learned no language, as from a
+    corpus without any ``lang``, cannot name one: then every text with a letter stays as it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
@@ -184,7 +185,11 @@ def keep_identified(docs: DataFrame, net: ByteNetwork) -> DataFrame:
             if not shared.value.languages:
                 yield batch.filter(has_letter(batch["text"]))
                 continue
-            languages, _ = predict(shared.value, batch["text"], table)
-            yield batch.filter(pa.array([x != UNDETERMINED for x in languages], pa.bool_()))
+            found = pa.array(predict(shared.value, batch["text"], table)[0], pa.string())
+            place = batch.schema.get_field_index("lang")
+            wanted = pc.not_equal(found, UNDETERMINED) if languages is None else pc.is_in(
+                found, pa.array(sorted(languages), pa.string()))
+            known = pc.coalesce(batch["lang"], found.cast(batch["lang"].type))
+            yield batch.set_column(place, batch.schema.field(place), known).filter(wanted)
 
     return text_rows(docs, *docs.columns).mapInArrow(keep, docs.schema)

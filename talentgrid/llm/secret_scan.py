@@ -30,6 +30,7 @@ PATTERNS = {  # kind: pattern, group whose length counts, least length
 # Cheap tests that every text with a match passes.
 _HINTS = {"assign": f"(?i)(?:{KEYWORDS})", "access": "AKIA", "hex": "[0-9a-f]{16}"}
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+WORD = re.compile(r"[A-Za-z0-9_]{3,}")
 SAMPLE_DOCUMENTS = 4000
 KINDS = [*PATTERNS, "random"]
 SPANS = "array<struct<start: int, end: int, kind: string, found_by: string>>"
@@ -68,23 +69,36 @@ def fit_randomness(random: list[str], ordinary: list[str]) -> RandomnessModel:
     return RandomnessModel(chances(random, 1.0) - chances(ordinary, 0.1))
 
 
+def _examples(batches: Iterator[pa.RecordBatch]):
+    """Of each text with a match: what the patterns matched, and its other words."""
+    for batch in batch_slices(batches):
+        hints = [pc.fill_null(pc.match_substring_regex(batch["text"], h), False).to_numpy(False) for h in _HINTS.values()]
+        rows, random, ordinary = [], [], []
+        for row in np.flatnonzero(np.any(hints, axis=0)):
+            text = batch["text"][row].as_py()
+            found = {m[m.lastindex or 0] for pattern, *_ in PATTERNS.values() for m in pattern.finditer(text)}
+            values = {v for v in found if len(v) >= 16}
+            if values:
+                parts = {word for value in values for word in WORD.findall(value)}
+                rows.append(row)
+                random.append(sorted(values))
+                ordinary.append(sorted({*WORD.findall(text)} - parts))
+        kind = pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays([batch["draw"].take(pa.array(rows, pa.int64())), pa.array(random, kind),
+                                          pa.array(ordinary, kind)], names=["draw", "random", "ordinary"])
+
+
 def fit_randomness_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> RandomnessModel:
-    """Learn from the tokens of at most about ``sample`` documents that hold a match.
+    """Learn from ``sample`` documents that hold a match, or from all if there are fewer.
 
     The values that patterns match are the random strings; all other words of ASCII
-    letters, digits and underscores in the same texts are the ordinary ones.
+    letters, digits and underscores in the same texts are the ordinary ones. Documents are
+    drawn among those with a match, so rare secrets are found as well.
     """
-    hits = docs.where(F.col("text").rlike("|".join(f"(?:{h})" for h in _HINTS.values()))
-                      ).select("doc_id", "text")
-    share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
-    part = min(1.0, sample / max(1, docs.count()))
-    random, ordinary = [], []
-    for (text,) in hits.where(share < int(part * 1_000_000)).select("text").limit(2 * sample).toLocalIterator():
-        matches = [m for pattern, *_ in PATTERNS.values() for m in pattern.finditer(text)]
-        values = {m[m.lastindex or 0] for m in matches if len(m[m.lastindex or 0]) >= 16}
-        random += values
-        ordinary += [w for w in re.findall(r"[A-Za-z0-9_]{3,}", text) if not any(w in v for v in values)]
-    return fit_randomness(random, ordinary)
+    drawn = docs.select(F.xxhash64(F.lit("sample"), "doc_id", "text").alias("draw"), "text")
+    found = text_rows(drawn, "draw", "text").mapInArrow(
+        _examples, "draw bigint, random array<string>, ordinary array<string>").orderBy("draw").limit(sample).collect()
+    return fit_randomness([v for row in found for v in row["random"]], [w for row in found for w in row["ordinary"]])
 
 
 def _spans(text: str, kinds: list[str], tokens: bool, model: RandomnessModel) -> list[dict]:

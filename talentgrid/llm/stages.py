@@ -27,7 +27,7 @@ def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter."""
+    """Name the language of documents that have none, and drop those that are in none at all."""
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
