@@ -31,7 +31,8 @@ _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("found_by", pa.string())]))
 SAMPLE_DOCUMENTS = 4000
 FEATURES = 512
-ROUNDS = 8  # of message passing
+SETTLED = 1e-3  # largest change of a message after which passing ends
+MOST_ROUNDS = 500  # for fields whose messages never settle
 SURE = 0.9  # least marginal of a span that the field adds
 
 # Each pattern takes a whole run at once, with what must follow as an option: the
@@ -79,10 +80,11 @@ class Nodes:
 def read_nodes(text: str) -> Nodes:
     """Tokens that may be personal data, and which of them share potentials.
 
-    Mentions are linked in a chain per value and per similar value (the last seven
-    digits, or the name before ``@``), so edges grow with the tokens, not their pairs.
+    A mention is linked with the first and the latest one of its value and of similar
+    values (the last seven digits, or the name before ``@``), so edges grow with the tokens,
+    not their pairs, and no mention is far from another.
     """
-    spans, features, skip, last = [], [], [], {}
+    spans, features, skip, last, first = [], [], [], {}, {}
     for i, m in enumerate(_NODE.finditer(text)):
         token, digits = m[0], _digits(m[0])
         shape = re.sub(r"[0-9]+", lambda d: str(min(9, len(d[0]))), token[:40])
@@ -92,9 +94,11 @@ def read_nodes(text: str) -> Nodes:
         features.append([zlib.crc32(n.encode()) % FEATURES for n in names])
         spans.append(m.span())
         keys = {token, token.split("@")[0].lower()} if "@" in token else {digits, digits[-7:]}
-        linked = {last[k] for k in keys if len(k) >= 6 and k in last}
-        skip += [(j, i) for j in linked]
+        linked = {known[k] for known in (first, last) for k in keys if len(k) >= 6 and k in known}
+        skip += [(j, i) for j in sorted(linked)]
         last.update(dict.fromkeys(keys, i))
+        for key in keys:
+            first.setdefault(key, i)
     return Nodes(spans, features, [(i, i + 1) for i in range(len(spans) - 1)], skip)
 
 
@@ -116,34 +120,65 @@ class SkipChainField:
         back = np.concatenate([np.arange(n, 2 * n), np.arange(n)])
         messages = np.zeros((2 * n, len(LABELS)))
         belief = own
-        for _ in range(ROUNDS if n else 0):
+        for _ in range(MOST_ROUNDS if n else 0):
             sent = (belief[source] - messages[back])[:, :, None] + potentials
             top = sent.max(axis=1, keepdims=True)
             new = np.log(np.exp(sent - top).sum(axis=1)) + top[:, 0]
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+            change = 0.5 * (new - new.max(axis=1, keepdims=True) - messages)
+            messages += change
             belief = own.copy()
             np.add.at(belief, target, messages)
+            if np.abs(change).max() < SETTLED:
+                break
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
         return belief / belief.sum(axis=1, keepdims=True)
 
 
 def _labels(nodes: Nodes, found: list[tuple[str, int, int]]) -> list[int]:
     """The kind of the pattern match that covers most of each token."""
-    labels = []
+    labels, near, coming = [], [], sorted(found, key=lambda f: -f[1])
     for start, end in nodes.spans:
-        best = max(((min(end, b) - max(start, a), k) for k, a, b in found), default=(0, ""))
+        while coming and coming[-1][1] < end:
+            near.append(coming.pop())
+        near = [f for f in near if f[2] > start]
+        best = max(((min(end, b) - max(start, a), k) for k, a, b in near), default=(0, ""))
         labels.append(LABELS.index(best[1]) if 2 * best[0] > end - start else 0)
     return labels
 
 
-def fit_field(texts: list[str], steps: int = 300, rate: float = 0.1, pull: float = 1e-3
+def _bare(number: str) -> str:
+    """A number as it is repeated, without the country code that tells what it is."""
+    short = re.sub(r"^\+[0-9]+[^0-9]+", "", number)
+    return short if len(_digits(short)) >= 7 else number.lstrip("+")
+
+
+def with_repeats(text: str) -> tuple[str, list[tuple[str, int, int]]]:
+    """A text to learn from, and its labelled spans.
+
+    To what the patterns find, a later bare mention of each recognised number is added,
+    which has the same kind, and a number of the same form that is mentioned nowhere else,
+    which has none. This teaches the field what a repeated mention is worth.
+    """
+    found = pattern_spans(text)
+    for kind, start, end in list(found):
+        if kind in ("card", "phone"):
+            number = _bare(text[start:end])
+            other = re.sub("[0-9]", lambda d: str((int(d[0]) * 7 + 3) % 10), number)
+            text += " \n " + other + " \n "
+            found.append((kind, len(text), len(text) + len(number)))
+            text += number
+    return text, found
+
+
+def fit_field(texts: list[str], steps: int = 600, rate: float = 0.3, pull: float = 1e-3
               ) -> SkipChainField:
     """Learn all potentials by pseudo-likelihood: each label given those around it."""
     features, labels, pairs = [], [], defaultdict(list)
     for text in texts:
+        text, found = with_repeats(text)
         nodes, first = read_nodes(text), len(labels)
         features += nodes.features
-        labels += _labels(nodes, pattern_spans(text))
+        labels += _labels(nodes, found)
         for kind in ("chain", "skip"):
             pairs[kind] += [(first + a, first + b) for a, b in getattr(nodes, kind)]
     size = len(LABELS)

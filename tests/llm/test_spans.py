@@ -68,6 +68,32 @@ def test_repeated_numbers_take_the_label_of_a_recognised_one():
     assert (field.skip.argmax(axis=1)[phone]) == phone
 
 
+def test_bare_repeats_of_recognised_numbers_are_found_far_away(spark):
+    rng = random.Random(14)
+    phone = lambda: f"{rng.randrange(100, 999)} 555-{rng.randrange(1000, 9999)}"
+    rows = [(i, f"{prose(rng, 9)} +1 {phone()} {prose(rng, 5)} {rng.randrange(10**4)} {prose(rng, 9)}") for i in range(200)]
+    number, other = phone(), phone()
+    middle = " ".join(f"{prose(rng, 3)} {rng.randrange(10**rng.randrange(1, 6))}" for _ in range(400))
+    text = f"call +1 {number} {middle} again {number} or x{prose(rng, 2)} {other} end"
+    docs = documents(spark, [*rows, (1000, text)])
+    field = personal_data.fit_personal_data_model(docs)
+    found = personal_data.find_personal_data(docs.where("doc_id = 1000"), field).first().spans
+    added = [text[s.start:s.end].strip() for s in found if s.found_by == "field"]
+    assert added == [number] and [s.kind for s in found] == ["phone", "phone"]
+
+
+def test_rare_secrets_are_learned_from(spark):
+    rng = random.Random(15)
+    key = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=40))
+    rows = [(i, prose(rng, 20)) for i in range(3000)]
+    rows += [(5000 + i, f"some_request_handler total_value password = {key()} {prose(rng, 30)}") for i in range(12)]
+    secret = key()
+    docs = documents(spark, [*rows, (9000, f"then {secret} and some_total_request_handler_value_2")])
+    model = secret_scan.fit_randomness_model(docs, sample=10)
+    (row,) = secret_scan.find_secrets(docs.where("doc_id = 9000"), model).collect()
+    assert [(s.kind, s.end - s.start) for s in row.spans] == [("random", 40)]
+
+
 def test_random_strings_are_told_from_identifiers():
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
