@@ -178,7 +178,10 @@ def fit_field(texts: list[str], steps: int = 600, rate: float = 0.3, pull: float
         text, found = with_repeats(text)
         nodes, first = read_nodes(text), len(labels)
         features += nodes.features
-        labels += _labels(nodes, found)
+        own = _labels(nodes, found)
+        for a, b in nodes.skip:  # a repeat that no pattern finds is what its first mention is
+            own[b] = own[b] or own[a]
+        labels += own
         for kind in ("chain", "skip"):
             pairs[kind] += [(first + a, first + b) for a, b in getattr(nodes, kind)]
     size = len(LABELS)
