@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentgrid.llm.buffers import batch_slices, overlaps
-from talentgrid.llm.tables import text_rows
+from talentgrid.llm.tables import discard, stored, text_rows
 
 KEYWORDS = "password|passwd|secret|token|api_?key"
 PATTERNS = {  # kind: pattern, group whose length counts, least length
@@ -89,15 +89,18 @@ def _examples(batches: Iterator[pa.RecordBatch]):
 
 
 def fit_randomness_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> RandomnessModel:
-    """Learn from ``sample`` documents that hold a match, or from all if there are fewer.
+    """Learn from about ``sample`` documents that hold a match, or from all if there are fewer.
 
     The values that patterns match are the random strings; all other words of ASCII
     letters, digits and underscores in the same texts are the ordinary ones. Documents are
     drawn among those with a match, so rare secrets are found as well.
     """
     drawn = docs.select(F.xxhash64(F.lit("sample"), "doc_id", "text").alias("draw"), "text")
-    found = text_rows(drawn, "draw", "text").mapInArrow(
-        _examples, "draw bigint, random array<string>, ordinary array<string>").orderBy("draw").limit(sample).collect()
+    examples = stored(text_rows(drawn, "draw", "text").mapInArrow(
+        _examples, "draw bigint, random array<string>, ordinary array<string>"))
+    share = int(1_000_000 * min(1.0, sample / max(1, examples.count())))
+    found = examples.where(F.pmod("draw", F.lit(1_000_000)) < share).limit(2 * sample).collect()
+    discard(examples)
     return fit_randomness([v for row in found for v in row["random"]], [w for row in found for w in row["ordinary"]])
 
 
