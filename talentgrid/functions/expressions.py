@@ -90,6 +90,12 @@ def strip_unicode(c: str | Column) -> Column:
     return F.regexp_replace(col(c), _EDGE_WS, "")
 
 
+def utc_month(c: str | Column) -> Column:
+    """First day of the UTC calendar month of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
 def unit_hash(key: str | Column, seed: int) -> Column:
     """Uniform value in [0, 1) that is a pure function of ``key`` and ``seed``.
 

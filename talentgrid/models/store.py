@@ -11,7 +11,6 @@ import json
 import os
 
 import numpy as np
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.regression import (GBTRegressionModel, LinearRegressionModel,
                                    RandomForestRegressionModel)
 from pyspark.sql import SparkSession
@@ -22,7 +21,6 @@ MODEL_CLASSES = {
     "linear": LinearRegressionModel,
     "random_forest": RandomForestRegressionModel,
     "gradient_boosting": GBTRegressionModel,
-    "one_vs_rest": OneVsRestModel,
 }
 
 

@@ -52,6 +52,21 @@ def questionnaire_scores(responses: DataFrame, options: DataFrame) -> DataFrame:
     return wide.select("profile_id", *schemas.SIGNALS, answered.cast("int").alias("answered"))
 
 
+def profile_agreement(scores: DataFrame, latest: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """How far respondents rate themselves above (or below) the signals on their profile.
+
+    Differences are null where either side has no value. ``disagrees`` tells whether their
+    mean size exceeds ``threshold``; it is null when nothing could be compared.
+    """
+    known = latest.select("profile_id", F.struct(*schemas.SIGNALS).alias("on profile"))
+    rows = scores.join(known, "profile_id", "left").select(
+        "profile_id", *((F.col(s) - F.col(f"on profile.{s}")).alias(s) for s in schemas.SIGNALS))
+    sizes = F.array_compact(F.array(*(F.abs(s) for s in schemas.SIGNALS)))
+    mean = F.try_divide(F.aggregate(sizes, F.lit(0.0), lambda a, b: a + b), F.size(sizes))
+    return rows.select("*", F.size(sizes).alias("compared"), mean.alias("mean_abs_difference"),
+                       (mean > threshold).alias("disagrees"))
+
+
 def questionnaire_assessment(scores: DataFrame) -> DataFrame:
     """Baseline score (unanswered signals, learning hours and projects count
     as 50) and the workforce bands of each respondent."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentgrid.functions.expressions import r1, r2, unit_hash
-from talentgrid.functions.history import velocity_columns
+from talentgrid.functions.expressions import clamp, r1, r2, unit_hash, utc_month
+from talentgrid.functions.history import parse_history, velocity_columns
 
 TREND_BANDS = [(0.5, "Emerging")]
 TREND_FALLING = (-0.5, "Declining")
@@ -89,3 +89,28 @@ def sample_per_group(df: DataFrame, group: str = "domain", k: int = 100, seed: i
     w2 = Window.partitionBy(group).orderBy("_h", key)
     return (stage1.withColumn("_r", F.row_number().over(w2))
             .filter(F.col("_r") <= k).select(key, group))
+
+
+def skill_evolution(clean: DataFrame, months_ahead: int = 60) -> DataFrame:
+    """Mean skill per domain and month from score histories, then a forecast for each domain.
+
+    The last score of a history belongs to the UTC month of ``submitted_at`` and every one
+    before it to the month before. The forecast starts after the latest month of any
+    submission. It goes on from the domain's mean skill score by its mean monthly velocity,
+    within 0-100; ``workers`` is null there. Unreadable histories are skipped.
+    """
+    scores = F.reverse(parse_history("skill_history"))
+    past = (clean.select("domain", utc_month("submitted_at").alias("last"), F.posexplode(scores).alias("back", "score"))
+            .where("score is not null")
+            .groupBy("domain", F.add_months("last", -F.col("back")).alias("month"))
+            .agg(F.avg("score").alias("skill"), F.count("*").alias("workers"))
+            .select("domain", "month", F.lit(False).alias("is_forecast"), "skill", "workers"))
+    now = clean.agg(F.max(utc_month("submitted_at")).alias("now"))  # one row
+    domains = clean.groupBy("domain").agg(
+        F.avg("skill_score").alias("mean"),
+        F.coalesce(F.avg(velocity_columns("skill_history")["forecast_slope"]), F.lit(0.0)).alias("velocity"))
+    ahead = (domains.crossJoin(now).select("*", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))).alias("n"))
+             .select("domain", F.add_months("now", F.col("n")).alias("month"), F.lit(True).alias("is_forecast"),
+                     clamp(F.col("mean") + F.col("n") * F.col("velocity"), 0, 100).alias("skill"),
+                     F.lit(None).cast("long").alias("workers")))
+    return past.unionByName(ahead)

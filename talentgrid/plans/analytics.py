@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentgrid import schemas
-from talentgrid.operators import (cleaning, features, labels, market, policy, regional,
+from talentgrid.operators import (cleaning, features, labels, market, policy, quality, regional,
                                   trends)
 from talentgrid.plans.indicator_jobs import kept_indicators
-from talentgrid.plans.views import clean_view, folder_tag, ingested_profiles, latest_profiles
+from talentgrid.plans.views import (clean_view, folder_tag, ingested_profiles, latest_profiles,
+                                    profile_versions)
 from talentgrid.session import scratch_path
-from talentgrid.sources.tables import read_table
+from talentgrid.sources.tables import read_profiles, read_table
 
 
 # ------------------------------------------------------------ clean view
@@ -251,3 +252,28 @@ def unify_labels(spark: SparkSession, base_dir: str, out: str | None = None) ->
 def region_skill_and_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where do skilled people lack work? Unemployment beside skill per region."""
     return regional.region_skill_and_jobs(kept_indicators(spark, base_dir), clean_view(spark, base_dir))
+
+
+def region_market_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which domains is each region short of? Demand beside its own workers' skill."""
+    return market.region_market_gap(read_table(spark, base_dir, "demand"), clean_view(spark, base_dir))
+
+
+def skilling_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whom should each region's skilling programme invite?"""
+    return market.skilling_candidates(region_market_gap(spark, base_dir), clean_view(spark, base_dir))
+
+
+def skill_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean skill per domain and month, and its projection for five years."""
+    return trends.skill_evolution(clean_view(spark, base_dir))
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every profile, so that past reports can be run again."""
+    return profile_versions(spark, base_dir)
+
+
+def profile_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing and invalid profile values per column and month of arrival."""
+    return quality.profile_quality(read_profiles(spark, base_dir))

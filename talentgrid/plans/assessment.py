@@ -154,6 +154,11 @@ def questionnaire_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     return qn.questionnaire_assessment(questionnaire_scores(spark, base_dir))
 
 
+def questionnaire_profile_agreement(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Do workers rate themselves as their profiles do? Differences per signal."""
+    return qn.profile_agreement(questionnaire_scores(spark, base_dir), latest_profiles(spark, base_dir), threshold)
+
+
 def region_verified_talent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hidden-talent workers per region and the share with verified proof of
     work; the region is the one on the worker's latest profile."""

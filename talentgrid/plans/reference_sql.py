@@ -882,3 +882,94 @@ skill AS (
 )
 SELECT region, year, unemployment_rate, training_count, coalesce(workers, 0) AS workers, avg_skill, hidden_talent_rate
 FROM jobs FULL OUTER JOIN skill USING (region)"""
+
+REGION_MARKET_GAP_CTE = f"""regional AS (
+  SELECT lower({_trim("state")}) AS region, domain, count(*) AS workers, avg(skill_score) AS s FROM clean GROUP BY 1, 2
+),
+region_gap AS (
+  SELECT r.region, d.domain, d.demand_index, coalesce(g.workers, 0) AS workers,
+    coalesce(g.s, 50.0::DOUBLE) AS supply_index, d.demand_index - coalesce(g.s, 50.0::DOUBLE) AS g
+  FROM (SELECT DISTINCT region FROM regional) r CROSS JOIN demand d
+  LEFT JOIN regional g ON g.region = r.region AND g.domain = d.domain
+),
+region_market AS (
+  SELECT region, domain, demand_index, workers, {_r("supply_index")} AS supply_index, {_r("g")} AS skill_gap,
+    CASE WHEN g > 10 THEN 'Critical Shortage' WHEN g > 5 THEN 'Shortage'
+         WHEN g < -5 THEN 'Surplus' ELSE 'Balanced' END AS status
+  FROM region_gap
+)"""
+
+REGION_MARKET_GAP_SQL = f"WITH {CLEAN_PROFILES_CTE},\n{REGION_MARKET_GAP_CTE}\nSELECT * FROM region_market"
+
+SKILLING_CANDIDATES_SQL = f"""WITH {CLEAN_PROFILES_CTE},
+{REGION_MARKET_GAP_CTE}
+SELECT c.profile_id, m.region, c.domain, m.status, c.skill_score, m.demand_index - c.skill_score AS shortfall
+FROM clean c JOIN region_market m ON m.domain = c.domain AND m.region = lower({_trim("c.state")})
+WHERE m.status LIKE '%Shortage' AND c.learning_behavior > 60 AND c.skill_score < m.demand_index"""
+
+_DIFFERENCES = ", ".join(f"q.{s} - p.{s} AS {s}" for s in _SIGNALS)
+QUESTIONNAIRE_PROFILE_AGREEMENT_SQL = f"""WITH {QUESTIONNAIRE_CTE},
+{LATEST_PROFILES_CTE},
+apart AS (SELECT profile_id, {_DIFFERENCES} FROM qs q LEFT JOIN latest p USING (profile_id)),
+sized AS (SELECT *, list_filter([{", ".join(_SIGNALS)}], lambda x: x IS NOT NULL) AS found FROM apart),
+means AS (
+  SELECT * EXCLUDE (found), CAST(len(found) AS INTEGER) AS compared,
+    list_avg(list_transform(found, lambda x: abs(x))) AS mean_abs_difference
+  FROM sized
+)
+SELECT *, mean_abs_difference > 30 AS disagrees FROM means"""
+
+_PROFILE_VALUES = (["state", "domain", "area_type", "opportunity_level", "digital_access", "infrastructure_score"]
+                   + _SIGNALS + ["learning_hours", "experience_years", "projects", "github_repos", "hackathons",
+                                 "skill_score", "skill_history"] + _SOCIO)
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER later THEN '{c}' END" for c in _PROFILE_VALUES)
+_VERSIONS_CTE = f"""versions AS (
+  SELECT * REPLACE ({_NAN_FREE}) FROM profiles
+  QUALIFY row_number() OVER (PARTITION BY profile_id, submitted_at) = 1
+)"""
+PROFILE_HISTORY_SQL = f"""WITH {_VERSIONS_CTE}
+SELECT profile_id, submitted_at, received_at, {", ".join(_PROFILE_VALUES)},
+  CAST(row_number() OVER later AS INTEGER) AS version, lead(submitted_at) OVER later AS valid_to,
+  CASE WHEN row_number() OVER later = 1 THEN [] ELSE list_filter([{_CHANGES}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM versions WINDOW later AS (PARTITION BY profile_id ORDER BY submitted_at)"""
+
+_HISTORY_ARRAY = """CASE WHEN ltrim(skill_history, ' ') LIKE '[%' AND json_valid(skill_history)
+  AND json_type(skill_history) = 'ARRAY' THEN TRY_CAST(skill_history AS DOUBLE[]) END"""
+_RULES = {
+    "area_type": "area_type IN ('Urban', 'Semi-Urban', 'Rural')",
+    "opportunity_level": "opportunity_level IN ('High', 'Moderate', 'Low')",
+    "digital_access": "digital_access IN ('High', 'Regular', 'Limited', 'Occasional')",
+    "state": f"state = {_trim('state')}", "domain": f"domain = {_trim('domain')}",
+    "skill_history": f"({_HISTORY_ARRAY}) IS NOT NULL",
+    **{c: f"{c} >= 0 AND isfinite({c}::DOUBLE)" for c in
+       ("learning_hours", "experience_years", "projects", "github_repos", "hackathons", "per_capita_income")},
+}
+
+
+def _quality(c: str) -> str:
+    absent = f"({c} IS NULL" + (f" OR {_trim(c)} = '')" if c in (*_CATS, "skill_history") else ")")
+    return (f"SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, '{c}' AS column_name, count(*) AS submissions, "
+            f"count_if({absent}) AS missing, count_if(NOT {absent} AND NOT ({_RULES.get(c, f'{c} BETWEEN 0 AND 100')})) "
+            "AS invalid FROM versions GROUP BY 1")
+
+
+PROFILE_QUALITY_SQL = f"WITH {_VERSIONS_CTE}\n" + "\nUNION ALL ".join(map(_quality, _PROFILE_VALUES))
+
+SKILL_EVOLUTION_SQL = f"""WITH {CLEAN_PROFILES_CTE},
+{_HISTORY_CTE},
+scored AS (
+  SELECT domain, CAST(date_trunc('month', submitted_at) AS DATE) AS last, {_HISTORY_ARRAY} AS arr FROM clean
+),
+points AS (SELECT domain, last, len(arr) AS n, unnest(arr) AS score, generate_subscripts(arr, 1) AS i FROM scored),
+ahead AS (
+  SELECT domain, m, coalesce(v, 0) AS v, unnest(generate_series(1, 60)) AS n
+  FROM (SELECT domain, avg(skill_score) AS m FROM clean GROUP BY domain)
+  JOIN (SELECT domain, avg(forecast_slope) AS v FROM vel GROUP BY domain) USING (domain)
+)
+SELECT domain, CAST(last - to_months(CAST(n - i AS INTEGER)) AS DATE) AS month, false AS is_forecast, avg(score) AS skill,
+  count(*) AS workers
+FROM points WHERE score IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT domain, CAST((SELECT max(last) FROM scored) + to_months(CAST(n AS INTEGER)) AS DATE), true,
+  greatest(0, least(100, m + n * v)), NULL
+FROM ahead"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import schemas
 from talentgrid.operators.cleaning import CLEAN_COLUMNS, clean_latest
+from talentgrid.operators.history_table import merge_versions, read_history
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import EmptyInputError, read_profiles, table_path
 from talentgrid.streaming.upsert import upsert_batch
@@ -82,6 +83,15 @@ def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return _memo(spark, base_dir, "latest", build)
 
 
+def profile_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every profile with its period of validity and its changes."""
+    def build():
+        table = _new_table_dir(spark, "profile_history", base_dir)
+        merge_versions(read_profiles(spark, base_dir), "all", table)
+        return read_history(spark, table, schemas.PROFILES)
+    return _memo(spark, base_dir, "history", build)
+
+
 def clean_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean profile table (documented columns) and return it."""
     def build():

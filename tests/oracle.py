@@ -28,7 +28,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        # The small shift lets sums in another order fall on the same side of a tie.
+        return round(v * (1 + 1e-12), digits) + 0.0
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):

@@ -44,6 +44,11 @@ CASES = {
     "market_with_trends": reference_sql.MARKET_WITH_TRENDS_SQL,
     "region_period_risk": reference_sql.REGION_PERIOD_RISK_SQL,
     "feature_matrix": reference_sql.FEATURE_MATRIX_SQL,
+    "region_market_gap": reference_sql.REGION_MARKET_GAP_SQL,
+    "skilling_candidates": reference_sql.SKILLING_CANDIDATES_SQL,
+    "skill_evolution": reference_sql.SKILL_EVOLUTION_SQL,
+    "profile_history": reference_sql.PROFILE_HISTORY_SQL,
+    "profile_quality": reference_sql.PROFILE_QUALITY_SQL,
 }
 
 

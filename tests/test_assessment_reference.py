@@ -20,6 +20,7 @@ CASES = {
     "verified_hidden_talent": (assessment, reference_sql.VERIFIED_HIDDEN_TALENT_SQL),
     "questionnaire_scores": (assessment, reference_sql.QUESTIONNAIRE_SCORES_SQL),
     "questionnaire_assessment": (assessment, reference_sql.QUESTIONNAIRE_ASSESSMENT_SQL),
+    "questionnaire_profile_agreement": (assessment, reference_sql.QUESTIONNAIRE_PROFILE_AGREEMENT_SQL),
     "trim_strings": (indicator_jobs, reference_sql.TRIM_STRINGS_SQL),
     "coerce_numeric": (indicator_jobs, reference_sql.COERCE_NUMERIC_SQL),
     "drop_incomplete": (indicator_jobs, reference_sql.DROP_INCOMPLETE_SQL),

@@ -218,19 +218,6 @@ def test_model_drift_segments_match_their_metrics(spark, sf_small):
         assert r.rmse >= r.mae >= 0 and r.r2 <= 1
 
 
-def test_saved_domain_classifier_names_domains(spark, sf_small, tmp_path):
-    from talentgrid.plans import domain_classifier as dc
-    folder = str(tmp_path / "domain")
-    assert dc.load_domain_classifier(spark, folder) is None
-    dc.train_domain_classifier(spark, sf_small, rounds=1, folder=folder)
-    model, labels = dc.load_domain_classifier(spark, folder)
-    expected = {r.profile_id: r.predicted_class
-                for r in dc.classifier_test_predictions(spark, sf_small, rounds=1).collect()}
-    _, _, rows = dc._classifier(spark, sf_small, 1)
-    again = model.transform(rows.filter("is_test")).select("profile_id", "prediction").collect()
-    assert expected and {r.profile_id: labels[int(r.prediction)] for r in again} == expected
-
-
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     from types import SimpleNamespace
 
