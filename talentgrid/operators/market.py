@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.functions.expressions import r1, strip_unicode
+from talentgrid.functions.expressions import r1
+from talentgrid.operators.regional import region_name
 
 NO_SUPPLY_INDEX = 50.0
 # Gap status ladder on the unrounded gap (demand - supply).
@@ -46,11 +47,6 @@ def market_with_trends(gap: DataFrame, trends: DataFrame) -> DataFrame:
                     F.coalesce(F.col("growth_rate"), F.lit(0.0)).alias("growth_rate")))
 
 
-def region_name(state: str | Column) -> Column:
-    """A region's name without differences in case and in white space around it."""
-    return F.lower(strip_unicode(state))
-
-
 def region_market_gap(demand: DataFrame, clean: DataFrame) -> DataFrame:
     """Each demand domain in each region: its workers there, their mean skill and the gap.
 

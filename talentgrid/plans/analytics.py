@@ -13,7 +13,7 @@ from talentgrid.operators import (cleaning, features, labels, market, policy, qu
                                   trends)
 from talentgrid.plans.indicator_jobs import kept_indicators
 from talentgrid.plans.views import (clean_view, folder_tag, ingested_profiles, latest_profiles,
-                                    profile_versions)
+                                    monthly_view, profile_versions)
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import read_profiles, read_table
 
@@ -232,8 +232,10 @@ def market_with_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_period_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Regional risk per month of submission and its change month to month."""
-    return regional.state_risk_by_month(clean_view(spark, base_dir))
+    """Regional risk per month of submission and its change month to month.
+
+    A worker who submits again in a later month still counts in the earlier ones."""
+    return regional.state_risk_by_month(monthly_view(spark, base_dir))
 
 
 def unify_labels(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

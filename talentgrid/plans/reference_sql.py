@@ -767,7 +767,11 @@ STREAM_PROFILE_UPSERTS_SQL = CURRENT_PROFILES_SQL
 STREAM_STATE_RISK_SQL = STATE_RISK_SQL
 STREAM_EVIDENCE_SCORES_SQL = PROOF_OF_WORK_SCORE_SQL
 
-REGION_PERIOD_RISK_SQL = f"""WITH {CLEAN_PROFILES_CTE},
+# As the clean view, from each worker's latest version of every month.
+MONTHLY_PROFILES_CTE = CLEAN_PROFILES_CTE.replace(
+    "PARTITION BY profile_id", "PARTITION BY profile_id, date_trunc('month', submitted_at)")
+
+REGION_PERIOD_RISK_SQL = f"""WITH {MONTHLY_PROFILES_CTE},
 monthly_raw AS (
   SELECT state, CAST(date_trunc('month', submitted_at AT TIME ZONE 'UTC') AS DATE) AS month,
     count(*) AS profiles,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ from talentgrid.models import regression as reg
 from talentgrid.models import store
 from talentgrid.models.isolation_forest import IsolationForest, flag
 from talentgrid.operators import indicators as ind
+from talentgrid.operators.regional import region_name
 from talentgrid.plans.indicator_jobs import kept_indicators, unique_indicator_requests
 from talentgrid.plans.model_jobs import memo, model_dir, sized_for_trees
 
@@ -29,6 +31,7 @@ from talentgrid.plans.model_jobs import memo, model_dir, sized_for_trees
 UNEMPLOYMENT_TAG = "unemployment"
 UNEMPLOYMENT_ROUNDS, UNEMPLOYMENT_RATE, UNEMPLOYMENT_DEPTH = 150, 0.08, 3
 INDICATOR_CONTAMINATION = 0.05
+REGION_FOLDS = 5  # fits that each leave out a share of the regions
 
 
 def _indicator_training(spark: SparkSession, base_dir: str):
@@ -110,3 +113,37 @@ def predict_unemployment(spark: SparkSession, base_dir: str, folder: str | None
     pred = F.greatest(F.lit(0.0), F.rint(F.col("prediction") * F.lit(100.0)) / F.lit(100.0))
     return scored.select("request_id", (pred + F.lit(0.0)).alias("predicted_unemployment"),
                          "is_anomaly")
+
+
+def unexplained_unemployment(spark: SparkSession, base_dir: str, rounds: int | None = None) -> DataFrame:
+    """Where is unemployment higher than literacy, connectivity, income and training explain?
+
+    What a region is expected to have comes from a model fitted on other regions only, so its
+    own unemployment has no influence on it. Measurements that are equal but for the spelling
+    of the region count once. With a single region there is nothing to expect.
+    """
+    measured = (kept_indicators(spark, base_dir).withColumn("region", region_name("State")).drop("State").distinct()
+                .withColumn("row_key", F.xxhash64("region", "District", "Year", *schemas.INDICATOR_MEASURES)))
+    # One row per region; dealt out in turn, so that no fit leaves out all of them.
+    turn = F.row_number().over(Window.orderBy(F.xxhash64("region"), "region"))
+    folds = measured.select("region").distinct().select("region", F.pmod(turn, F.lit(REGION_FOLDS)).alias("fold"))
+    rows = (measured.join(folds, "region")
+            .withColumn("vec", array_to_vector(F.array(*schemas.INDICATOR_FEATURES)))
+            .withColumnRenamed(schemas.INDICATOR_TARGET, "label").persist())
+    booster = reg.boosting_estimator(rounds=rounds or UNEMPLOYMENT_ROUNDS, rate=UNEMPLOYMENT_RATE,
+                                     max_depth=UNEMPLOYMENT_DEPTH)
+
+    def expected(fold: int) -> DataFrame:
+        own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
+        if others.isEmpty():
+            return own.select("region", "label", F.lit(None).cast("double").alias("prediction"))
+        return booster.fit(sized_for_trees(others, "row_key")).transform(own).select("region", "label", "prediction")
+
+    def build() -> DataFrame:
+        with ThreadPoolExecutor(max_workers=REGION_FOLDS) as pool:  # independent fits
+            parts = list(pool.map(expected, range(REGION_FOLDS)))
+        return reduce(DataFrame.union, parts)
+    found = memo(spark, base_dir, f"unexplained-{rounds}", build)
+    rate, guess = F.avg("label"), F.avg("prediction")
+    return found.groupBy("region").agg(F.count("*").alias("measurements"), rate.alias("unemployment_rate"),
+                                       guess.alias("expected_rate"), (rate - guess).alias("difference"))

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid import schemas
+from talentgrid.functions.expressions import utc_month
 from talentgrid.operators.cleaning import CLEAN_COLUMNS, clean_latest
 from talentgrid.operators.history_table import merge_versions, read_history
+from talentgrid.operators.versions import latest_per_key
 from talentgrid.session import scratch_path
 from talentgrid.sources.tables import EmptyInputError, read_profiles, table_path
 from talentgrid.streaming.upsert import upsert_batch
@@ -100,6 +102,18 @@ def clean_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return _memo(spark, base_dir, "clean", build)
 
 
+def monthly_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As the clean view, but with each worker's latest version of every UTC month."""
+    def build():
+        table = _new_table_dir(spark, "monthly_profiles", base_dir)
+        month = "month of submission"
+        versions = read_profiles(spark, base_dir).withColumn(month, utc_month("submitted_at"))
+        latest_per_key(versions, ["profile_id", month]).drop(month).write.parquet(table)
+        return clean_latest(spark.read.schema(schemas.PROFILES).parquet(table), columns=CLEAN_COLUMNS,
+                            write_to=_new_table_dir(spark, "clean_monthly_profiles", base_dir))
+    return _memo(spark, base_dir, "monthly", build)
+
+
 def forget(spark: SparkSession) -> None:
     """Drop this session's memoised tables (the written tables stay)."""
     app = spark.sparkContext.applicationId

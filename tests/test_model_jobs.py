@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from talentgrid.models import regression as reg
 from talentgrid.models import tuning
 from talentgrid.plans import analytics, model_jobs, unemployment_model
+from talentgrid.schemas import TABLE_SCHEMAS
 
 
 def test_saved_skill_model_gives_the_reported_metrics(spark, sf_small, tmp_path):
@@ -57,3 +58,24 @@ def test_unemployment_model_and_its_predictions(spark, sf_small, tmp_path, monke
     same = found.join(spark.read.parquet(f"{sf_small}/indicator_requests.parquet").dropDuplicates(["request_id"]), "request_id") \
         .groupBy(F.struct(*values)).agg(F.countDistinct("predicted_unemployment").alias("n"))
     assert same.where("n > 1").count() == 0
+
+
+def test_own_unemployment_does_not_explain_a_region(spark, tmp_path):
+    measures = "Literacy_Rate Internet_Penetration Workforce_Participation Urban_Population_Percent Per_Capita_Income " \
+        "Skill_Training_Count Unemployment_Rate".split()
+
+    def written(name, regions, shift):  # made-up measurements, more unemployment where literacy is low
+        rows = [(s, "d", 2000 + y, *(str(float(60 + i + y + k)) for k in range(6)), str(30.0 - i + y / 4 + (shift if i == 0 else 0)))
+                for i, s in enumerate(regions) for y in range(6)]
+        table = spark.createDataFrame(rows, ", ".join(["State string", "District string", "Year " + year, *(f"{m} string" for m in measures)]))
+        table.union(table.withColumn("State", F.upper("State"))).write.parquet(str(tmp_path / name / "indicators.parquet"))
+        found = unemployment_model.unexplained_unemployment(spark, str(tmp_path / name), rounds=4)
+        return {r.region: r for r in found.collect()}
+    year = TABLE_SCHEMAS["indicators"]["Year"].dataType.simpleString()
+    a, b = written("a", "pqrstuv", 0), written("b", "pqrstuv", 7)
+    assert a.keys() == set("pqrstuv") and {r.measurements for r in a.values()} == {6}
+    assert a["p"].expected_rate == b["p"].expected_rate and b["p"].difference == pytest.approx(a["p"].difference + 7)
+    assert all(r.difference == pytest.approx(r.unemployment_rate - r.expected_rate) for r in a.values())
+    assert written("two", "pq", 0)["q"].expected_rate is not None
+    only = written("one", "p", 0)["p"]
+    assert only.expected_rate is None and only.difference is None and only.measurements == 6
