@@ -8,23 +8,28 @@ common prefixes yields the tree of intervals, one for each group of suffixes wit
 common prefix. Within an interval, what stands left of the anchors tells how far the
 strings extend to the left and for which occurrences, so every occurrence of each
 maximal repeat is found, not just neighbours in the array.
+
+No task has to hold a very frequent anchor. Its occurrences are split by longer strings
+around the anchor, of which any two that belong together share at least one, and those
+with equal surroundings count as one.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentgrid.llm.buffers import SpanHasher, batch_slices, may_contain, ranges, text_bytes, winnow
-from talentgrid.llm.tables import membership_filter, stored, text_rows
+from talentgrid.llm.tables import discard, filter_bits, membership_filter, stored, text_rows
 
-FILTER_BITS = 1 << 25
-GROUP_SUFFIXES = 5000  # an anchor with more occurrences is resolved by counting strings
+GROUP_SUFFIXES = 1000  # an anchor with more occurrences is split by longer strings
+SPLIT = 8
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -88,11 +93,7 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int):
 
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int, rows: np.ndarray, repeated: np.ndarray,
                   frequent: np.ndarray):
-    """Text on both sides of repeated anchors; for frequent ones all strings around them.
-
-    ``left`` runs backwards from the anchor. A row without it stands for one string of
-    ``length`` bytes: its hash and start.
-    """
+    """Text on both sides of repeated anchors, ``left`` running backwards from the anchor."""
     reach = length - max(1, length // 4)
     for batch in batch_slices(batches):
         batch = batch.filter(pa.array(may_contain(rows, batch["row_id"].to_numpy().view(np.uint64))))
@@ -101,28 +102,68 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int, rows: np.ndarr
         found = Anchors(batch["text"], length)
         wanted = may_contain(repeated, found.hashes)
         at, hashes, owners = found.at[wanted], found.hashes[wanted], found.rows[wanted]
-        many = may_contain(frequent, hashes)
         low = np.maximum(found.offsets[owners], at - reach)
         high = np.minimum(found.offsets[owners + 1], at + length)
-        texts = batch["text_id"].to_numpy()
-        first, end = low[many], np.minimum(at[many], found.offsets[owners[many] + 1] - length) + 1
-        starts = ranges(first, np.maximum(0, end - first))
-        whose = np.repeat(owners[many], np.maximum(0, end - first))
-        starts, once = np.unique(starts, return_index=True)
-        whose = whose[once]
         raw, back, n = found.data.tobytes(), found.data[::-1].tobytes(), len(found.data)
-        few = ~many
-        left = [back[n - p:n - a] for a, p in zip(low[few].tolist(), at[few].tolist())]
-        right = [raw[p:b] for p, b in zip(at[few].tolist(), high[few].tolist())]
-        for hashed, who, where, before, after in (
-                (hashes[few], owners[few], at[few], left, right),
-                (found.hasher(starts, starts + length), whose, starts, None, None)):
-            nothing = pa.nulls(len(where), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashed.view(np.int64)), pa.array(texts[who]), pa.array(where - found.offsets[who]),
-                 nothing if before is None else pa.array(before, pa.binary()),
-                 nothing if after is None else pa.array(after, pa.binary())],
-                names=["hash", "text_id", "at", "left", "right"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes.view(np.int64)), pa.array(batch["text_id"].to_numpy()[owners]),
+             pa.array(at - found.offsets[owners]),
+             pa.array([back[n - p:n - a] for a, p in zip(low.tolist(), at.tolist())], pa.binary()),
+             pa.array([raw[p:b] for p, b in zip(at.tolist(), high.tolist())], pa.binary()),
+             pa.array(may_contain(frequent, hashes))],
+            names=["hash", "text_id", "at", "left", "right", "frequent"])
+
+
+def _pieces(rows: DataFrame, length: int, width: int, part: int) -> DataFrame:
+    """Occurrences of an anchor once for each longer string that a repeat may hold.
+
+    A repeat of ``length`` bytes reaches ``low`` to ``low + width - 1`` bytes to the left of
+    the anchor. That range is cut into parts. All repeats of one part hold the same string
+    around the anchor, which becomes the new ``hash``, and no byte outside ``left`` and
+    ``right``.
+    """
+    def start(side: str, size: Column) -> Column:
+        return F.substring(side, F.lit(1), size)
+
+    least, most = F.col("least"), F.col("most")
+    return (rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(part))))
+            .withColumn("least", F.col("low") + F.col("step"))
+            .withColumn("most", F.least(least + part, F.col("low") + width) - 1)
+            .where((F.length("left") >= least) & (F.length("right") >= length - most))
+            .select(F.xxhash64("hash", least, start("left", least), start("right", length - most)).alias("hash"),
+                    "text_id", "at", start("left", most).alias("left"), start("right", length - least).alias("right"),
+                    least.alias("low"))
+            .where(F.length("left") + F.length("right") >= length)
+            .withColumns({"sides": F.xxhash64("left", "right"), "place": F.xxhash64("text_id", "at")}))
+
+
+def split_frequent(rows: DataFrame, length: int, most: int) -> tuple[list[DataFrame], list[DataFrame], list[DataFrame]]:
+    """Resolve anchors that are too frequent for one task.
+
+    Occurrences with equal surroundings form a class. If it has two members, all their
+    surroundings repeat. One member of each class goes on: to the interval scan if its
+    string has up to ``most`` classes, else it is split again by still longer strings. The
+    longest are whole repeats, which have one class each, so this ends after a few steps.
+    Returns repeated spans, groups for the interval scan, and the stored tables behind both.
+    """
+    spans, groups, tables = [], [], []
+    width = length - max(1, length // 4) + 1
+    rows = rows.withColumn("low", F.lit(0))
+    while width > 1 and not rows.isEmpty():
+        part = -(-width // SPLIT)
+        pieces = stored(_pieces(rows, length, width, part))
+        classes = pieces.groupBy("hash", "sides").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+        sizes = classes.groupBy("hash").agg(F.count("*").alias("classes"), F.sum("n").alias("total"))
+        found = stored(pieces.join(classes.join(sizes.where("total > 1").drop("total"), "hash"), ["hash", "sides"]))
+        discard(pieces)
+        tables.append(found)
+        spans.append(found.where("n > 1").select("text_id", (F.col("at") - F.length("left")).alias("start"),
+                                                 (F.col("at") + F.length("right")).alias("end")))
+        others = found.where("classes > 1 and place = first")
+        groups.append(others.where(F.col("classes") <= most).select("hash", "text_id", "at", "left", "right"))
+        rows = others.where(F.col("classes") > most).select("hash", "text_id", "at", "left", "right", "low")
+        width = part
+    return spans, groups, tables
 
 
 def prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -277,25 +318,23 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                      .select(F.explode("anchors").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
                      .where("n > 1"))
     share = spark.sparkContext.broadcast((
-        membership_filter(distinct, "row_id", FILTER_BITS), membership_filter(anchors, "hash", FILTER_BITS),
-        membership_filter(anchors.where(f"n > {GROUP_SUFFIXES}"), "hash", FILTER_BITS)))
+        membership_filter(distinct, "row_id", filter_bits(distinct)),
+        membership_filter(anchors, "hash", filter_bits(anchors)),
+        membership_filter(anchors.where(f"n > {GROUP_SUFFIXES}"), "hash", filter_bits(anchors))))
     around = stored(texts.select("row_id", "text_id", "text").mapInArrow(
         lambda b: _surroundings(b, length, *share.value),
-        "hash bigint, text_id bigint, at bigint, left binary, right binary"))
-
-    sorted_suffixes = (around.where("left is not null").repartition("hash")
-                       .sortWithinPartitions("hash", "right"))
-    spans = sorted_suffixes.mapInArrow(lambda b: _repeats(b, length), "text_id bigint, start bigint, end bigint")
-    strings = around.where("left is null").select("hash", "text_id", "at")
-    place = F.struct("text_id", "at")
-    twice = strings.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
-    spans = spans.union(strings.join(twice.select("hash"), "hash")
-                        .select("text_id", "at", F.col("at") + length)).union(
-        scanned.select("text_id", F.inline("own")))
+        "hash bigint, text_id bigint, at bigint, left binary, right binary, frequent boolean"))
+
+    found, groups, tables = split_frequent(around.where("frequent").drop("frequent"), length, GROUP_SUFFIXES)
+    suffixes = reduce(DataFrame.union, groups, around.where("not frequent").drop("frequent"))
+    scans = (suffixes.repartition("hash").sortWithinPartitions("hash", "right")
+             .mapInArrow(lambda b: _repeats(b, length), "text_id bigint, start bigint, end bigint"))
     single = distinct.where("copies = 1").select("text_id")
-    spans = stored(spans.join(single, "text_id", "left_semi").groupBy("text_id")
+    spans = stored(reduce(DataFrame.union, found, scans).union(scanned.select("text_id", F.inline("own")))
+                   .join(single, "text_id", "left_semi").groupBy("text_id")
                    .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    touched = spark.sparkContext.broadcast(membership_filter(spans, "text_id", FILTER_BITS))
+    discard(anchors, around, *tables)
+    touched = spark.sparkContext.broadcast(membership_filter(spans, "text_id", filter_bits(spans)))
     cut = (texts.select("text_id", "text").mapInArrow(lambda b: _only(b, touched.value), "text_id bigint, text string")
            .join(spans, "text_id")
            .mapInArrow(_cut, "text_id bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
