@@ -53,9 +53,10 @@ def test_ingest_fails_on_missing_and_empty(spark, sf_small):
 
 def test_csv_and_json_round_trip(spark):
     # Made-up text for the test: padding, tabs, quotes, commas, line breaks,
-    # Devanagari, empty and NULL.
+    # Devanagari, empty, NULL and text like the marker that stands for NULL.
     rows = [(" Gharinda\t", 1, 2.5), ('say "hi", ok', 2, None), ("line\nbreak", None, -0.125),
-            ("मारवनी", 4, 1e-9), ("", 5, 3.0), (None, 6, 7.0)]
+            ("मारवनी", 4, 1e-9), ("", 5, 3.0), (None, 6, 7.0), ("\\N", 7, 1.0),
+            ("\\\\N", 8, 1.0), ("\\N\n", 9, 1.0), ("\\", 10, 1.0)]
     df = spark.createDataFrame(rows, "state string, profiles long, risk double")
     folder = tempfile.mkdtemp(prefix="run-export-")
     paths = export.export_table(df, folder)
