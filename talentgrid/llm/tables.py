@@ -46,6 +46,7 @@ def text_rows(df: DataFrame, *columns: str) -> DataFrame:
 
 FILTER_BITS = 1 << 22
 MOST_FILTER_BITS = 1 << 28  # 32 MB
+FILTER_BLOCK = 1 << 14  # numbers of a filter that tasks hand on together
 
 
 def filter_bits(table: DataFrame) -> int:
@@ -56,15 +57,24 @@ def filter_bits(table: DataFrame) -> int:
 def membership_filter(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
     """A filter of fixed size over a column of hashes, for tasks to skip most other rows.
 
-    It never misses a value. However many values there are, ``bits / 64`` numbers at
-    most come to the driver; with more values than bits the filter just lets more pass.
+    It never misses a value. However many values there are, ``bits / 8`` bytes at most come
+    to the driver; with more values than bits the filter just lets more pass.
     """
     spot = F.col(column).bitwiseAND(F.lit(bits - 1))
-    rows = (df.groupBy(F.shiftright(spot, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toPandas())
-    words = np.zeros(bits // 64, np.int64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return words.view(np.uint64)
+    rows = (df.groupBy(F.shiftright(spot, 6).cast("int").alias("word"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")))
+    size = min(FILTER_BLOCK, bits // 64)
+
+    def packed(block: pa.Table) -> pa.Table:
+        words, at = np.zeros(size, np.int64), block["word"].to_numpy()
+        words[at % size] = block["bits"].to_numpy()
+        return pa.table({"block": pa.array(at[:1] // size, pa.int32()), "words": pa.array([words.tobytes()], pa.binary())})
+    blocks = rows.groupBy(F.floor(F.col("word") / size)).applyInArrow(packed, "block int, words binary").toArrow()
+    words = np.zeros((bits // 64 // size, size), np.int64)
+    for batch in blocks.to_batches():
+        for block, found in zip(batch["block"].to_pylist(), batch["words"]):
+            words[block] = np.frombuffer(found.as_buffer(), np.int64)
+    return words.reshape(-1).view(np.uint64)
 
 
 def only_members(df: DataFrame, column: str, members: np.ndarray) -> DataFrame:
