@@ -79,12 +79,14 @@ def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     for _ in range(2):
         blocks = (blocks.withColumn("part", F.floor(F.col("part") / SUM_TASKS).cast("int"))
                   .groupBy("block", "part").applyInPandas(_sum_counts, kind))
-    blocks = blocks.toPandas()
-    table = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS))
-    for block, counts in zip(blocks["block"], blocks["counts"]):  # one row a block, up to a million tasks
-        table[block] += np.frombuffer(counts, np.uint32)
+    blocks = blocks.select("block", "counts").toArrow()
+    table = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.uint64)
+    for batch in blocks.to_batches():
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):  # one row a block, up to a million tasks
+            table[block] += np.frombuffer(counts.as_buffer(), np.uint32)
+    del blocks
     usual = max(1.0, float(np.median(table)))
-    return np.log2(np.maximum(1, table.reshape(-1) / usual / 1.2)).astype(np.uint8)
+    return np.concatenate([np.log2(np.maximum(1, x / usual / 1.2)).astype(np.uint8) for x in table])
 
 
 def _classes(hashes: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -208,6 +210,7 @@ def _similar(pairs: DataFrame, bitmaps: DataFrame, texts: DataFrame, n: int, per
     fragments = stored(texts.mapInArrow(lambda b: _fragments(b, n, frequency.value, wanted.value),
                                         "uid bigint, fragment int, grams array<bigint>")
                        .dropDuplicates(["uid", "fragment"]))
+    wanted.destroy()
     left = fragments.select(F.col("uid").alias("a"), "fragment", F.col("grams").alias("a_grams"))
     right = fragments.select(F.col("uid").alias("b"), "fragment", F.col("grams").alias("b_grams"))
     partial = (likely.join(left, "a").join(right, ["b", "fragment"])
@@ -239,6 +242,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     prefixes = stored(texts.mapInArrow(
         lambda b: _prefixes(b, n, percent, frequency.value, chosen.value),
         "uid bigint, n bigint, prefix array<bigint>, bits binary, sketch array<bigint>"))
+    chosen.destroy()
     # Most n-grams of a prefix are in no other one; their rows are never moved.
     common = stored(prefixes.select(F.explode("prefix").alias("gram")).groupBy("gram").agg(F.count("*").alias("times"))
                     .where("times > 1").select("gram"))
@@ -246,6 +250,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     keys = stored(prefixes.select("uid", "n", "prefix", "sketch").mapInArrow(
         lambda b: _keys(b, shared.value), "gram bigint, uid bigint, n bigint, place int, previous bigint, "
         + ", ".join(f"s{i} bigint" for i in range(SKETCH_NUMBERS))))
+    shared.destroy()
     discard(common)
 
     # At the first n-gram that two similar sets share, what follows must hold their whole
@@ -278,6 +283,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     far = linked(apart, apart, "p.component != q.component and p.uid < q.uid and "
                                "(p.previous is null or not p.previous <=> q.previous)")
     groups = connected_components(near.union(far))
+    frequency.destroy()
     discard(prefixes, keys, apart, near, far)
     named = classes.join(groups.withColumnRenamed("node", "uid"), "uid", "left") \
         .withColumn("component", F.coalesce("component", "uid"))
