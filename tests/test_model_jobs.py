@@ -79,3 +79,9 @@ def test_own_unemployment_does_not_explain_a_region(spark, tmp_path):
     assert written("two", "pq", 0)["q"].expected_rate is not None
     only = written("one", "p", 0)["p"]
     assert only.expected_rate is None and only.difference is None and only.measurements == 6
+
+
+def test_no_task_of_a_tree_learner_gets_many_rows(spark):
+    sized = model_jobs.sized_for_trees(spark.range(450_000).withColumnRenamed("id", "profile_id"))
+    held = [r["count"] for r in sized.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 450_000 and max(held) < 150_000
