@@ -35,6 +35,18 @@ def test_classes_are_learned_whatever_the_partitions(spark, tmp_path):
     assert found.select("id", "a").exceptAll(rows.select("id", again.alias("a"))).count() == 0
 
 
+def test_rows_of_one_partition_are_shared_among_tasks(spark, monkeypatch):
+    tasks, grow = [], boosting._grow
+
+    def watched(table, *rest):
+        tasks.append(table.groupBy(F.spark_partition_id()).count().count())
+        grow(table, *rest)
+    monkeypatch.setattr(boosting, "_grow", watched)
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", 50)
+    boosting.fit_classifier(made_up(spark).limit(200).coalesce(1), rounds=1, depth=1)
+    assert tasks == [4]
+
+
 def test_odd_inputs_of_the_classifier(spark):
     one = spark.createDataFrame([([1.0], "b"), ([1.0], "a"), ([1.0], None)], "features array<double>, label string")
     found = one.select(boosting.fit_classifier(one, 3).predicted(spark, "features").alias("p")).select("p.*").distinct().collect()
