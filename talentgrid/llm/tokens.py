@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from talentgrid.llm.buffers import SLICE_BYTES, batch_slices, ranges
 
 CACHED_WORDS = 600_000  # bounds the memory of a task; a full cache starts anew
+JOINED_WORDS = 100  # encoded as one text
 _UNUSUAL_SPACE = r"[\s\pZ\x{85}\x{1c}-\x{1f}] | [\s\pZ\x{85}\x{1c}-\x{1f}]| $"
 
 
@@ -36,29 +37,50 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark, self.mark_id = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                                        if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)),
+                                       (None, None))
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = [0]
+        self.ends = np.zeros(1, np.int64)
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words end to end, and the number of ids of each.
+
+        A tokenizer cuts texts at its special tokens before it does anything else. Words
+        with such a mark after each therefore have the ids they have alone, and many
+        together take half the time.
+        """
+        if self.mark is not None:
+            groups = [self.mark.join(words[i:i + JOINED_WORDS]) + self.mark for i in range(0, len(words), JOINED_WORDS)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in
+                                  self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+            marks = ids == self.mark_id
+            ends = np.flatnonzero(marks)
+            if len(ends) == len(words):  # else a word itself holds the mark
+                return ids[~marks], np.diff(ends, prepend=-1) - 1
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in alone for i in ids], np.uint32), np.array([len(ids) for ids in alone])
 
     def _number(self, words: list[str]) -> np.ndarray:
         """Places of the words in the cache, after adding those it lacks."""
-        new = [w for w in words if w not in self.known]
+        new = list(dict.fromkeys(w for w in words if w not in self.known))
         if len(self.known) + len(new) > CACHED_WORDS and self.known:
             self._forget()
-            new = words
+            new = list(dict.fromkeys(words))
+        ends = [self.ends]
         for i in range(0, len(new), 10_000):
-            for word, encoding in zip(new[i:], self.tokenizer.encode_batch_fast(
-                    new[i:i + 10_000], add_special_tokens=False)):
-                ids = encoding.ids
-                end = self.ends[-1] + len(ids)
-                while end > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-                self.ids[self.ends[-1]:end] = ids
-                self.known[word] = len(self.ends) - 1
-                self.ends.append(end)
+            ids, lengths = self._encoded(new[i:i + 10_000])
+            start = ends[-1][-1]
+            while start + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+            self.ids[start:start + len(ids)] = ids
+            ends.append(start + np.cumsum(lengths))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ends = np.concatenate(ends)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +90,7 @@ class Encoder:
         pieces = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         firsts = pieces.offsets.to_numpy().astype(np.int64)
         words = pieces.flatten().dictionary_encode()
-        spelled = words.dictionary.to_pylist()
+        spelled = words.dictionary.to_numpy(False).tolist()
         at = words.indices.to_numpy(False).astype(np.int64)
         firsts = firsts - firsts[0]
         # The first word of a text has no space before it.
@@ -77,7 +99,7 @@ class Encoder:
         places = self._number([" " + w for w in spelled] + [spelled[i] for i in leading])
         at = places[at]
         at[begins] = places[len(spelled):][back]
-        ends = np.array(self.ends)
+        ends = self.ends
         lengths = ends[at + 1] - ends[at]
         ids = self.ids[ranges(ends[at], lengths)]
         offsets = np.concatenate([[0], np.cumsum(lengths)])[firsts]

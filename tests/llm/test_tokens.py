@@ -32,6 +32,23 @@ def test_ids_are_those_of_the_whole_text(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_new_words_are_encoded_together(name):
+    encoder, plain = Encoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    handed = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+    encoder.tokenizer = Counting()
+    # The last text is made up: it spells out the tokenizer's own mark.
+    for text in " ".join(f"w{i}" for i in range(2000)), "x a<|endoftext|>b y":
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(handed) < 100
+
+
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_streams_give_back_their_numbers(numbers):
     assert unpack(*pack(np.array(numbers, np.uint32)), len(numbers)).tolist() == numbers
