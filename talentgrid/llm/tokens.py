@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,13 @@ class Encoder:
         return np.array([i for ids in alone for i in ids], np.uint32), np.array([len(ids) for ids in alone])
 
     def _number(self, words: list[str]) -> np.ndarray:
-        """Places of the words in the cache, after adding those it lacks."""
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        if len(self.known) + len(new) > CACHED_WORDS and self.known:
+        """Places of distinct words in the cache, after adding those it lacks."""
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        lacking = np.flatnonzero(places < 0)
+        if len(self.known) + len(lacking) > CACHED_WORDS and self.known:
             self._forget()
-            new = list(dict.fromkeys(words))
+            lacking = np.arange(len(words))
+        new = [words[i] for i in lacking.tolist()]
         ends = [self.ends]
         for i in range(0, len(new), 10_000):
             ids, lengths = self._encoded(new[i:i + 10_000])
@@ -79,9 +82,10 @@ class Encoder:
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             self.ids[start:start + len(ids)] = ids
             ends.append(start + np.cumsum(lengths))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        places[lacking] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known.update(zip(new, places[lacking].tolist()))
         self.ends = np.concatenate(ends)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the offsets between them (null: empty)."""
