@@ -47,6 +47,17 @@ def test_rows_of_one_partition_are_shared_among_tasks(spark, monkeypatch):
     assert tasks == [4]
 
 
+def test_rows_of_a_partition_are_packed_together(spark, monkeypatch):
+    packed, grow = [], boosting._grow
+
+    def watched(table, *rest):
+        packed.append(table.count())
+        grow(table, *rest)
+    monkeypatch.setattr(boosting, "_grow", watched)
+    boosting.fit_classifier(made_up(spark).coalesce(3), rounds=4, depth=1)
+    assert packed == [1] * 4
+
+
 def test_odd_inputs_of_the_classifier(spark):
     one = spark.createDataFrame([([1.0], "b"), ([1.0], "a"), ([1.0], None)], "features array<double>, label string")
     found = one.select(boosting.fit_classifier(one, 3).predicted(spark, "features").alias("p")).select("p.*").distinct().collect()
