@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentgrid.models import boosting
+from talentgrid.models.classification import classification_report
 from talentgrid.plans import analytics
 from talentgrid.plans import domain_classifier as dc
 
@@ -58,6 +59,18 @@ def test_rows_of_a_partition_are_packed_together(spark, monkeypatch):
     assert packed == [1] * 4
 
 
+def test_report_asks_for_each_prediction_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def predict(label):
+        asked.add(1)
+        return label[:1]
+    pairs = made_up(spark, 90).coalesce(1).select(F.col("label").alias("true_class"), predict("label").alias("predicted_class"))
+    assert classification_report(pairs).where("class = 'accuracy'").first().support == 90
+    assert asked.value == 90
+
+
 def test_odd_inputs_of_the_classifier(spark):
     one = spark.createDataFrame([([1.0], "b"), ([1.0], "a"), ([1.0], None)], "features array<double>, label string")
     found = one.select(boosting.fit_classifier(one, 3).predicted(spark, "features").alias("p")).select("p.*").distinct().collect()
