@@ -68,10 +68,10 @@ def _plain(n: int, raw: bytes) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         if batch.num_rows:
-            ids, counts = np.unique(np.concatenate(
-                [_plain(n, raw) for n, raw in zip(batch["n_tokens"].to_pylist(),
-                                                  batch["ids"].to_pylist())]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int64())],
+            counts = np.bincount(np.concatenate(
+                [_plain(n, raw) for n, raw in zip(batch["n_tokens"].to_pylist(), batch["ids"].to_pylist())]))
+            ids = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())],
                                              names=["id", "n"])
 
 
@@ -106,9 +106,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     shared = spark.sparkContext.broadcast(rank_of)
     spark.createDataFrame([(i, int(v)) for i, v in enumerate(ranks)], "rank int, id bigint") \
         .coalesce(1).write.parquet(os.path.join(path, "ranks"))
-    (plain.mapInArrow(lambda batches: _rank(batches, shared.value),
-                      f"doc_id {key_type}, n_tokens bigint, control binary, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
+    # Ranges of doc_id are found by a pass of its own, so they come before the ranking.
+    (plain.repartitionByRange("doc_id")
+     .mapInArrow(lambda batches: _rank(batches, shared.value),
+                 f"doc_id {key_type}, n_tokens bigint, control binary, data binary")
+     .sortWithinPartitions("doc_id", "n_tokens", "data")
      .withColumn("place", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(os.path.join(path, "documents")))
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from talentgrid.llm import token_files
 from talentgrid.llm.packing import first_fit_decreasing, pack_documents
 from talentgrid.llm.token_files import (pack, read_token_files, token_file_digests, unpack,
                                         write_token_files)
@@ -71,6 +72,18 @@ def test_token_files_hold_every_document_in_order(spark):
         start += len(row.ids)
 
 
+def test_each_document_is_ranked_once(spark, monkeypatch, tmp_path):
+    ranked, rank = spark.sparkContext.accumulator(0), token_files._rank
+
+    def watched(batches, rank_of):
+        for batch in rank(batches, rank_of):
+            ranked.add(batch.num_rows)
+            yield batch
+    monkeypatch.setattr(token_files, "_rank", watched)
+    write_token_files(documents(spark, [(i, "a b") for i in range(40)]), str(tmp_path), tokenizer_path(FILES[0]), 2)
+    assert ranked.value == 40
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     sizes = np.random.default_rng(3).integers(1, 101, 500)
     bins, offsets = first_fit_decreasing(sizes, 100)
