@@ -6,17 +6,32 @@ bytes laid end to end, so numpy can treat thousands of documents at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+T = TypeVar("T")
 SLICE_BYTES = 2_000_000  # texts handled at once; a longer single text stands alone
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_POWERS: dict[int, np.ndarray] = {}
+_KEPT: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, make: Callable[[], T]) -> T:
+    """What ``make`` gives, kept for later tasks of the same Python worker.
+
+    Only the latest one is kept. Workers outlive a job, so without this they would hold
+    what one step needed while the next ones run.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
+        _KEPT[key] = make()
+    return _KEPT[key]
 
 
 def batch_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -50,12 +65,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    if base not in _POWERS or len(_POWERS[base]) < n:
-        values = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
-        values[0] = 1
-        _POWERS[base] = np.multiply.accumulate(values)
-    return _POWERS[base][:n]
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the multiplier and of its inverse."""
+    def computed(size: int) -> tuple[np.ndarray, np.ndarray]:
+        values = np.array([[_MULTIPLIER], [_INVERSE]], np.uint64).repeat(size, axis=1)
+        values[:, 0] = 1
+        up, down = np.multiply.accumulate(values, axis=1)
+        return up, down
+
+    if n > SLICE_BYTES + 1:  # for one long text, not worth keeping
+        return computed(n)
+    up, down = kept("powers", lambda: computed(SLICE_BYTES + 1))
+    return up[:n], down[:n]
 
 
 class SpanHasher:
@@ -63,11 +84,11 @@ class SpanHasher:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _powers(_MULTIPLIER, len(data)), out=self.sums[1:])
+        powers, self.unshift = _powers(len(self.sums))
+        np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        unshift = _powers(_INVERSE, len(self.sums))[starts]
-        return mix((self.sums[ends] - self.sums[starts]) * unshift)
+        return mix((self.sums[ends] - self.sums[starts]) * self.unshift[starts])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.llm.buffers import LOWER, batch_slices, ranges, text_bytes
+from talentgrid.llm.buffers import LOWER, batch_slices, kept, ranges, text_bytes
 from talentgrid.llm.samples import labelled_sample
 from talentgrid.llm.tables import text_rows
 
@@ -159,7 +159,7 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def score(batches: Iterator[pa.RecordBatch]):
-        table = shared.value.table()
+        table = kept(shared.value.filters.tobytes(), shared.value.table)
         for batch in batch_slices(batches):
             languages, scores = predict(shared.value, batch["text"], table)
             yield pa.RecordBatch.from_arrays(
@@ -180,7 +180,7 @@ def keep_identified(docs: DataFrame, net: ByteNetwork, languages: Collection[str
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def keep(batches: Iterator[pa.RecordBatch]):
-        table = shared.value.table()
+        table = kept(shared.value.filters.tobytes(), shared.value.table)
         for batch in batch_slices(batches):
             if not shared.value.languages:
                 yield batch.filter(has_letter(batch["text"]))

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from talentgrid.llm.buffers import SLICE_BYTES, batch_slices, ranges
+from talentgrid.llm.buffers import SLICE_BYTES, batch_slices, kept, ranges
 
 CACHED_WORDS = 600_000  # bounds the memory of a task; a full cache starts anew
 JOINED_WORDS = 100  # encoded as one text
@@ -117,10 +116,9 @@ class Encoder:
         return ids, offsets
 
 
-@lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
     """One encoder per Python worker, so tasks go on with the words of earlier ones."""
-    return Encoder(path)
+    return kept(("encoder", path), lambda: Encoder(path))
 
 
 def encoded_slices(batches: Iterator[pa.RecordBatch], path: str, end_id: int
