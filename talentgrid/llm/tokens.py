@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +34,19 @@ class Encoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.mark, self.mark_id = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()
                                         if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)),
                                        (None, None))
+        # Tokens of a byte-level tokenizer spell every byte of a text with one character each.
+        self.spelled = None
+        if isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None:
+            self.spelled = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+            for token, i in self.tokenizer.get_vocab().items():
+                self.spelled[i] = len(token)
         self._forget()
 
     def _forget(self) -> None:
@@ -47,17 +54,31 @@ class Encoder:
         self.ids = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _joined(self, words: list[str], end: str) -> np.ndarray:
+        """Ids of all words, each with ``end`` after it."""
+        groups = [end.join(words[i:i + JOINED_WORDS]) + end for i in range(0, len(words), JOINED_WORDS)]
+        return np.concatenate([np.array(e.ids, np.uint32) for e in
+                               self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+
+    def _encoded(self, words: list[str], spaced: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words end to end, and the number of ids of each.
 
+        ``spaced`` words all begin with a space, so they are a text together. If its tokens spell all bytes,
+        their lengths tell where each word ends.
+
         A tokenizer cuts texts at its special tokens before it does anything else. Words
         with such a mark after each therefore have the ids they have alone, and many
         together take half the time.
         """
+        if spaced and self.spelled is not None:
+            ids = self._joined(words, "")
+            ends = np.cumsum(pc.binary_length(pa.array(words)).to_numpy(), dtype=np.int64)
+            reached = np.cumsum(self.spelled[ids])
+            last = np.searchsorted(reached, ends)
+            if len(ids) and reached[-1] == ends[-1] and (reached[last] == ends).all():
+                return ids, np.diff(last, prepend=-1)
         if self.mark is not None:
-            groups = [self.mark.join(words[i:i + JOINED_WORDS]) + self.mark for i in range(0, len(words), JOINED_WORDS)]
-            ids = np.concatenate([np.array(e.ids, np.uint32) for e in
-                                  self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+            ids = self._joined(words, self.mark)
             marks = ids == self.mark_id
             ends = np.flatnonzero(marks)
             if len(ends) == len(words):  # else a word itself holds the mark
@@ -65,17 +86,21 @@ class Encoder:
         alone = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in alone for i in ids], np.uint32), np.array([len(ids) for ids in alone])
 
-    def _number(self, words: list[str]) -> np.ndarray:
-        """Places of distinct words in the cache, after adding those it lacks."""
+    def _number(self, words: list[str], spaced: int) -> np.ndarray:
+        """Places of distinct words in the cache, after adding those it lacks.
+
+        The first ``spaced`` words begin with a space.
+        """
         places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         lacking = np.flatnonzero(places < 0)
         if len(self.known) + len(lacking) > CACHED_WORDS and self.known:
             self._forget()
             lacking = np.arange(len(words))
         new = [words[i] for i in lacking.tolist()]
+        bare = int(np.searchsorted(lacking, spaced))
         ends = [self.ends]
-        for i in range(0, len(new), 10_000):
-            ids, lengths = self._encoded(new[i:i + 10_000])
+        for i, stop in pairwise(sorted({*range(0, len(new), 10_000), bare, len(new)})):
+            ids, lengths = self._encoded(new[i:stop], i < bare)
             start = ends[-1][-1]
             while start + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
@@ -99,7 +124,7 @@ class Encoder:
         # The first word of a text has no space before it.
         begins = firsts[:-1][np.diff(firsts) > 0]
         leading, back = np.unique(at[begins], return_inverse=True)
-        places = self._number([" " + w for w in spelled] + [spelled[i] for i in leading])
+        places = self._number([" " + w for w in spelled] + [spelled[i] for i in leading], len(spelled))
         at = places[at]
         at[begins] = places[len(spelled):][back]
         ends = self.ends

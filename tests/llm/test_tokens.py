@@ -50,6 +50,21 @@ def test_new_words_are_encoded_together(name):
         assert len(handed) < 100
 
 
+def test_new_words_of_a_byte_level_tokenizer_are_encoded_as_plain_text():
+    encoder, plain = Encoder(tokenizer_path(FILES[0])), Tokenizer.from_file(tokenizer_path(FILES[0]))
+    handed = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+    encoder.tokenizer = Counting()
+    text = " ".join(f"é{i},\nw" for i in range(500))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(encoder.mark in x for x in handed) == 1  # only for the first word of the text
+
+
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_streams_give_back_their_numbers(numbers):
     assert unpack(*pack(np.array(numbers, np.uint32)), len(numbers)).tolist() == numbers
